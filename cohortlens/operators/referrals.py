@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import code_text, count_distinct_with_null, value_text
-from cohortlens.operators.frames import (first_row_by, left_join_null_safe, prefixed_columns,
-                                         strip_prefix_names)
+from cohortlens.operators.frames import (first_row_by, first_row_with_order, left_join_null_safe,
+                                         prefixed_columns, strip_prefix_names)
 
 ROLE_DOCTOR = "doctor"
 ROLE_SPECIALIST = "specialist"
@@ -101,19 +101,27 @@ SELECT DISTINCT role, npi, 1 AS include FROM (
 
 
 def _profiles(initial: DataFrame, id_col: str, prefix: str, extra: dict[str, str],
-              order: str) -> DataFrame:
-    """First-row attributes of one role: prefixed columns stripped, ``extra`` renamed."""
+              order: str, order_as: str | None = None) -> DataFrame:
+    """First-row attributes of one role: prefixed columns stripped, ``extra`` renamed.
+
+    ``order_as`` also returns the chosen row's ordering value under that name.
+    """
     attrs = [c for c in prefixed_columns(initial, prefix) if c != id_col]
     names = strip_prefix_names(attrs, prefix)
     renamed = {**names, **extra}
     chosen = list(dict.fromkeys([*attrs, *extra]))
-    firsts = first_row_by(initial, [id_col], order, chosen)
-    return firsts.select(F.col(id_col).alias("npi"),
+    if order_as:
+        firsts = first_row_with_order(initial, [id_col], order, order_as, chosen)
+        lead = [F.col(order_as)]
+    else:
+        firsts = first_row_by(initial, [id_col], order, chosen)
+        lead = []
+    return firsts.select(F.col(id_col).alias("npi"), *lead,
                          *[F.col(f"`{c}`").alias(renamed[c]) for c in chosen])
 
 
 def doctor_profiles(initial: DataFrame, order: str = "row_id",
-                    with_num_ref: bool = True) -> DataFrame:
+                    with_num_ref: bool = True, order_as: str | None = None) -> DataFrame:
     """One row per doctor: the ``doc_`` columns without the prefix, plus
     ``total_patients``, ``Year``, ``num_ref`` and ``qual`` (the row's ``spec_qual``)
     from the doctor's first row. ``spec`` stays the numeric specialty code."""
@@ -121,15 +129,16 @@ def doctor_profiles(initial: DataFrame, order: str = "row_id",
     if with_num_ref:
         extra["num_ref"] = "num_ref"
     extra["spec_qual"] = "qual"
-    return _profiles(initial, "doctor", "doc_", extra, order)
+    return _profiles(initial, "doctor", "doc_", extra, order, order_as)
 
 
-def specialist_profiles(initial: DataFrame, order: str = "row_id") -> DataFrame:
+def specialist_profiles(initial: DataFrame, order: str = "row_id",
+                        order_as: str | None = None) -> DataFrame:
     """One row per specialist: the ``spec_`` columns without the prefix (``spec_qual``
     becomes ``qual``, ``spec_spec`` becomes ``spec``), ``total_patients`` and ``Year``
     from the specialist's first row."""
     extra = {"total_spec_patients": "total_patients", "Year": "Year"}
-    return _profiles(initial, "specialist", "spec_", extra, order)
+    return _profiles(initial, "specialist", "spec_", extra, order, order_as)
 
 
 ROSTER_COLUMNS = ["npi", "role", "hrr", "sex", "race", "birth", "grad_year", "spec", "qual",
