@@ -58,9 +58,9 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
         if not isinstance(field.dataType, StringType):
             # Whole numbers stored as "8.0" still parse for integer columns.
             if field.dataType.typeName() in ("integer", "long"):
-                value = F.try_cast(value, "double").cast(field.dataType)
+                value = value.try_cast("double").try_cast(field.dataType)
             else:
-                value = F.try_cast(value, field.dataType)
+                value = value.try_cast(field.dataType)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 
