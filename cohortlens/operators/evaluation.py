@@ -179,8 +179,20 @@ class Evaluation:
     cells: DataFrame
 
 
-def evaluate(tallies: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Evaluation:
+def evaluate(tallies: DataFrame, groups: DataFrame, keys: Sequence[str],
+             materialize: bool = True) -> Evaluation:
+    """Levels, problems and cells from the tallies.
+
+    Every statistic reads the tallies several times, and filters on them are pushed
+    below their aggregate, so without a boundary each read would scan the input
+    again. The tallies - at most groups x labels x labels rows - are therefore
+    checkpointed once (to ``spark.checkpoint.dir``): the input is scanned a single
+    time however many statistics follow. Being that small, they are kept in one
+    partition, which satisfies every later grouping and join without a shuffle.
+    """
     keys = list(keys)
+    if materialize:
+        tallies = tallies.coalesce(1).checkpoint(eager=True)
     levels = label_levels(tallies, keys)
     problems = label_problems(tallies, levels, groups, keys)
     cells = confusion_cells(tallies, levels, problems, keys)
