@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import cohorts, network, referrals
+from cohortlens.operators import cohorts, network, quads, referrals
 from cohortlens.sources.tables import read_table, table_path
 
 
@@ -166,3 +166,8 @@ def region_referral_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.region_retention(_full(spark, data_dir))
+
+
+def quad_twfe_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-way fixed-effects logit of referral formation on the informative quads."""
+    return quads.quad_logit(quads.quad_design(_quads(spark, data_dir), _initial(spark, data_dir)))
