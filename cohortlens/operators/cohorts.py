@@ -102,3 +102,85 @@ def balance_table(summary: DataFrame, headers: CohortHeaders = PLURAL) -> DataFr
 def with_headers(table: DataFrame, headers: CohortHeaders = PLURAL) -> DataFrame:
     """Rename cohort columns to their written headers for a report file."""
     return table.withColumnsRenamed(dict(zip(headers.columns, headers.headers)))
+
+
+def _summary_sql(providers: str, referrals_col: str, keep_infinite: bool) -> str:
+    """DuckDB statement of ``cohort_summary`` over a providers relation."""
+    def clean(expr):
+        if keep_infinite:
+            return f"CASE WHEN NOT isnan({expr}) THEN {expr} END"
+        return f"CASE WHEN isfinite({expr}) THEN {expr} END"
+
+    def mean(x):
+        return clean(f"AVG(CASE WHEN NOT isnan(CAST({x} AS DOUBLE)) THEN CAST({x} AS DOUBLE) END)")
+
+    def share(cond):
+        return clean(f"AVG(CAST({cond} AS DOUBLE))")
+
+    stats = [
+        (mean('"Year" - birth'), "mean_age"),
+        (mean('"Year" - grad_year'), "mean_experience"),
+        (mean("qual"), "mean_quality"),
+        (share("sex = 'M'"), "share_male"),
+        (share("race = 'white'"), "share_white"),
+        (share("race = 'black'"), "share_black"),
+        (share("race = 'hispanic'"), "share_hispanic"),
+        (share("race = 'asian'"), "share_asian"),
+        (mean("total_patients"), "total_patients"),
+        (mean(referrals_col), "unique_referrals"),
+        ("COUNT(DISTINCT npi) + MAX(CASE WHEN npi IS NULL THEN 1 ELSE 0 END)", "observations"),
+    ]
+    cols = ",\n       ".join(f"{e} AS {n}" for e, n in stats)
+    return f"SELECT CAST(include AS INTEGER) AS include, role,\n       {cols}\n" \
+           f"FROM ({providers}) GROUP BY include, role"
+
+
+def _balance_sql(summary: str, headers: CohortHeaders) -> str:
+    """DuckDB statement of ``balance_table`` over a cohort summary relation."""
+    rows = " UNION ALL ".join(
+        f"SELECT {i} AS ordinal, '{label}' AS variable, include, role, "
+        f"CAST({col} AS DOUBLE) AS value FROM s"
+        for i, (label, col) in enumerate(STATISTICS, start=1))
+    cols = ", ".join(
+        f"MAX(CASE WHEN include = {inc} AND role = '{role}' THEN value END) AS {name}"
+        for (inc, role), name in zip(COHORTS, headers.columns))
+    return f"WITH s AS ({summary}), l AS ({rows})\n" \
+           f"SELECT variable, {cols} FROM l GROUP BY ordinal, variable ORDER BY ordinal"
+
+
+def _inclusion_sql(degree: str | None, match_role: bool = False, keep_num_ref: bool = False):
+    from cohortlens.operators import referrals as r
+    roster = r.PROVIDER_ROSTER_SQL
+    if keep_num_ref:
+        roster = roster.replace('CAST(NULL AS DOUBLE) AS qual, total_patients, "Year"\nFROM (',
+                                'CAST(NULL AS DOUBLE) AS qual, total_patients, "Year", num_ref\n'
+                                'FROM (', 1)
+        roster = roster.replace('spec, qual, total_patients, "Year"\nFROM (',
+                                'spec, qual, total_patients, "Year", CAST(NULL AS DOUBLE)\nFROM (')
+    member_on = "r.npi IS NOT DISTINCT FROM m.npi" + (" AND r.role = m.role" if match_role else "")
+    sql = (f"WITH roster AS ({roster}), members AS ({r.ESTIMATION_MEMBERS_SQL})"
+           + (f", deg AS ({degree})" if degree else "")
+           + "\nSELECT r.*, COALESCE(m.include, 0) AS include"
+           + (", d.deg" if degree else "")
+           + f"\nFROM roster r LEFT JOIN members m ON {member_on}")
+    if degree:
+        deg_on = "r.npi IS NOT DISTINCT FROM d.npi" + (" AND r.role = 'doctor'" if match_role else "")
+        sql += f"\nLEFT JOIN deg d ON {deg_on}"
+    return sql
+
+
+def _referral_sql():
+    from cohortlens.operators import referrals as r
+    return r.OUT_DEGREE_SQL, r.OUT_DEGREE_SAME_REGION_SQL
+
+
+_OUT_DEGREE, _OUT_DEGREE_SAME_REGION = _referral_sql()
+
+COHORT_SUMMARY_SQL = _summary_sql(_inclusion_sql(_OUT_DEGREE), "deg", False)
+BALANCE_TABLE_SQL = _balance_sql(COHORT_SUMMARY_SQL, PLURAL)
+BALANCE_TABLE_MATCHED_ROLES_SQL = _balance_sql(
+    _summary_sql(_inclusion_sql(_OUT_DEGREE, match_role=True), "deg", False), PLURAL)
+BALANCE_TABLE_SAME_REGION_DEGREE_SQL = _balance_sql(
+    _summary_sql(_inclusion_sql(_OUT_DEGREE_SAME_REGION), "deg", False), PLURAL)
+BALANCE_TABLE_NUM_REF_SQL = _balance_sql(
+    _summary_sql(_inclusion_sql(None, keep_num_ref=True), "num_ref", True), SINGULAR)

@@ -43,7 +43,7 @@ def movers(initial: DataFrame, order: str = "row_id") -> DataFrame:
 
 
 MOVERS_SQL = """
-SELECT doctor, arg_min(origin, row_id) AS origin, arg_min(destination, row_id) AS destination
+SELECT doctor, arg_min_null(origin, row_id) AS origin, arg_min_null(destination, row_id) AS destination
 FROM initial_referrals GROUP BY doctor
 """
 
@@ -247,7 +247,7 @@ def mover_destination_share(initial: DataFrame, order: str = "row_id") -> DataFr
 
 
 MOVER_DESTINATION_SHARE_SQL = """
-WITH m AS (SELECT doctor, arg_min(destination, row_id) AS destination
+WITH m AS (SELECT doctor, arg_min_null(destination, row_id) AS destination
            FROM initial_referrals GROUP BY doctor)
 SELECT i.doctor, m.destination, COUNT(*) AS rows,
        CAST(SUM(CASE WHEN i.spec_hrr = m.destination THEN 1 ELSE 0 END) AS BIGINT) AS to_destination,
@@ -270,7 +270,7 @@ def mover_flows(initial: DataFrame, hrr: DataFrame, order: str = "row_id") -> Da
 
 
 MOVER_FLOWS_SQL = """
-WITH m AS (SELECT doctor, arg_min(origin, row_id) AS origin, arg_min(destination, row_id) AS destination
+WITH m AS (SELECT doctor, arg_min_null(origin, row_id) AS origin, arg_min_null(destination, row_id) AS destination
            FROM initial_referrals GROUP BY doctor),
 f AS (SELECT origin, destination, COUNT(*) AS movers FROM m GROUP BY origin, destination)
 SELECT f.origin, f.destination, o.hrrcity AS origin_city, d.hrrcity AS destination_city, f.movers
@@ -369,3 +369,76 @@ p AS (SELECT "Year", COUNT(*) FILTER (WHERE kind = 'd') AS doctors,
       FROM ids GROUP BY "Year")
 SELECT q."Year", q.quads, q.distinct_quads, p.doctors, p.specialists FROM q LEFT JOIN p ON q."Year" = p."Year"
 """
+
+
+DOCTOR_PROFILES_SQL = """
+SELECT doctor AS npi, doc_hrr AS hrr, doc_sex AS sex, doc_race AS race, doc_birth AS birth,
+       doc_grad_year AS grad_year, doc_spec AS spec, total_pcp_patients AS total_patients,
+       "Year", num_ref, spec_qual AS qual
+FROM initial_referrals
+QUALIFY row_number() OVER (PARTITION BY doctor ORDER BY row_id) = 1
+"""
+
+SPECIALIST_PROFILES_SQL = """
+SELECT specialist AS npi, spec_hrr AS hrr, spec_qual AS qual, spec_sex AS sex,
+       spec_race AS race, spec_birth AS birth, spec_grad_year AS grad_year, spec_spec AS spec,
+       total_spec_patients AS total_patients, "Year"
+FROM initial_referrals
+QUALIFY row_number() OVER (PARTITION BY specialist ORDER BY row_id) = 1
+"""
+
+SPECIALIST_QUALITY_SQL = """
+SELECT Specialist_ID AS specialist, spec_qual, total_spec_patients
+FROM read_parquet(getvariable('referral_pairs_path'), file_row_number = true)
+QUALIFY row_number() OVER (PARTITION BY Specialist_ID ORDER BY file_row_number) = 1
+"""
+
+# The provider roster: doctor rows (code as text, quality null) and specialist rows.
+PROVIDER_ROSTER_SQL = f"""
+SELECT npi, 'doctor' AS role, hrr, sex, race, birth, grad_year,
+       CASE WHEN spec = floor(spec) THEN CAST(CAST(spec AS BIGINT) AS VARCHAR)
+            ELSE CAST(spec AS VARCHAR) END AS spec,
+       CAST(NULL AS DOUBLE) AS qual, total_patients, "Year"
+FROM ({DOCTOR_PROFILES_SQL})
+UNION ALL
+SELECT npi, 'specialist', hrr, sex, race, birth, grad_year, spec, qual, total_patients, "Year"
+FROM ({SPECIALIST_PROFILES_SQL})
+"""
+
+PROVIDER_INCLUSION_SQL = f"""
+WITH roster AS ({PROVIDER_ROSTER_SQL}),
+members AS ({ESTIMATION_MEMBERS_SQL}),
+deg AS ({OUT_DEGREE_SQL})
+SELECT r.*, COALESCE(m.include, 0) AS include, d.deg
+FROM roster r
+LEFT JOIN members m ON r.npi IS NOT DISTINCT FROM m.npi
+LEFT JOIN deg d ON r.npi IS NOT DISTINCT FROM d.npi
+"""
+
+PROFILE_CONFLICTS_SQL = """
+WITH long AS (
+  SELECT 'doctor' AS role, doctor AS npi, row_id, attribute, value FROM (
+    SELECT doctor, row_id,
+      doc_sex, doc_race, CAST(doc_birth AS VARCHAR) AS doc_birth,
+      CAST(doc_grad_year AS VARCHAR) AS doc_grad_year,
+      CASE WHEN doc_spec = floor(doc_spec) THEN CAST(CAST(doc_spec AS BIGINT) AS VARCHAR)
+           ELSE CAST(doc_spec AS VARCHAR) END AS doc_spec,
+      CAST(origin AS VARCHAR) AS origin, CAST(destination AS VARCHAR) AS destination
+    FROM initial_referrals)
+  UNPIVOT INCLUDE NULLS (value FOR attribute IN
+    (doc_sex, doc_race, doc_birth, doc_grad_year, doc_spec, origin, destination))
+  UNION ALL
+  SELECT 'specialist', specialist, row_id, attribute, value FROM (
+    SELECT specialist, row_id, spec_sex, spec_race, CAST(spec_birth AS VARCHAR) AS spec_birth,
+      CAST(spec_grad_year AS VARCHAR) AS spec_grad_year, spec_spec,
+      CASE WHEN spec_qual = floor(spec_qual) THEN CAST(CAST(spec_qual AS BIGINT) AS VARCHAR)
+           ELSE CAST(spec_qual AS VARCHAR) END AS spec_qual
+    FROM initial_referrals)
+  UNPIVOT INCLUDE NULLS (value FOR attribute IN
+    (spec_sex, spec_race, spec_birth, spec_grad_year, spec_spec, spec_qual)))
+SELECT role, npi, attribute,
+       COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_values,
+       arg_min_null(value, row_id) AS first_value
+FROM long GROUP BY role, npi, attribute
+HAVING COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
+"""

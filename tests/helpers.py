@@ -14,6 +14,7 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in PROJECT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    con.execute(f"SET VARIABLE referral_pairs_path = '{data_dir}/referral_pairs.parquet'")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     rows = [tuple(r) for r in cur.fetchall()]

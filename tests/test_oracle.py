@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.operators import choices, evaluation, network, referrals
+from cohortlens.operators import choices, cohorts, evaluation, network, referrals
 from cohortlens.plans import (choice_queries, evaluation_queries, referral_queries)
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
@@ -27,6 +27,18 @@ CASES = [
     (referral_queries.degree_distribution, network.DEGREE_DISTRIBUTION_SQL),
     (referral_queries.region_referral_flows, network.REGION_REFERRAL_FLOWS_SQL),
     (referral_queries.region_retention, network.REGION_RETENTION_SQL),
+    (referral_queries.doctor_profiles, referrals.DOCTOR_PROFILES_SQL),
+    (referral_queries.specialist_profiles, referrals.SPECIALIST_PROFILES_SQL),
+    (referral_queries.specialist_quality, referrals.SPECIALIST_QUALITY_SQL),
+    (referral_queries.provider_roster, referrals.PROVIDER_ROSTER_SQL),
+    (referral_queries.provider_inclusion, referrals.PROVIDER_INCLUSION_SQL),
+    (referral_queries.profile_conflicts, referrals.PROFILE_CONFLICTS_SQL),
+    (referral_queries.cohort_summary, cohorts.COHORT_SUMMARY_SQL),
+    (referral_queries.balance_table, cohorts.BALANCE_TABLE_SQL),
+    (referral_queries.balance_table_matched_roles, cohorts.BALANCE_TABLE_MATCHED_ROLES_SQL),
+    (referral_queries.balance_table_same_region_degree,
+     cohorts.BALANCE_TABLE_SAME_REGION_DEGREE_SQL),
+    (referral_queries.balance_table_num_ref, cohorts.BALANCE_TABLE_NUM_REF_SQL),
     (choice_queries.choice_features, choices.CHOICE_FEATURES_SQL),
     (choice_queries.choice_set_check, choices.CHOICE_SET_CHECK_SQL),
     (choice_queries.choice_share_by_sex, choices.CHOICE_SHARE_BY_SEX_SQL),
