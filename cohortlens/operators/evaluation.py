@@ -466,3 +466,195 @@ def classifier_comparison(evaluation: Evaluation, methods: DataFrame) -> DataFra
         "method", "ordinal", "n", "accuracy",
         F.col("lower").alias("accuracy_lower"), F.col("upper").alias("accuracy_upper"),
         "kappa", "nir", "accuracy_p_value", "mcnemar_p_value")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# The common part: method rows, levels, problems and zero-filled cells.
+_EVAL_CTE = """
+WITH p AS (
+  SELECT *, lower(CASE WHEN common_pred = 'None' THEN 'other' ELSE common_pred END) AS vote
+  FROM race_predictions),
+method_rows AS (
+  SELECT 'Name and Facial' AS method, rf_pred_race AS prediction, true_race AS truth
+    FROM p WHERE rf_pred_model = 1
+  UNION ALL SELECT 'Facial', zocdoc, true_race FROM p
+  UNION ALL SELECT 'Name based', rf_pred_race, true_race FROM p WHERE rf_pred_model IN (2, 3, 4)
+  UNION ALL SELECT 'Name Prism', np_mdppas, true_race FROM p
+  UNION ALL SELECT 'WRU', wru_mdppas, true_race FROM p
+  UNION ALL SELECT 'Max', vote, true_race FROM p),
+methods AS (
+  SELECT * FROM (VALUES ('Name and Facial', 1, 'name and facial'),
+                        ('Facial', 2, 'name and facial'), ('Name based', 3, 'name only'),
+                        ('Name Prism', 4, 'name only'), ('WRU', 5, 'name only'),
+                        ('Max', 6, 'combined')) m(method, ordinal, count_subset)),
+levels AS (
+  SELECT method, truth AS label,
+         CAST(row_number() OVER (PARTITION BY method ORDER BY truth) AS INTEGER) AS ordinal
+  FROM (SELECT DISTINCT method, truth FROM method_rows WHERE truth IS NOT NULL)),
+problems AS (
+  SELECT r.method, r.prediction AS label, 'unknown label' AS problem, COUNT(*) AS n
+  FROM method_rows r
+  WHERE r.prediction IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM levels l WHERE l.method = r.method AND l.label = r.prediction)
+  GROUP BY r.method, r.prediction
+  UNION ALL
+  SELECT m.method, CAST(NULL AS VARCHAR), 'too few labels', COUNT(l.label)
+  FROM methods m LEFT JOIN levels l ON l.method = m.method
+  GROUP BY m.method HAVING COUNT(l.label) < 2),
+counts AS (
+  SELECT method, prediction, truth, COUNT(*) AS n FROM method_rows
+  WHERE prediction IS NOT NULL AND truth IS NOT NULL GROUP BY method, prediction, truth),
+cells AS (
+  SELECT a.method, a.label AS prediction, b.label AS truth, COALESCE(c.n, 0) AS n
+  FROM levels a JOIN levels b ON a.method = b.method
+  LEFT JOIN counts c ON c.method = a.method AND c.prediction = a.label AND c.truth = b.label
+  WHERE a.method NOT IN (SELECT method FROM problems)),
+acc AS (
+  SELECT method, CAST(SUM(n) AS BIGINT) AS n,
+         CAST(SUM(CASE WHEN prediction = truth THEN n ELSE 0 END) AS BIGINT) AS correct
+  FROM cells GROUP BY method),
+marg AS (
+  SELECT r.method, r.label, r.r, c.c, t.tp FROM
+    (SELECT method, prediction AS label, SUM(n) AS r FROM cells GROUP BY ALL) r
+    JOIN (SELECT method, truth AS label, SUM(n) AS c FROM cells GROUP BY ALL) c
+      ON r.method = c.method AND r.label = c.label
+    JOIN (SELECT method, truth AS label, n AS tp FROM cells WHERE prediction = truth) t
+      ON r.method = t.method AND r.label = t.label),
+agree AS (
+  SELECT a.method, a.n, a.correct,
+         CAST(a.correct AS DOUBLE) / NULLIF(CAST(a.n AS DOUBLE), 0) AS accuracy,
+         m.rc / NULLIF(CAST(a.n AS DOUBLE) * CAST(a.n AS DOUBLE), 0) AS pe,
+         CAST(m.c_max AS DOUBLE) / NULLIF(CAST(a.n AS DOUBLE), 0) AS nir
+  FROM acc a JOIN (SELECT method, SUM(CAST(r AS DOUBLE) * CAST(c AS DOUBLE)) AS rc,
+                          MAX(c) AS c_max FROM marg GROUP BY method) m ON a.method = m.method),
+metrics AS (
+  SELECT m.method, m.label, CAST(tp AS DOUBLE) AS tp, CAST(r AS DOUBLE) AS r,
+         CAST(c AS DOUBLE) AS c, CAST(a.n AS DOUBLE) AS total
+  FROM marg m JOIN acc a ON m.method = a.method),
+measures AS (
+  SELECT method, label,
+         tp / NULLIF(c, 0) AS sens,
+         (total - r - c + tp) / NULLIF(total - c, 0) AS spec,
+         tp / NULLIF(r, 0) AS prec,
+         (total - r - c + tp) / NULLIF(total - r, 0) AS npv_raw,
+         c / NULLIF(total, 0) AS prevalence, tp / NULLIF(total, 0) AS detection_rate,
+         r / NULLIF(total, 0) AS detection_prevalence
+  FROM metrics)
+"""
+
+LABEL_LEVELS_SQL = _EVAL_CTE + "SELECT method, label, ordinal FROM levels"
+LABEL_CHECK_SQL = _EVAL_CTE + "SELECT method, label, problem, n FROM problems"
+EVALUATE_METHODS_SQL = _EVAL_CTE + "SELECT method, prediction, truth, n FROM cells"
+METHOD_ACCURACY_SQL = _EVAL_CTE + "SELECT method, n, correct, accuracy FROM agree"
+METHOD_KAPPA_SQL = _EVAL_CTE + """
+SELECT method, CASE WHEN n > 0 AND pe <> 1.0 THEN (accuracy - pe) / (1.0 - pe) END AS kappa
+FROM agree"""
+NO_INFORMATION_RATE_SQL = _EVAL_CTE + "SELECT method, nir FROM agree"
+CLASS_METRICS_SQL = _EVAL_CTE + """
+SELECT method, label, sens AS sensitivity, spec AS specificity,
+       CASE WHEN sens IS NOT NULL AND spec IS NOT NULL THEN prec END AS ppv,
+       CASE WHEN sens IS NOT NULL AND spec IS NOT NULL THEN npv_raw END AS npv,
+       prec AS precision, sens AS recall,
+       2.0 * prec * sens / NULLIF(prec + sens, 0) AS f1,
+       prevalence, detection_rate, detection_prevalence,
+       (sens + spec) / 2.0 AS balanced_accuracy
+FROM measures"""
+PPV_BY_METHOD_SQL = _EVAL_CTE + """
+, ppv AS (SELECT method, label,
+                 CASE WHEN sens IS NOT NULL AND spec IS NOT NULL THEN prec END AS ppv
+          FROM measures)
+SELECT m.method AS "Method",
+       MAX(CASE WHEN label = 'asian' THEN ppv END) AS class_asian,
+       MAX(CASE WHEN label = 'black' THEN ppv END) AS class_black,
+       MAX(CASE WHEN label = 'hispanic' THEN ppv END) AS class_hispanic,
+       MAX(CASE WHEN label = 'other' THEN ppv END) AS class_other,
+       MAX(CASE WHEN label = 'white' THEN ppv END) AS class_white
+FROM ppv JOIN methods m ON ppv.method = m.method GROUP BY m.method, m.ordinal
+ORDER BY m.ordinal"""
+METHOD_ACCURACY_TABLE_SQL = _EVAL_CTE + """
+, subsets AS (
+  SELECT 'combined' AS dataset, COUNT(*) AS n FROM race_predictions
+  UNION ALL SELECT 'name and facial', COUNT(*) FILTER (WHERE rf_pred_model = 1) FROM race_predictions
+  UNION ALL SELECT 'name only', COUNT(*) FILTER (WHERE rf_pred_model IN (2, 3, 4)) FROM race_predictions)
+SELECT m.method AS "Method", CAST(s.n AS BIGINT) AS "Count", round_even(a.accuracy, 3) AS "Accuracy"
+FROM agree a JOIN methods m ON a.method = m.method JOIN subsets s ON s.dataset = m.count_subset
+ORDER BY m.ordinal"""
+METHOD_ACCURACY_SCORED_SQL = _EVAL_CTE + """
+SELECT m.method AS "Method", a.n AS "Count", round_even(a.accuracy, 3) AS "Accuracy"
+FROM agree a JOIN methods m ON a.method = m.method ORDER BY m.ordinal"""
+CONFUSION_MATRIX_WIDE_SQL = _EVAL_CTE + """
+SELECT method, prediction,
+       MAX(CASE WHEN truth = 'asian' THEN n END) AS asian,
+       MAX(CASE WHEN truth = 'black' THEN n END) AS black,
+       MAX(CASE WHEN truth = 'hispanic' THEN n END) AS hispanic,
+       MAX(CASE WHEN truth = 'other' THEN n END) AS other,
+       MAX(CASE WHEN truth = 'white' THEN n END) AS white
+FROM cells WHERE method IN ('Name and Facial', 'Name based') GROUP BY method, prediction"""
+MCNEMAR_STATISTIC_SQL = _EVAL_CTE + """
+, pairs AS (
+  SELECT a.method, CAST(a.n AS DOUBLE) AS nij, CAST(b.n AS DOUBLE) AS nji
+  FROM cells a JOIN cells b ON a.method = b.method AND a.prediction = b.truth
+   AND a.truth = b.prediction WHERE a.prediction < a.truth),
+k AS (SELECT method, COUNT(DISTINCT truth) AS k FROM cells GROUP BY method)
+SELECT k.method,
+       CASE WHEN SUM(CASE WHEN nij + nji = 0 THEN 1 ELSE 0 END) > 0 THEN NULL
+            WHEN k.k = 2 AND MAX(nij - nji) <> 0
+              THEN SUM((abs(nij - nji) - 1) * (abs(nij - nji) - 1) / (nij + nji))
+            ELSE SUM((nij - nji) * (nij - nji) / NULLIF(nij + nji, 0)) END AS statistic,
+       CAST(k.k * (k.k - 1) / 2 AS INTEGER) AS df
+FROM k LEFT JOIN pairs p ON p.method = k.method GROUP BY k.method, k.k"""
+
+CONFUSION_BY_MODEL_SQL = """
+WITH levels AS (SELECT DISTINCT rf_pred_model, true_race AS label FROM race_predictions
+                WHERE true_race IS NOT NULL),
+groups AS (SELECT DISTINCT rf_pred_model FROM race_predictions),
+bad AS (
+  SELECT g.rf_pred_model FROM groups g
+  WHERE (SELECT COUNT(*) FROM levels l WHERE l.rf_pred_model IS NOT DISTINCT FROM g.rf_pred_model) < 2
+     OR EXISTS (SELECT 1 FROM race_predictions r
+                WHERE r.rf_pred_model IS NOT DISTINCT FROM g.rf_pred_model
+                  AND r.rf_pred_race IS NOT NULL AND NOT EXISTS (
+                    SELECT 1 FROM levels l WHERE l.rf_pred_model IS NOT DISTINCT FROM g.rf_pred_model
+                      AND l.label = r.rf_pred_race))),
+counts AS (SELECT rf_pred_model, rf_pred_race AS prediction, true_race AS truth, COUNT(*) AS n
+           FROM race_predictions WHERE rf_pred_race IS NOT NULL AND true_race IS NOT NULL
+           GROUP BY ALL)
+SELECT a.rf_pred_model, a.label AS prediction, b.label AS truth, COALESCE(c.n, 0) AS n
+FROM levels a JOIN levels b ON a.rf_pred_model IS NOT DISTINCT FROM b.rf_pred_model
+LEFT JOIN counts c ON c.rf_pred_model IS NOT DISTINCT FROM a.rf_pred_model
+  AND c.prediction = a.label AND c.truth = b.label
+WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.rf_pred_model IS NOT DISTINCT FROM a.rf_pred_model)
+"""
+
+METHOD_AGREEMENT_SQL = """
+WITH p AS (
+  SELECT rf_pred_race,
+         lower(CASE WHEN common_pred = 'None' THEN 'other' ELSE common_pred END) AS common_pred,
+         np_mdppas, wru_mdppas, zocdoc FROM race_predictions),
+cols AS (SELECT * FROM (VALUES (0, 'rf_pred_race'), (1, 'common_pred'), (2, 'np_mdppas'),
+                               (3, 'wru_mdppas'), (4, 'zocdoc')) c(i, name)),
+long AS (SELECT row_number() OVER () AS rid, * FROM p),
+vals AS (SELECT rid, name, value FROM long
+         UNPIVOT (value FOR name IN (rf_pred_race, common_pred, np_mdppas, wru_mdppas, zocdoc))),
+pairs AS (SELECT a.name AS method_a, b.name AS method_b, ca.i AS ia, cb.i AS ib FROM cols ca
+          JOIN cols cb ON ca.i < cb.i
+          JOIN (SELECT DISTINCT name FROM cols) a ON a.name = ca.name
+          JOIN (SELECT DISTINCT name FROM cols) b ON b.name = cb.name),
+both_ AS (SELECT pr.method_a, pr.method_b, x.value AS la, y.value AS lb
+          FROM pairs pr JOIN vals x ON x.name = pr.method_a
+          JOIN vals y ON y.name = pr.method_b AND y.rid = x.rid),
+tot AS (SELECT method_a, method_b, COUNT(*) AS n,
+               SUM(CASE WHEN la = lb THEN 1 ELSE 0 END) AS same FROM both_ GROUP BY ALL),
+sa AS (SELECT method_a, method_b, la AS label, COUNT(*) AS na FROM both_ GROUP BY ALL),
+sb AS (SELECT method_a, method_b, lb AS label, COUNT(*) AS nb FROM both_ GROUP BY ALL),
+pe AS (SELECT sa.method_a, sa.method_b, SUM(CAST(na AS DOUBLE) * CAST(nb AS DOUBLE)) AS pe_num
+       FROM sa JOIN sb USING (method_a, method_b, label) GROUP BY ALL)
+SELECT pr.method_a, pr.method_b, COALESCE(t.n, 0) AS n,
+       CASE WHEN t.n > 0 THEN CAST(t.same AS DOUBLE) / CAST(t.n AS DOUBLE) END AS agreement,
+       CASE WHEN t.n > 0 AND pe.pe_num / (CAST(t.n AS DOUBLE) * CAST(t.n AS DOUBLE)) <> 1.0 THEN
+         (CAST(t.same AS DOUBLE) / CAST(t.n AS DOUBLE)
+          - pe.pe_num / (CAST(t.n AS DOUBLE) * CAST(t.n AS DOUBLE)))
+         / (1.0 - pe.pe_num / (CAST(t.n AS DOUBLE) * CAST(t.n AS DOUBLE))) END AS kappa
+FROM pairs pr LEFT JOIN tot t USING (method_a, method_b) LEFT JOIN pe USING (method_a, method_b)
+ORDER BY pr.ia, pr.ib
+"""

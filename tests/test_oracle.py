@@ -43,6 +43,19 @@ CASES = [
     (choice_queries.choice_set_check, choices.CHOICE_SET_CHECK_SQL),
     (choice_queries.choice_share_by_sex, choices.CHOICE_SHARE_BY_SEX_SQL),
     (evaluation_queries.clean_predictions, evaluation.CLEAN_PREDICTIONS_SQL),
+    (evaluation_queries.label_levels, evaluation.LABEL_LEVELS_SQL),
+    (evaluation_queries.label_check, evaluation.LABEL_CHECK_SQL),
+    (evaluation_queries.evaluate_methods, evaluation.EVALUATE_METHODS_SQL),
+    (evaluation_queries.method_accuracy, evaluation.METHOD_ACCURACY_SQL),
+    (evaluation_queries.method_kappa, evaluation.METHOD_KAPPA_SQL),
+    (evaluation_queries.no_information_rate, evaluation.NO_INFORMATION_RATE_SQL),
+    (evaluation_queries.class_metrics, evaluation.CLASS_METRICS_SQL),
+    (evaluation_queries.ppv_by_method, evaluation.PPV_BY_METHOD_SQL),
+    (evaluation_queries.method_accuracy_table, evaluation.METHOD_ACCURACY_TABLE_SQL),
+    (evaluation_queries.method_accuracy_scored, evaluation.METHOD_ACCURACY_SCORED_SQL),
+    (evaluation_queries.confusion_matrix_wide, evaluation.CONFUSION_MATRIX_WIDE_SQL),
+    (evaluation_queries.confusion_by_model, evaluation.CONFUSION_BY_MODEL_SQL),
+    (evaluation_queries.method_agreement, evaluation.METHOD_AGREEMENT_SQL),
     (evaluation_queries.subset_counts, evaluation.SUBSET_COUNTS_SQL),
     (evaluation_queries.accuracy_by_model, evaluation.ACCURACY_BY_MODEL_SQL),
 ]
@@ -56,3 +69,11 @@ def test_matches_duckdb(spark, data_root, folder, query, sql):
     names, expected = duckdb_rows(data_dir, sql)
     assert df.columns == names
     assert_same_rows(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mcnemar_statistic_matches_duckdb(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    df = evaluation_queries.mcnemar_test(spark, data_dir).select("method", "statistic", "df")
+    _, expected = duckdb_rows(data_dir, evaluation.MCNEMAR_STATISTIC_SQL)
+    assert_same_rows(spark_rows(df), expected)
