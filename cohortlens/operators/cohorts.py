@@ -49,7 +49,7 @@ COHORTS = [(1, "doctor"), (0, "doctor"), (1, "specialist"), (0, "specialist")]
 
 
 def cohort_summary(providers: DataFrame, referrals_col: str = "deg",
-                   keep_infinite: bool = False) -> DataFrame:
+                   keep_infinite: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """The eleven statistics per (include, role), one row per pair present.
 
     Means and shares skip nulls and NaN; a mean of nothing is null, and so is an
@@ -61,7 +61,7 @@ def cohort_summary(providers: DataFrame, referrals_col: str = "deg",
         return F.avg(nan_to_null(c))
 
     race = F.col("race")
-    agg = providers.groupBy("include", "role").agg(
+    agg = providers.groupBy(*by, "include", "role").agg(
         mean(F.col("Year") - F.col("birth")).alias("mean_age"),
         mean(F.col("Year") - F.col("grad_year")).alias("mean_experience"),
         mean(F.col("qual")).alias("mean_quality"),
@@ -76,14 +76,16 @@ def cohort_summary(providers: DataFrame, referrals_col: str = "deg",
     )
     clean = nan_to_null if keep_infinite else nonfinite_to_null
     stats = [c for _, c in STATISTICS if c != "observations"]
-    return agg.select(F.col("include").cast("int").alias("include"), "role",
+    return agg.select(*by, F.col("include").cast("int").alias("include"), "role",
                       *[clean(F.col(c)).alias(c) for c in stats], "observations")
 
 
-def balance_table(summary: DataFrame, headers: CohortHeaders = PLURAL) -> DataFrame:
+def balance_table(summary: DataFrame, headers: CohortHeaders = PLURAL,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Transpose a cohort summary into one row per statistic, cohorts as columns.
 
-    An absent cohort gives an all-null column. Rows come sorted in report order.
+    An absent cohort gives an all-null column. Rows come sorted in report order
+    (within each value of the ``by`` columns, when the summary has them).
     """
     cohort = F.when(F.lit(False), F.lit(None))
     for (include, role), name in zip(COHORTS, headers.columns):
@@ -92,11 +94,11 @@ def balance_table(summary: DataFrame, headers: CohortHeaders = PLURAL) -> DataFr
         F.struct(F.lit(i).alias("ordinal"), F.lit(label).alias("variable"),
                  F.col(c).cast("double").alias("value"))
         for i, (label, c) in enumerate(STATISTICS, start=1)])
-    long = summary.select(cohort.alias("cohort"), F.inline(stacked))
-    wide = long.groupBy("ordinal", "variable").pivot("cohort", list(headers.columns)) \
+    long = summary.select(*by, cohort.alias("cohort"), F.inline(stacked))
+    wide = long.groupBy(*by, "ordinal", "variable").pivot("cohort", list(headers.columns)) \
         .agg(F.first("value"))
-    return wide.orderBy("ordinal").select("variable", *[F.col(c).cast("double").alias(c)
-                                                        for c in headers.columns])
+    return wide.orderBy(*by, "ordinal").select(
+        *by, "variable", *[F.col(c).cast("double").alias(c) for c in headers.columns])
 
 
 def with_headers(table: DataFrame, headers: CohortHeaders = PLURAL) -> DataFrame:

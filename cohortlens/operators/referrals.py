@@ -11,7 +11,7 @@ aggregate (``first_row_by``), never with ``dropDuplicates``, whose survivor is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import code_text, count_distinct_with_null, value_text
@@ -442,3 +442,55 @@ SELECT role, npi, attribute,
 FROM long GROUP BY role, npi, attribute
 HAVING COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
 """
+
+
+def referral_homophily(initial: DataFrame, attributes: tuple[str, ...] = ("race", "sex")
+                       ) -> DataFrame:
+    """How often doctors refer to specialists who share an attribute, against chance.
+
+    For each attribute and doctor value: ``edges`` with both values present,
+    ``same`` of them where the specialist's value is equal, ``share`` = same / edges,
+    ``expected_share`` = the share of all such edges (any doctor) whose specialist
+    has that value, and ``excess`` = share - expected_share. Edges are counted as
+    they occur, repeats included. Two small aggregates joined on the value.
+    """
+    parts = []
+    for a in attributes:
+        d, s = F.col(f"doc_{a}"), F.col(f"spec_{a}")
+        rows = initial.where(d.isNotNull() & s.isNotNull())
+        observed = rows.groupBy(d.alias("doctor_value")).agg(
+            F.count(F.lit(1)).alias("edges"), F.count_if(d == s).alias("same"))
+        # One row per specialist value: a window over all of them gives the shares.
+        marginal = rows.groupBy(s.alias("doctor_value")).agg(F.count(F.lit(1)).alias("__spec")) \
+            .withColumn("__total", F.sum("__spec").over(Window.partitionBy()))
+        part = observed.join(marginal, "doctor_value", "left")
+        share = F.try_divide(F.col("same").cast("double"), F.col("edges").cast("double"))
+        expected = F.coalesce(F.try_divide(F.col("__spec").cast("double"),
+                                           F.col("__total").cast("double")), F.lit(0.0))
+        parts.append(part.select(F.lit(a).alias("attribute"), "doctor_value", "edges", "same",
+                                 share.alias("share"), expected.alias("expected_share"),
+                                 (share - expected).alias("excess")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+REFERRAL_HOMOPHILY_SQL = """
+WITH r AS (SELECT doc_race AS d, spec_race AS s, 'race' AS attribute FROM initial_referrals
+           WHERE doc_race IS NOT NULL AND spec_race IS NOT NULL
+           UNION ALL
+           SELECT doc_sex, spec_sex, 'sex' FROM initial_referrals
+           WHERE doc_sex IS NOT NULL AND spec_sex IS NOT NULL),
+o AS (SELECT attribute, d, COUNT(*) AS edges, COUNT(*) FILTER (WHERE d = s) AS same
+      FROM r GROUP BY attribute, d),
+m AS (SELECT attribute, s, COUNT(*) AS n FROM r GROUP BY attribute, s),
+t AS (SELECT attribute, COUNT(*) AS total FROM r GROUP BY attribute)
+SELECT o.attribute, o.d AS doctor_value, o.edges, o.same,
+       CAST(o.same AS DOUBLE) / CAST(o.edges AS DOUBLE) AS share,
+       CAST(COALESCE(m.n, 0) AS DOUBLE) / CAST(t.total AS DOUBLE) AS expected_share,
+       CAST(o.same AS DOUBLE) / CAST(o.edges AS DOUBLE)
+         - CAST(COALESCE(m.n, 0) AS DOUBLE) / CAST(t.total AS DOUBLE) AS excess
+FROM o JOIN t ON o.attribute = t.attribute
+LEFT JOIN m ON m.attribute = o.attribute AND m.s = o.d
+"""

@@ -171,3 +171,13 @@ def region_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def quad_twfe_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way fixed-effects logit of referral formation on the informative quads."""
     return quads.quad_logit(quads.quad_design(_quads(spark, data_dir), _initial(spark, data_dir)))
+
+
+def referral_homophily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referrals.referral_homophily(_initial(spark, data_dir))
+
+
+def balance_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance table per Year of the providers' first rows."""
+    return cohorts.balance_table(
+        cohorts.cohort_summary(provider_inclusion(spark, data_dir), by=("Year",)), by=("Year",))

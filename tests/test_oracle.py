@@ -33,6 +33,7 @@ CASES = [
     (referral_queries.provider_roster, referrals.PROVIDER_ROSTER_SQL),
     (referral_queries.provider_inclusion, referrals.PROVIDER_INCLUSION_SQL),
     (referral_queries.profile_conflicts, referrals.PROFILE_CONFLICTS_SQL),
+    (referral_queries.referral_homophily, referrals.REFERRAL_HOMOPHILY_SQL),
     (referral_queries.cohort_summary, cohorts.COHORT_SUMMARY_SQL),
     (referral_queries.balance_table, cohorts.BALANCE_TABLE_SQL),
     (referral_queries.balance_table_matched_roles, cohorts.BALANCE_TABLE_MATCHED_ROLES_SQL),
@@ -77,3 +78,15 @@ def test_mcnemar_statistic_matches_duckdb(spark, data_root, folder):
     df = evaluation_queries.mcnemar_test(spark, data_dir).select("method", "statistic", "df")
     _, expected = duckdb_rows(data_dir, evaluation.MCNEMAR_STATISTIC_SQL)
     assert_same_rows(spark_rows(df), expected)
+
+
+def test_balance_by_year_equals_balance_of_each_year(spark, data_root):
+    from pyspark.sql import functions as F
+    from cohortlens.operators import cohorts as c
+    data_dir = f"{data_root}/sf0.01"
+    by_year = referral_queries.balance_table_by_year(spark, data_dir)
+    providers = referral_queries.provider_inclusion(spark, data_dir)
+    for year in [r.Year for r in by_year.select("Year").distinct().limit(3).collect()]:
+        one = c.balance_table(c.cohort_summary(providers.where(F.col("Year") == year)))
+        got = spark_rows(by_year.where(F.col("Year") == year).drop("Year"))
+        assert_same_rows(got, spark_rows(one), ordered=True)
