@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import safe_ratio
+from cohortlens.session import checkpoint_if_possible
 
 
 def choice_feature_columns() -> dict[str, object]:
@@ -133,7 +134,7 @@ def conditional_logit(design: DataFrame, features: Sequence[str] = LOGIT_FEATURE
                                          for f in features])
     # Iterations re-read the design; checkpointing it (to spark.checkpoint.dir) once
     # keeps each pass a plain scan and the lineage short.
-    centred = centred.checkpoint(eager=True)
+    centred = checkpoint_if_possible(centred)
     beta = np.zeros(k)
     spark = design.sparkSession
     loglik = float("nan")

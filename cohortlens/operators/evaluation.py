@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
 from cohortlens.functions.columns import safe_ratio
+from cohortlens.session import checkpoint_if_possible
 
 # Row subsets of the prediction file, by the model that produced rf_pred_race.
 SUBSET_ALL = "combined"
@@ -186,13 +187,13 @@ def evaluate(tallies: DataFrame, groups: DataFrame, keys: Sequence[str],
     Every statistic reads the tallies several times, and filters on them are pushed
     below their aggregate, so without a boundary each read would scan the input
     again. The tallies - at most groups x labels x labels rows - are therefore
-    checkpointed once (to ``spark.checkpoint.dir``): the input is scanned a single
-    time however many statistics follow. Being that small, they are kept in one
-    partition, which satisfies every later grouping and join without a shuffle.
+    checkpointed once (to ``spark.checkpoint.dir``, when the session names one): the
+    input is scanned a single time however many statistics follow. Being that
+    small, they are kept in one partition.
     """
     keys = list(keys)
     if materialize:
-        tallies = tallies.coalesce(1).checkpoint(eager=True)
+        tallies = checkpoint_if_possible(tallies.coalesce(1))
     levels = label_levels(tallies, keys)
     problems = label_problems(tallies, levels, groups, keys)
     cells = confusion_cells(tallies, levels, problems, keys)

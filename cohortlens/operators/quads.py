@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.referrals import doctor_profiles, specialist_profiles
+from cohortlens.session import checkpoint_if_possible
 
 PAIR_FEATURES = ("same_sex", "same_race", "birth_gap", "grad_gap")
 
@@ -86,7 +87,7 @@ def quad_logit(design: DataFrame, features: Sequence[str] = PAIR_FEATURES,
     spark = design.sparkSession
     k = len(features)
     cols = [f"z_{f}" for f in features]
-    design = design.select(*cols).checkpoint(eager=True)
+    design = checkpoint_if_possible(design.select(*cols))
     beta = np.zeros(k)
     loglik, n, cov = float("nan"), 0, np.full((k, k), np.nan)
     for _ in range(max_iter):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import choices
+from cohortlens.session import scratch_path
+from cohortlens.sources.sinks import write_table
 from cohortlens.sources.tables import read_table
 
 
@@ -17,7 +19,12 @@ def choice_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choice_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return choices.choice_set_check(_choices(spark, data_dir))
+    """Check every choice set; write them partitioned by ``valid`` so that the
+    ``valid=false`` folder is the quarantine of failing sets."""
+    check = choices.choice_set_check(_choices(spark, data_dir))
+    path = write_table(check, f"{scratch_path(spark, 'choice_set_check')}/choice_sets",
+                       partition_by=["valid"])
+    return spark.read.parquet(path).select(*check.columns)
 
 
 def choice_share_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from cohortlens.operators import evaluation as ev
 from cohortlens.operators import referrals
 from cohortlens.session import build_session, scratch_path
 from cohortlens.sources.sinks import write_report, write_table
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.tables import bind_schema, read_csv_declared, read_table
 
 
 @dataclass
@@ -108,27 +109,42 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                      scratch_path(spark, "classifier_comparison")).result
 
 
+def _loader(spark: SparkSession, args):
+    overrides = dict(item.split("=", 1) for item in args.table)
+
+    def load(name: str) -> DataFrame:
+        path = overrides.get(name)
+        if args.format == "csv":
+            return read_csv_declared(spark, path or f"{args.data}/{name}.csv", SCHEMAS[name])
+        if path:
+            return bind_schema(spark.read.parquet(path), SCHEMAS[name])
+        return read_table(spark, args.data, name)
+    return load
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlens.plans.jobs")
     parser.add_argument("job", choices=["balance-table", "referral-preparation",
                                         "classifier-comparison"])
-    parser.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("--data", default=".", help="folder holding the input tables")
+    parser.add_argument("--table", action="append", default=[], metavar="NAME=PATH",
+                        help="path of one input table, overriding --data")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                        help="input format; CSV files are read with the declared schemas")
     parser.add_argument("--out", required=True, help="folder for the written tables")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"cohortlens-{args.job}", master=args.master)
+    load = _loader(spark, args)
     if args.job == "balance-table":
-        res = balance_table_job(spark, read_table(spark, args.data, "initial_referrals"),
-                                read_table(spark, args.data, "estimation_quads"), args.out)
+        res = balance_table_job(spark, load("initial_referrals"), load("estimation_quads"),
+                                args.out)
     elif args.job == "referral-preparation":
-        res = referral_preparation_job(
-            spark, read_table(spark, args.data, "full_referrals"),
-            read_table(spark, args.data, "initial_referrals"),
-            read_table(spark, args.data, "logit_choices"),
-            read_table(spark, args.data, "estimation_quads"), args.out)
+        res = referral_preparation_job(spark, load("full_referrals"), load("initial_referrals"),
+                                       load("logit_choices"), load("estimation_quads"), args.out)
     else:
-        res = classifier_comparison_job(spark, read_table(spark, args.data, "race_predictions"),
-                                        read_table(spark, args.data, "race_roster"), args.out)
+        res = classifier_comparison_job(spark, load("race_predictions"), load("race_roster"),
+                                        args.out)
     for name, path in res.outputs.items():
         print(f"{name}\t{path}")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small shuffles and
 # splitting skewed join partitions at run time), UTC timestamps and ANSI SQL.
@@ -45,6 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
+
+
+def checkpoint_if_possible(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` when the session names a checkpoint folder; else return it as is.
+
+    Results are the same either way; without the folder later reads recompute it.
+    """
+    return df.checkpoint(eager=True) if has_checkpoint_dir(df.sparkSession) else df
+
+
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, run-unique folder for one job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/cohortlens/{job}/{uuid.uuid4().hex}"
