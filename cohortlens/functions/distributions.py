@@ -13,6 +13,7 @@ and quantiles by bisection, which is monotone and exact to double precision.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -161,4 +162,4 @@ def chi2_upper_tail_udf(statistic: pd.Series, df: pd.Series) -> pd.Series:
     return _apply(chi2_upper_tail, statistic, df)
 
 
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

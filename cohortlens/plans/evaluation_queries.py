@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluation as ev
 from cohortlens.sources.tables import read_table
@@ -106,5 +105,3 @@ def classifier_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame
     """The comparison table alone, without writing the report tables."""
     return ev.classifier_comparison(_method_eval(spark, data_dir), _methods(spark))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]
