@@ -138,8 +138,9 @@ def _apply(fn, *series: pd.Series) -> pd.Series:
         if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in values):
             out.append(None)
         else:
-            out.append(fn(*[float(v) for v in values]))
-    return pd.Series(out, dtype="float64")
+            result = fn(*[float(v) for v in values])
+            out.append(None if math.isnan(result) else result)
+    return pd.Series(out, dtype="object")
 
 
 @pandas_udf(DoubleType())

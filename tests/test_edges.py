@@ -89,3 +89,18 @@ def test_mainland_regions(spark):
     df = spark.createDataFrame([(1, "AK- X", "AK"), (2, "HI- X", "HI"), (3, "GA- X", "GA"),
                                 (4, None, "GA")], HRR_AREAS)
     assert [r.hrrnum for r in referrals.mainland_regions(df).collect()] == [3]
+
+
+def test_method_with_nothing_scored_gives_nulls(spark):
+    # Two truth labels, but every prediction is missing: valid, yet n is 0.
+    tallies = spark.createDataFrame([("m", None, "a", 3), ("m", None, "b", 2)],
+                                    "method string, prediction string, truth string, n long")
+    groups = spark.createDataFrame([("m",)], "method string")
+    result = ev.evaluate(tallies, groups, ["method"])
+    assert result.problems.count() == 0
+    comparison = ev.classifier_comparison(
+        result, spark.createDataFrame([("m", 1)], "method string, ordinal int")).collect()[0]
+    assert comparison.n == 0
+    assert all(comparison[c] is None for c in ("accuracy", "accuracy_lower", "accuracy_upper",
+                                               "kappa", "nir", "accuracy_p_value",
+                                               "mcnemar_p_value"))
