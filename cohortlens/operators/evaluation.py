@@ -107,8 +107,10 @@ def method_tallies(predictions: DataFrame, methods: Sequence[Method] = METHODS)
         .agg(F.count(F.lit(1)).alias("n"))
 
 
-def _prefixed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) if c in keys else F.col(c) for c in df.columns])
+def _with_levels(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tallies with ``levels``: the sorted distinct non-null truth labels of the group."""
+    w = Window.partitionBy(*keys)
+    return tallies.withColumn("levels", F.array_sort(F.collect_set("truth").over(w)))
 
 
 def label_levels(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,55 +121,54 @@ def label_levels(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return levels.withColumn("ordinal", F.row_number().over(order).cast("int"))
 
 
-def label_problems(tallies: DataFrame, levels: DataFrame, groups: DataFrame,
-                   keys: Sequence[str]) -> DataFrame:
-    """Groups that cannot be scored: unknown predicted labels, fewer than two levels."""
-    predicted = tallies.where(F.col("prediction").isNotNull()) \
-        .groupBy(*keys, F.col("prediction").alias("label")).agg(F.sum("n").alias("n"))
-    known = _prefixed(levels.select(*keys, "label"), [*keys, "label"], "l_")
-    cond = _cond_prefixed(predicted, known, [*keys, "label"], "l_")
-    unknown = predicted.join(known, cond, "left_anti") \
-        .select(*keys, "label", F.lit("unknown label").alias("problem"),
-                F.col("n").cast("long").alias("n"))
-    counts = _prefixed(levels.groupBy(*keys).agg(F.count(F.lit(1)).alias("levels")), keys, "c_")
+def label_problems(tallies: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Groups that cannot be scored: unknown predicted labels, fewer than two levels.
+
+    Each tally row carries its group's levels (a window), so unknown labels need no
+    join; only the group list is joined, to report groups with no rows at all.
+    """
+    tagged = _with_levels(tallies, keys)
+    unknown = tagged.where(F.col("prediction").isNotNull() &
+                           ~F.array_contains("levels", F.col("prediction"))) \
+        .groupBy(*keys, F.col("prediction").alias("label")) \
+        .agg(F.sum("n").cast("long").alias("n")) \
+        .select(*keys, "label", F.lit("unknown label").alias("problem"), "n")
+    counts = tagged.groupBy(*keys).agg(F.max(F.size("levels")).alias("__levels"))
+    renamed = counts.select(*[F.col(k).alias("__g_" + k) for k in keys], "__levels")
     base = groups.select(*keys)
-    few = base.join(counts, _cond_prefixed(base, counts, keys, "c_"), "left") \
-        .select(*keys, F.coalesce(F.col("levels"), F.lit(0)).cast("long").alias("n")) \
+    cond = None
+    for k in keys:
+        term = base[k].eqNullSafe(renamed["__g_" + k])
+        cond = term if cond is None else cond & term
+    few = base.join(renamed, cond, "left") \
+        .select(*keys, F.coalesce(F.col("__levels"), F.lit(0)).cast("long").alias("n")) \
         .where(F.col("n") < 2) \
         .select(*keys, F.lit(None).cast("string").alias("label"),
                 F.lit("too few labels").alias("problem"), "n")
     return unknown.unionByName(few)
 
 
-def _cond_prefixed(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[prefix + k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def _semi(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    r = _prefixed(right.select(*keys).distinct(), keys, "r_")
-    return left.join(r, _cond_prefixed(left, r, keys, "r_"), how)
-
-
-def confusion_cells(tallies: DataFrame, levels: DataFrame, problems: DataFrame,
-                    keys: Sequence[str]) -> DataFrame:
+def confusion_cells(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full label grid of every valid group with counts, zero cells included.
 
-    The grid is the truth levels of a group paired with themselves: at most a few
-    labels per group, built from already-aggregated tallies.
+    A group is valid with two or more truth labels and no predicted label outside
+    them. The grid rows (count 0) are generated from each group's level list - at
+    most a few labels - and summed with the scored tallies, without a join.
     """
-    valid = _semi(levels, problems, keys, "left_anti")
-    pred = valid.select(*keys, F.col("label").alias("prediction"))
-    truth = _prefixed(valid.select(*keys, F.col("label").alias("truth")), keys, "t_")
-    grid = pred.join(truth, _cond_prefixed(pred, truth, keys, "t_")).drop(*["t_" + k for k in keys])
-    scored = tallies.where(F.col("prediction").isNotNull() & F.col("truth").isNotNull())
-    scored = _prefixed(scored, [*keys, "prediction", "truth"], "s_")
-    cond = _cond_prefixed(grid, scored, [*keys, "prediction", "truth"], "s_")
-    return grid.join(scored, cond, "left").select(
-        *keys, "prediction", "truth", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    tagged = _with_levels(tallies, keys)
+    valid = F.size("levels") >= 2
+    bad = F.max(F.when(F.col("prediction").isNotNull() &
+                       ~F.array_contains("levels", F.col("prediction")), 1)
+                .otherwise(0)).over(Window.partitionBy(*keys))
+    tagged = tagged.withColumn("__bad", bad).where(valid & (F.col("__bad") == 0))
+    grid = tagged.select(*keys, "levels").distinct() \
+        .select(*keys, F.explode("levels").alias("prediction"), "levels") \
+        .select(*keys, "prediction", F.explode("levels").alias("truth"),
+                F.lit(0).cast("long").alias("n"))
+    scored = tagged.where(F.col("prediction").isNotNull() & F.col("truth").isNotNull()) \
+        .select(*keys, "prediction", "truth", F.col("n").cast("long").alias("n"))
+    return grid.unionByName(scored).groupBy(*keys, "prediction", "truth") \
+        .agg(F.sum("n").cast("long").alias("n"))
 
 
 @dataclass
@@ -187,17 +188,19 @@ def evaluate(tallies: DataFrame, groups: DataFrame, keys: Sequence[str],
     Every statistic reads the tallies several times, and filters on them are pushed
     below their aggregate, so without a boundary each read would scan the input
     again. The tallies - at most groups x labels x labels rows - are therefore
-    checkpointed once (to ``spark.checkpoint.dir``, when the session names one): the
-    input is scanned a single time however many statistics follow. Being that
-    small, they are kept in one partition.
+    checkpointed once (to ``spark.checkpoint.dir``, when the session names one) in a
+    single partition, and so are the cells: the input is scanned once, and the
+    statistics that follow run as window functions and aggregates on one small
+    partition, without shuffles.
     """
     keys = list(keys)
     if materialize:
         tallies = checkpoint_if_possible(tallies.coalesce(1))
-    levels = label_levels(tallies, keys)
-    problems = label_problems(tallies, levels, groups, keys)
-    cells = confusion_cells(tallies, levels, problems, keys)
-    return Evaluation(keys, tallies, levels, problems, cells)
+    cells = confusion_cells(tallies, keys)
+    if materialize:
+        cells = checkpoint_if_possible(cells.coalesce(1))
+    return Evaluation(keys, tallies, label_levels(tallies, keys),
+                      label_problems(tallies, groups, keys), cells)
 
 
 def evaluate_methods(predictions: DataFrame, methods: Sequence[Method] = METHODS) -> Evaluation:
@@ -220,6 +223,19 @@ def evaluate_by_model(predictions: DataFrame) -> Evaluation:
 # ---------------------------------------------------------------- statistics
 
 
+def marginals(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFrame:
+    """One row per group and label: diagonal tp, predicted total r, true total c and
+    the group's total n, from window sums over the (square) cell grid."""
+    by_group = Window.partitionBy(*keys)
+    with_sums = cells.select(
+        *keys, "prediction", "truth", "n",
+        F.sum("n").over(Window.partitionBy(*keys, "prediction")).alias("r"),
+        F.sum("n").over(Window.partitionBy(*keys, "truth")).alias("c"),
+        F.sum("n").over(by_group).alias("total"))
+    return with_sums.where(F.col("prediction") == F.col("truth")).select(
+        *keys, F.col("truth").alias("label"), F.col("n").alias("tp"), "r", "c", "total")
+
+
 def accuracy(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFrame:
     """n scored, correct, and correct / n (null when n is 0)."""
     return cells.groupBy(*keys).agg(
@@ -229,27 +245,19 @@ def accuracy(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFrame:
     ).withColumn("accuracy", safe_ratio(F.col("correct"), F.col("n")))
 
 
-def marginals(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFrame:
-    """Per group and label: predicted total r, true total c and diagonal tp."""
-    r = cells.groupBy(*keys, F.col("prediction").alias("label")).agg(F.sum("n").alias("r"))
-    c = cells.groupBy(*keys, F.col("truth").alias("label")).agg(F.sum("n").alias("c"))
-    tp = cells.where(F.col("prediction") == F.col("truth")) \
-        .select(*keys, F.col("truth").alias("label"), F.col("n").alias("tp"))
-    return r.join(c, [*keys, "label"]).join(tp, [*keys, "label"])
-
-
 def agreement(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFrame:
     """Accuracy, kappa and no-information rate per group, in doubles throughout."""
-    m = marginals(cells, keys).groupBy(*keys).agg(
+    out = marginals(cells, keys).groupBy(*keys).agg(
+        F.max("total").cast("long").alias("n"),
+        F.sum("tp").cast("long").alias("correct"),
         F.sum(F.col("r").cast("double") * F.col("c").cast("double")).alias("rc"),
         F.max("c").alias("c_max"),
         F.count(F.lit(1)).alias("k"))
-    out = accuracy(cells, keys).join(m, list(keys))
     n = F.col("n").cast("double")
+    acc = safe_ratio(F.col("correct"), F.col("n"))
     pe = F.try_divide(F.col("rc"), n * n)
-    kappa = F.when((F.col("n") > 0) & (pe != 1.0),
-                   F.try_divide(F.col("accuracy") - pe, F.lit(1.0) - pe))
-    return out.select(*keys, "n", "correct", "accuracy", kappa.alias("kappa"),
+    kappa = F.when((F.col("n") > 0) & (pe != 1.0), F.try_divide(acc - pe, F.lit(1.0) - pe))
+    return out.select(*keys, "n", "correct", acc.alias("accuracy"), kappa.alias("kappa"),
                       safe_ratio(F.col("c_max"), F.col("n")).alias("nir"), "k")
 
 
@@ -274,20 +282,16 @@ def mcnemar_test(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFra
     With two labels and unequal off-diagonal cells the continuity-corrected form is
     used. If any pair has no rows at all the statistic is undefined (null).
     """
-    a = cells.where(F.col("prediction") < F.col("truth")).select(
-        *keys, "prediction", "truth", F.col("n").alias("n_ij"))
-    b = cells.select(*[F.col(k).alias("b_" + k) for k in keys],
-                     F.col("prediction").alias("b_p"), F.col("truth").alias("b_t"),
-                     F.col("n").alias("n_ji"))
-    cond = _cond_prefixed(a, b, keys, "b_") & (a["prediction"] == b["b_t"]) & \
-        (a["truth"] == b["b_p"])
-    pairs = a.join(b, cond).select(*keys, "n_ij", "n_ji")
+    p, t = F.col("prediction"), F.col("truth")
+    pairs = cells.where(p != t).groupBy(*keys, F.least(p, t).alias("a"),
+                                        F.greatest(p, t).alias("b")).agg(
+        F.sum(F.when(p < t, F.col("n"))).alias("n_ij"),
+        F.sum(F.when(p > t, F.col("n"))).alias("n_ji"))
     diff = (F.col("n_ij") - F.col("n_ji")).cast("double")
     total = (F.col("n_ij") + F.col("n_ji")).cast("double")
     per = pairs.groupBy(*keys).agg(
         F.sum(F.try_divide(diff * diff, total)).alias("plain"),
         F.sum(F.try_divide(F.pow(F.abs(diff) - 1.0, 2), total)).alias("corrected"),
-        F.count(F.lit(1)).alias("pairs"),
         F.count_if(total == 0).alias("empty_pairs"),
         F.first(diff).alias("only_diff"))
     levels = cells.groupBy(*keys).agg(F.count_distinct("truth").alias("k"))
@@ -304,15 +308,14 @@ def mcnemar_test(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFra
 
 def class_metrics(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFrame:
     """One-against-the-rest measures for every label of every group."""
-    n = accuracy(cells, keys).select(*keys, F.col("n").alias("total"))
-    m = marginals(cells, keys).join(n, list(keys))
+    m = marginals(cells, keys)
     tp, r, c, total = (F.col(x).cast("double") for x in ("tp", "r", "c", "total"))
     tn = total - r - c + tp
     sens = F.try_divide(tp, c)
     spec = F.try_divide(tn, total - c)
     both = sens.isNotNull() & spec.isNotNull()
     precision = F.try_divide(tp, r)
-    out = m.select(
+    return m.select(
         *keys, "label",
         sens.alias("sensitivity"),
         spec.alias("specificity"),
@@ -325,7 +328,6 @@ def class_metrics(cells: DataFrame, keys: Sequence[str] = ("method",)) -> DataFr
         F.try_divide(tp, total).alias("detection_rate"),
         F.try_divide(r, total).alias("detection_prevalence"),
         ((sens + spec) / 2.0).alias("balanced_accuracy"))
-    return out
 
 
 # ---------------------------------------------------------------- report tables
