@@ -94,7 +94,9 @@ def balance_table(summary: DataFrame, headers: CohortHeaders = PLURAL,
         F.struct(F.lit(i).alias("ordinal"), F.lit(label).alias("variable"),
                  F.col(c).cast("double").alias("value"))
         for i, (label, c) in enumerate(STATISTICS, start=1)])
-    long = summary.select(*by, cohort.alias("cohort"), F.inline(stacked))
+    # The summary has one row per cohort (and ``by`` value): in one partition the
+    # transpose and the final sort need no shuffle.
+    long = summary.coalesce(1).select(*by, cohort.alias("cohort"), F.inline(stacked))
     wide = long.groupBy(*by, "ordinal", "variable").pivot("cohort", list(headers.columns)) \
         .agg(F.first("value"))
     return wide.orderBy(*by, "ordinal").select(
