@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import safe_ratio
@@ -122,15 +122,16 @@ def conditional_logit(design: DataFrame, features: Sequence[str] = LOGIT_FEATURE
     Each iteration is one distributed pass: per choice set, Spark sums the weights
     w = exp(x'b), w x and w x x' (a fixed number of columns), forms the set's score
     and information, and a global sum reduces them to one row. Only the k-by-k
-    Newton step is solved on the driver. Features are centred per choice set
-    first, which leaves the likelihood unchanged and keeps exp() in range.
+    Newton step is solved on the driver. Features are centred by their overall
+    means first: any shift common to a choice set leaves the likelihood unchanged,
+    and centring keeps exp() in range without grouping rows by choice set.
     Returns one row per coefficient with its standard error and z statistic, plus
     the log-likelihood and the number of choice sets.
     """
     k = len(features)
     key = ["doctor", "Year"]
-    w_set = Window.partitionBy(*key)
-    centred = design.select(*key, "y", *[(F.col(f) - F.avg(f).over(w_set)).alias(f)
+    means = design.agg(*[F.avg(f).alias(f) for f in features]).collect()[0]
+    centred = design.select(*key, "y", *[(F.col(f) - F.lit(float(means[f] or 0.0))).alias(f)
                                          for f in features])
     # Iterations re-read the design; checkpointing it (to spark.checkpoint.dir) once
     # keeps each pass a plain scan and the lineage short.

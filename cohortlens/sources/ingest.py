@@ -131,20 +131,30 @@ def ingest_estimation_quads(spark: SparkSession, raw: DataFrame,
     """Every quad with ``valid``, ``reason`` and ``duplicate_of``; invalid ones quarantined.
 
     A repeated quad (same four ids and Year under a larger quad_id) stays valid and
-    points at the smallest quad_id sharing its values. Repeats of one quad are few,
-    so the window over the five values is small.
+    points at the smallest quad_id sharing its values. That smallest id comes from
+    an aggregate (partial before the shuffle) joined back null-safely on the five
+    values, so even a quad repeated across a large share of the file is split by
+    adaptive execution's skew handling rather than sorted in one task.
     """
     df = bind_schema(raw, schemas.ESTIMATION_QUADS)
     ids = ["doc1", "spec1", "doc2", "spec2"]
+    keys = [*ids, "Year"]
     missing = F.lit(False)
     for c in ids:
         missing = missing | F.col(c).isNull()
     reason = F.when(missing, F.lit("missing id")) \
         .when(F.col("doc1") == F.col("doc2"), F.lit("same doctor")) \
         .when(F.col("spec1") == F.col("spec2"), F.lit("same specialist"))
-    first_id = F.min("quad_id").over(Window.partitionBy(*ids, "Year"))
-    out = df.select(*df.columns, reason.isNull().alias("valid"), reason.alias("reason"),
-                    F.when(first_id < F.col("quad_id"), first_id).alias("duplicate_of"))
+    firsts = df.groupBy(*keys).agg(F.min("quad_id").alias("__first"))
+    firsts = firsts.select(*[F.col(k).alias(f"__{k}") for k in keys], "__first")
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(firsts[f"__{k}"])
+        cond = term if cond is None else cond & term
+    joined = df.join(firsts, cond, "left")
+    out = joined.select(*df.columns, reason.isNull().alias("valid"), reason.alias("reason"),
+                        F.when(F.col("__first") < F.col("quad_id"), F.col("__first"))
+                        .alias("duplicate_of"))
     tagged = out.withColumn("status", F.coalesce(F.col("reason"), F.lit(CLEAN)))
     res = _write_split(spark, tagged, out_dir, "estimation_quads", out.columns)
     table = spark.read.parquet(res.table_path).select(*out.columns)
