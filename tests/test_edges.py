@@ -1,4 +1,4 @@
-"""Edge cases of missing values, types and label sets."""
+"""Edge cases of missing values, types and label sets, on rows made up for the test."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import distributions as dist
 from cohortlens.operators import evaluation as ev
 
-# prediction -> truth -> count
+# Made-up counts for the test: prediction -> truth -> count
 COUNTS = {"asian": {"asian": 5, "black": 1, "white": 2},
           "black": {"asian": 0, "black": 6, "white": 1},
           "white": {"asian": 3, "black": 2, "white": 10}}

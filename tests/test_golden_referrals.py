@@ -9,7 +9,7 @@ import pytest
 from cohortlens.operators import cohorts, referrals
 from cohortlens.sources.schemas import ESTIMATION_QUADS, INITIAL_REFERRALS
 
-# Columns in table order: row_id, doctor, specialist, Year, origin, destination,
+# Made-up providers for the test, worked through by hand. Columns in table order: row_id, doctor, specialist, Year, origin, destination,
 # doc_hrr, spec_hrr, num_ref, total_pcp_patients, total_spec_patients, spec_qual, then
 # the doctor's and the specialist's attributes.
 ROWS = [

@@ -54,3 +54,17 @@ def test_balance_job_writes_headers_and_blank_nulls(spark, sf0001, workdir):
                         "Not Included Specialists")
     assert len(lines) == 12
     assert lines[3].startswith("Mean Specialist Quality,,,")
+
+
+def test_command_line_reads_csv_inputs(spark, sf0001, workdir):
+    # CSV copies of two input tables, written by the test itself.
+    for name in ("initial_referrals", "estimation_quads"):
+        read_table(spark, sf0001, name).coalesce(1).write.option("header", True) \
+            .option("nullValue", "NA").csv(f"{workdir}/in/{name}.csv")
+    jobs.main(["balance-table", "--data", f"{workdir}/in", "--format", "csv",
+               "--out", f"{workdir}/out"])
+    from_csv = spark.read.parquet(f"{workdir}/out/balance_table")
+    expected = jobs.balance_table_job(spark, read_table(spark, sf0001, "initial_referrals"),
+                                      read_table(spark, sf0001, "estimation_quads"),
+                                      f"{workdir}/direct").result
+    assert_same_rows(spark_rows(from_csv), spark_rows(expected))
