@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import choices
 from cohortlens.session import scratch_path
@@ -24,7 +25,9 @@ def choice_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
     check = choices.choice_set_check(_choices(spark, data_dir))
     path = write_table(check, f"{scratch_path(spark, 'choice_set_check')}/choice_sets",
                        partition_by=["valid"])
-    return spark.read.parquet(path).select(*check.columns)
+    # Partition values come back as text; restore the declared types.
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType)
+                                             for f in check.schema.fields])
 
 
 def choice_share_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
