@@ -103,9 +103,14 @@ def balance_table(summary: DataFrame, headers: CohortHeaders = PLURAL,
         *by, "variable", *[F.col(c).cast("double").alias(c) for c in headers.columns])
 
 
-def with_headers(table: DataFrame, headers: CohortHeaders = PLURAL) -> DataFrame:
-    """Rename cohort columns to their written headers for a report file."""
-    return table.withColumnsRenamed(dict(zip(headers.columns, headers.headers)))
+def with_headers(table: DataFrame, headers: CohortHeaders = PLURAL,
+                 digits: int | None = None) -> DataFrame:
+    """Cohort columns under their written headers, optionally rounded half-to-even
+    to ``digits`` places for a printed report."""
+    out = table
+    if digits is not None:
+        out = out.withColumns({c: F.bround(F.col(c), digits) for c in headers.columns})
+    return out.withColumnsRenamed(dict(zip(headers.columns, headers.headers)))
 
 
 def _summary_sql(providers: str, referrals_col: str, keep_infinite: bool) -> str:

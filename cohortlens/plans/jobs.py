@@ -33,7 +33,8 @@ class JobResult:
 
 def balance_table_job(spark: SparkSession, initial: DataFrame, quads: DataFrame,
                       out_dir: str) -> JobResult:
-    """Write the balance table as a headed CSV (nulls blank) and as Parquet."""
+    """Write the balance table as Parquet (full precision) and as a headed CSV report
+    with cells rounded to two places and nulls as blank fields."""
     roster = referrals.provider_roster(referrals.doctor_profiles(initial),
                                        referrals.specialist_profiles(initial))
     included = referrals.provider_inclusion(roster, referrals.estimation_members(quads),
@@ -41,7 +42,7 @@ def balance_table_job(spark: SparkSession, initial: DataFrame, quads: DataFrame,
     table = cohorts.balance_table(cohorts.cohort_summary(included))
     parquet = write_table(table.coalesce(1), f"{out_dir}/balance_table")
     written = spark.read.parquet(parquet)
-    csv = write_report(cohorts.with_headers(written), f"{out_dir}/balance_table_csv")
+    csv = write_report(cohorts.with_headers(written, digits=2), f"{out_dir}/balance_table_csv")
     return JobResult(written, {"balance_table": parquet, "balance_table_csv": csv})
 
 

@@ -54,6 +54,9 @@ def test_balance_job_writes_headers_and_blank_nulls(spark, sf0001, workdir):
                         "Not Included Specialists")
     assert len(lines) == 12
     assert lines[3].startswith("Mean Specialist Quality,,,")
+    # Cells are rounded to two places in the printed report.
+    assert all(len(v.split(".")[1]) <= 2 for line in lines[1:] for v in line.split(",")[1:]
+               if "." in v)
 
 
 def test_command_line_reads_csv_inputs(spark, sf0001, workdir):
