@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import (count_distinct_with_null, nan_to_null,
                                           nonfinite_to_null, share_where)
+from cohortlens.operators import referrals
 
 # The eleven statistics in report order: (label, summary column).
 STATISTICS = [
@@ -157,17 +158,12 @@ def _balance_sql(summary: str, headers: CohortHeaders) -> str:
            f"SELECT variable, {cols} FROM l GROUP BY ordinal, variable ORDER BY ordinal"
 
 
-def _inclusion_sql(degree: str | None, match_role: bool = False, keep_num_ref: bool = False):
-    from cohortlens.operators import referrals as r
-    roster = r.PROVIDER_ROSTER_SQL
-    if keep_num_ref:
-        roster = roster.replace('CAST(NULL AS DOUBLE) AS qual, total_patients, "Year"\nFROM (',
-                                'CAST(NULL AS DOUBLE) AS qual, total_patients, "Year", num_ref\n'
-                                'FROM (', 1)
-        roster = roster.replace('spec, qual, total_patients, "Year"\nFROM (',
-                                'spec, qual, total_patients, "Year", CAST(NULL AS DOUBLE)\nFROM (')
+def _inclusion_sql(degree: str | None, match_role: bool = False,
+                   keep_num_ref: bool = False) -> str:
+    """DuckDB statement of ``provider_inclusion`` with the given degree statement."""
     member_on = "r.npi IS NOT DISTINCT FROM m.npi" + (" AND r.role = m.role" if match_role else "")
-    sql = (f"WITH roster AS ({roster}), members AS ({r.ESTIMATION_MEMBERS_SQL})"
+    sql = (f"WITH roster AS ({referrals.roster_sql(keep_num_ref)}), "
+           f"members AS ({referrals.ESTIMATION_MEMBERS_SQL})"
            + (f", deg AS ({degree})" if degree else "")
            + "\nSELECT r.*, COALESCE(m.include, 0) AS include"
            + (", d.deg" if degree else "")
@@ -178,12 +174,7 @@ def _inclusion_sql(degree: str | None, match_role: bool = False, keep_num_ref: b
     return sql
 
 
-def _referral_sql():
-    from cohortlens.operators import referrals as r
-    return r.OUT_DEGREE_SQL, r.OUT_DEGREE_SAME_REGION_SQL
-
-
-_OUT_DEGREE, _OUT_DEGREE_SAME_REGION = _referral_sql()
+_OUT_DEGREE, _OUT_DEGREE_SAME_REGION = referrals.OUT_DEGREE_SQL, referrals.OUT_DEGREE_SAME_REGION_SQL
 
 COHORT_SUMMARY_SQL = _summary_sql(_inclusion_sql(_OUT_DEGREE), "deg", False)
 BALANCE_TABLE_SQL = _balance_sql(COHORT_SUMMARY_SQL, PLURAL)

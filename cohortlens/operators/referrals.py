@@ -132,6 +132,15 @@ def doctor_profiles(initial: DataFrame, order: str = "row_id",
     return _profiles(initial, "doctor", "doc_", extra, order, order_as)
 
 
+DOCTOR_PROFILES_SQL = """
+SELECT doctor AS npi, doc_hrr AS hrr, doc_sex AS sex, doc_race AS race, doc_birth AS birth,
+       doc_grad_year AS grad_year, doc_spec AS spec, total_pcp_patients AS total_patients,
+       "Year", num_ref, spec_qual AS qual
+FROM initial_referrals
+QUALIFY row_number() OVER (PARTITION BY doctor ORDER BY row_id) = 1
+"""
+
+
 def specialist_profiles(initial: DataFrame, order: str = "row_id",
                         order_as: str | None = None) -> DataFrame:
     """One row per specialist: the ``spec_`` columns without the prefix (``spec_qual``
@@ -141,6 +150,15 @@ def specialist_profiles(initial: DataFrame, order: str = "row_id",
     return _profiles(initial, "specialist", "spec_", extra, order, order_as)
 
 
+SPECIALIST_PROFILES_SQL = """
+SELECT specialist AS npi, spec_hrr AS hrr, spec_qual AS qual, spec_sex AS sex,
+       spec_race AS race, spec_birth AS birth, spec_grad_year AS grad_year, spec_spec AS spec,
+       total_spec_patients AS total_patients, "Year"
+FROM initial_referrals
+QUALIFY row_number() OVER (PARTITION BY specialist ORDER BY row_id) = 1
+"""
+
+
 ROSTER_COLUMNS = ["npi", "role", "hrr", "sex", "race", "birth", "grad_year", "spec", "qual",
                   "total_patients", "Year"]
 
@@ -161,6 +179,27 @@ def provider_roster(doctors: DataFrame, specialists: DataFrame,
                                          allowMissingColumns=True).select(*cols)
 
 
+# The provider roster: doctor rows (code as text, quality null) and specialist rows.
+def roster_sql(keep_num_ref: bool = False) -> str:
+    """DuckDB statement of ``provider_roster`` (optionally with the doctors' num_ref)."""
+    doc_extra = ', num_ref' if keep_num_ref else ''
+    spec_extra = ', CAST(NULL AS DOUBLE) AS num_ref' if keep_num_ref else ''
+    return f"""
+SELECT npi, 'doctor' AS role, hrr, sex, race, birth, grad_year,
+       CASE WHEN spec = floor(spec) THEN CAST(CAST(spec AS BIGINT) AS VARCHAR)
+            ELSE CAST(spec AS VARCHAR) END AS spec,
+       CAST(NULL AS DOUBLE) AS qual, total_patients, "Year"{doc_extra}
+FROM ({DOCTOR_PROFILES_SQL})
+UNION ALL
+SELECT npi, 'specialist', hrr, sex, race, birth, grad_year, spec, qual, total_patients,
+       "Year"{spec_extra}
+FROM ({SPECIALIST_PROFILES_SQL})
+"""
+
+
+PROVIDER_ROSTER_SQL = roster_sql()
+
+
 def provider_inclusion(roster: DataFrame, members: DataFrame, degree: DataFrame | None,
                        match_role: bool = False) -> DataFrame:
     """Attach the sample flag and the referral degree to every roster row.
@@ -185,6 +224,17 @@ def provider_inclusion(roster: DataFrame, members: DataFrame, degree: DataFrame
     return out
 
 
+PROVIDER_INCLUSION_SQL = f"""
+WITH roster AS ({PROVIDER_ROSTER_SQL}),
+members AS ({ESTIMATION_MEMBERS_SQL}),
+deg AS ({OUT_DEGREE_SQL})
+SELECT r.*, COALESCE(m.include, 0) AS include, d.deg
+FROM roster r
+LEFT JOIN members m ON r.npi IS NOT DISTINCT FROM m.npi
+LEFT JOIN deg d ON r.npi IS NOT DISTINCT FROM d.npi
+"""
+
+
 def specialist_quality(pairs: DataFrame) -> DataFrame:
     """Quality and patient total per specialist from its first row in file order.
 
@@ -197,6 +247,13 @@ def specialist_quality(pairs: DataFrame) -> DataFrame:
     return firsts.withColumnRenamed("Specialist_ID", "specialist")
 
 
+SPECIALIST_QUALITY_SQL = """
+SELECT Specialist_ID AS specialist, spec_qual, total_spec_patients
+FROM read_parquet(getvariable('referral_pairs_path'), file_row_number = true)
+QUALIFY row_number() OVER (PARTITION BY Specialist_ID ORDER BY file_row_number) = 1
+"""
+
+
 def mainland_regions(hrr: DataFrame) -> DataFrame:
     """Regions whose raw city name starts with neither 'AK' nor 'HI'; null drops."""
     city = F.col("hrrcity")
@@ -307,6 +364,35 @@ def profile_conflicts(initial: DataFrame, order: str = "row_id") -> DataFrame:
         "role", "npi", "attribute", "n_values", F.col("__first.value").alias("first_value"))
 
 
+PROFILE_CONFLICTS_SQL = """
+WITH long AS (
+  SELECT 'doctor' AS role, doctor AS npi, row_id, attribute, value FROM (
+    SELECT doctor, row_id,
+      doc_sex, doc_race, CAST(doc_birth AS VARCHAR) AS doc_birth,
+      CAST(doc_grad_year AS VARCHAR) AS doc_grad_year,
+      CASE WHEN doc_spec = floor(doc_spec) THEN CAST(CAST(doc_spec AS BIGINT) AS VARCHAR)
+           ELSE CAST(doc_spec AS VARCHAR) END AS doc_spec,
+      CAST(origin AS VARCHAR) AS origin, CAST(destination AS VARCHAR) AS destination
+    FROM initial_referrals)
+  UNPIVOT INCLUDE NULLS (value FOR attribute IN
+    (doc_sex, doc_race, doc_birth, doc_grad_year, doc_spec, origin, destination))
+  UNION ALL
+  SELECT 'specialist', specialist, row_id, attribute, value FROM (
+    SELECT specialist, row_id, spec_sex, spec_race, CAST(spec_birth AS VARCHAR) AS spec_birth,
+      CAST(spec_grad_year AS VARCHAR) AS spec_grad_year, spec_spec,
+      CASE WHEN spec_qual = floor(spec_qual) THEN CAST(CAST(spec_qual AS BIGINT) AS VARCHAR)
+           ELSE CAST(spec_qual AS VARCHAR) END AS spec_qual
+    FROM initial_referrals)
+  UNPIVOT INCLUDE NULLS (value FOR attribute IN
+    (spec_sex, spec_race, spec_birth, spec_grad_year, spec_spec, spec_qual)))
+SELECT role, npi, attribute,
+       COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_values,
+       arg_min_null(value, row_id) AS first_value
+FROM long GROUP BY role, npi, attribute
+HAVING COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+
 def quad_providers_missing(quads: DataFrame, initial: DataFrame) -> DataFrame:
     """Sample members with no profile in the same role, with the quads naming them.
 
@@ -371,79 +457,6 @@ SELECT q."Year", q.quads, q.distinct_quads, p.doctors, p.specialists FROM q LEFT
 """
 
 
-DOCTOR_PROFILES_SQL = """
-SELECT doctor AS npi, doc_hrr AS hrr, doc_sex AS sex, doc_race AS race, doc_birth AS birth,
-       doc_grad_year AS grad_year, doc_spec AS spec, total_pcp_patients AS total_patients,
-       "Year", num_ref, spec_qual AS qual
-FROM initial_referrals
-QUALIFY row_number() OVER (PARTITION BY doctor ORDER BY row_id) = 1
-"""
-
-SPECIALIST_PROFILES_SQL = """
-SELECT specialist AS npi, spec_hrr AS hrr, spec_qual AS qual, spec_sex AS sex,
-       spec_race AS race, spec_birth AS birth, spec_grad_year AS grad_year, spec_spec AS spec,
-       total_spec_patients AS total_patients, "Year"
-FROM initial_referrals
-QUALIFY row_number() OVER (PARTITION BY specialist ORDER BY row_id) = 1
-"""
-
-SPECIALIST_QUALITY_SQL = """
-SELECT Specialist_ID AS specialist, spec_qual, total_spec_patients
-FROM read_parquet(getvariable('referral_pairs_path'), file_row_number = true)
-QUALIFY row_number() OVER (PARTITION BY Specialist_ID ORDER BY file_row_number) = 1
-"""
-
-# The provider roster: doctor rows (code as text, quality null) and specialist rows.
-PROVIDER_ROSTER_SQL = f"""
-SELECT npi, 'doctor' AS role, hrr, sex, race, birth, grad_year,
-       CASE WHEN spec = floor(spec) THEN CAST(CAST(spec AS BIGINT) AS VARCHAR)
-            ELSE CAST(spec AS VARCHAR) END AS spec,
-       CAST(NULL AS DOUBLE) AS qual, total_patients, "Year"
-FROM ({DOCTOR_PROFILES_SQL})
-UNION ALL
-SELECT npi, 'specialist', hrr, sex, race, birth, grad_year, spec, qual, total_patients, "Year"
-FROM ({SPECIALIST_PROFILES_SQL})
-"""
-
-PROVIDER_INCLUSION_SQL = f"""
-WITH roster AS ({PROVIDER_ROSTER_SQL}),
-members AS ({ESTIMATION_MEMBERS_SQL}),
-deg AS ({OUT_DEGREE_SQL})
-SELECT r.*, COALESCE(m.include, 0) AS include, d.deg
-FROM roster r
-LEFT JOIN members m ON r.npi IS NOT DISTINCT FROM m.npi
-LEFT JOIN deg d ON r.npi IS NOT DISTINCT FROM d.npi
-"""
-
-PROFILE_CONFLICTS_SQL = """
-WITH long AS (
-  SELECT 'doctor' AS role, doctor AS npi, row_id, attribute, value FROM (
-    SELECT doctor, row_id,
-      doc_sex, doc_race, CAST(doc_birth AS VARCHAR) AS doc_birth,
-      CAST(doc_grad_year AS VARCHAR) AS doc_grad_year,
-      CASE WHEN doc_spec = floor(doc_spec) THEN CAST(CAST(doc_spec AS BIGINT) AS VARCHAR)
-           ELSE CAST(doc_spec AS VARCHAR) END AS doc_spec,
-      CAST(origin AS VARCHAR) AS origin, CAST(destination AS VARCHAR) AS destination
-    FROM initial_referrals)
-  UNPIVOT INCLUDE NULLS (value FOR attribute IN
-    (doc_sex, doc_race, doc_birth, doc_grad_year, doc_spec, origin, destination))
-  UNION ALL
-  SELECT 'specialist', specialist, row_id, attribute, value FROM (
-    SELECT specialist, row_id, spec_sex, spec_race, CAST(spec_birth AS VARCHAR) AS spec_birth,
-      CAST(spec_grad_year AS VARCHAR) AS spec_grad_year, spec_spec,
-      CASE WHEN spec_qual = floor(spec_qual) THEN CAST(CAST(spec_qual AS BIGINT) AS VARCHAR)
-           ELSE CAST(spec_qual AS VARCHAR) END AS spec_qual
-    FROM initial_referrals)
-  UNPIVOT INCLUDE NULLS (value FOR attribute IN
-    (spec_sex, spec_race, spec_birth, spec_grad_year, spec_spec, spec_qual)))
-SELECT role, npi, attribute,
-       COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_values,
-       arg_min_null(value, row_id) AS first_value
-FROM long GROUP BY role, npi, attribute
-HAVING COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
-"""
-
-
 def referral_homophily(initial: DataFrame, attributes: tuple[str, ...] = ("race", "sex")
                        ) -> DataFrame:
     """How often doctors refer to specialists who share an attribute, against chance.
