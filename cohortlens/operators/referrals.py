@@ -457,31 +457,39 @@ SELECT q."Year", q.quads, q.distinct_quads, p.doctors, p.specialists FROM q LEFT
 """
 
 
-def referral_homophily(initial: DataFrame, attributes: tuple[str, ...] = ("race", "sex")
-                       ) -> DataFrame:
+def referral_homophily(initial: DataFrame, attributes: tuple[str, ...] = ("race", "sex"),
+                       by: tuple[str, ...] = ()) -> DataFrame:
     """How often doctors refer to specialists who share an attribute, against chance.
 
-    For each attribute and doctor value: ``edges`` with both values present,
-    ``same`` of them where the specialist's value is equal, ``share`` = same / edges,
-    ``expected_share`` = the share of all such edges (any doctor) whose specialist
-    has that value, and ``excess`` = share - expected_share. Edges are counted as
-    they occur, repeats included. Two small aggregates joined on the value.
+    For each attribute, group of ``by`` and doctor value: ``edges`` with both values
+    present, ``same`` of them where the specialist's value is equal, ``share`` =
+    same / edges, ``expected_share`` = the share of all such edges of the group (any
+    doctor) whose specialist has that value, and ``excess`` = share - expected_share.
+    Edges are counted as they occur, repeats included; rows with a null ``by`` value
+    are left out. Two small aggregates joined on the group and value; the
+    specialist-value totals are a window over that aggregate, keyed by the group.
     """
+    keys = [F.col(c) for c in by]
     parts = []
     for a in attributes:
         d, s = F.col(f"doc_{a}"), F.col(f"spec_{a}")
-        rows = initial.where(d.isNotNull() & s.isNotNull())
-        observed = rows.groupBy(d.alias("doctor_value")).agg(
+        present = d.isNotNull() & s.isNotNull()
+        for c in keys:
+            present = present & c.isNotNull()
+        rows = initial.where(present)
+        observed = rows.groupBy(*keys, d.alias("doctor_value")).agg(
             F.count(F.lit(1)).alias("edges"), F.count_if(d == s).alias("same"))
-        # One row per specialist value: a window over all of them gives the shares.
-        marginal = rows.groupBy(s.alias("doctor_value")).agg(F.count(F.lit(1)).alias("__spec")) \
-            .withColumn("__total", F.sum("__spec").over(Window.partitionBy()))
-        part = observed.join(marginal, "doctor_value", "left")
+        # A few rows per group (one per specialist value): the window gives their totals.
+        marginal = rows.groupBy(*keys, s.alias("doctor_value")) \
+            .agg(F.count(F.lit(1)).alias("__spec")) \
+            .withColumn("__total", F.sum("__spec").over(Window.partitionBy(*keys)))
+        part = observed.join(marginal, [*by, "doctor_value"], "left")
         share = F.try_divide(F.col("same").cast("double"), F.col("edges").cast("double"))
         expected = F.coalesce(F.try_divide(F.col("__spec").cast("double"),
                                            F.col("__total").cast("double")), F.lit(0.0))
-        parts.append(part.select(F.lit(a).alias("attribute"), "doctor_value", "edges", "same",
-                                 share.alias("share"), expected.alias("expected_share"),
+        parts.append(part.select(F.lit(a).alias("attribute"), *by, "doctor_value", "edges",
+                                 "same", share.alias("share"),
+                                 expected.alias("expected_share"),
                                  (share - expected).alias("excess")))
     out = parts[0]
     for p in parts[1:]:
@@ -489,6 +497,15 @@ def referral_homophily(initial: DataFrame, attributes: tuple[str, ...] = ("race"
     return out
 
 
+def referral_homophily_by_region(initial: DataFrame,
+                                 attributes: tuple[str, ...] = ("race", "sex")) -> DataFrame:
+    """Homophily within each referral region: edges grouped by the doctor's region
+    that year (``hrr``), with the expected share taken from the specialists referred
+    to in that region. Edges without a doctor region are left out."""
+    regional = initial.withColumnRenamed("doc_hrr", "hrr")
+    return referral_homophily(regional, attributes, by=("hrr",))
+
+
 REFERRAL_HOMOPHILY_SQL = """
 WITH r AS (SELECT doc_race AS d, spec_race AS s, 'race' AS attribute FROM initial_referrals
            WHERE doc_race IS NOT NULL AND spec_race IS NOT NULL
@@ -507,3 +524,24 @@ SELECT o.attribute, o.d AS doctor_value, o.edges, o.same,
 FROM o JOIN t ON o.attribute = t.attribute
 LEFT JOIN m ON m.attribute = o.attribute AND m.s = o.d
 """
+
+
+REFERRAL_HOMOPHILY_BY_REGION_SQL = """
+WITH r AS (SELECT doc_hrr AS hrr, doc_race AS d, spec_race AS s, 'race' AS attribute
+           FROM initial_referrals
+           WHERE doc_hrr IS NOT NULL AND doc_race IS NOT NULL AND spec_race IS NOT NULL
+           UNION ALL
+           SELECT doc_hrr, doc_sex, spec_sex, 'sex' FROM initial_referrals
+           WHERE doc_hrr IS NOT NULL AND doc_sex IS NOT NULL AND spec_sex IS NOT NULL),
+o AS (SELECT attribute, hrr, d, COUNT(*) AS edges, COUNT(*) FILTER (WHERE d = s) AS same
+      FROM r GROUP BY attribute, hrr, d),
+m AS (SELECT attribute, hrr, s, COUNT(*) AS n FROM r GROUP BY attribute, hrr, s),
+t AS (SELECT attribute, hrr, COUNT(*) AS total FROM r GROUP BY attribute, hrr)
+SELECT o.attribute, o.hrr, o.d AS doctor_value, o.edges, o.same,
+       CAST(o.same AS DOUBLE) / CAST(o.edges AS DOUBLE) AS share,
+       CAST(COALESCE(m.n, 0) AS DOUBLE) / CAST(t.total AS DOUBLE) AS expected_share,
+       CAST(o.same AS DOUBLE) / CAST(o.edges AS DOUBLE)
+         - CAST(COALESCE(m.n, 0) AS DOUBLE) / CAST(t.total AS DOUBLE) AS excess
+FROM o JOIN t ON o.attribute = t.attribute AND o.hrr = t.hrr
+LEFT JOIN m ON m.attribute = o.attribute AND m.hrr = o.hrr AND m.s = o.d
+"""

@@ -177,6 +177,11 @@ def referral_homophily(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrals.referral_homophily(_initial(spark, data_dir))
 
 
+def referral_homophily_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-attribute referral shares within each doctor region, against that region's mix."""
+    return referrals.referral_homophily_by_region(_initial(spark, data_dir))
+
+
 def balance_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance table per Year of the providers' first rows."""
     return cohorts.balance_table(

@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens.operators import cohorts, referrals
 from cohortlens.sources.schemas import ESTIMATION_QUADS, INITIAL_REFERRALS
+from tests.helpers import assert_same_rows
 
 # Made-up providers for the test, worked through by hand. Columns in table order: row_id, doctor, specialist, Year, origin, destination,
 # doc_hrr, spec_hrr, num_ref, total_pcp_patients, total_spec_patients, spec_qual, then
@@ -118,3 +119,18 @@ def test_first_row_survives_repartitioning(initial):
     shuffled = initial.repartition(5, "Year").sortWithinPartitions("Year")
     got = sorted(tuple(r) for r in referrals.movers(shuffled).collect())
     assert got == [(1, 7, 5), (2, 3, 5), (3, 5, 6)]
+
+
+def test_homophily_by_region(initial):
+    # Row 5 has no doctor region and row 4 no doctor sex, so both drop where they lack a value.
+    got = referrals.referral_homophily_by_region(initial).collect()
+    expected = [
+        ("race", 5, "white", 2, 0, 0.0, 0.0, 0.0),
+        ("race", 5, "black", 1, 0, 0.0, 1 / 3, -1 / 3),
+        ("race", 6, "hispanic", 1, 0, 0.0, 0.0, 0.0),
+        ("sex", 5, "M", 2, 1, 0.5, 2 / 3, 0.5 - 2 / 3),
+        ("sex", 5, "F", 1, 0, 0.0, 1 / 3, -1 / 3),
+    ]
+    assert referrals.referral_homophily_by_region(initial).columns == [
+        "attribute", "hrr", "doctor_value", "edges", "same", "share", "expected_share", "excess"]
+    assert_same_rows([tuple(r) for r in got], expected)
