@@ -545,3 +545,70 @@ SELECT o.attribute, o.hrr, o.d AS doctor_value, o.edges, o.same,
 FROM o JOIN t ON o.attribute = t.attribute AND o.hrr = t.hrr
 LEFT JOIN m ON m.attribute = o.attribute AND m.hrr = o.hrr AND m.s = o.d
 """
+
+
+def mover_homophily_shift(initial: DataFrame, attributes: tuple[str, ...] = ("race", "sex"),
+                          order: str = "row_id") -> DataFrame:
+    """How each moving doctor's same-attribute referral share changes with the move.
+
+    Origin and destination come from the doctor's first row (``movers``). A referral
+    row counts at the origin when its ``doc_hrr`` equals the origin and at the
+    destination when it equals the destination; a null ``doc_hrr`` counts nowhere.
+    Per doctor and attribute: ``*_edges`` are rows with both values present,
+    ``*_same`` those with equal values, ``*_share`` = same / edges (null without
+    edges) and ``change`` = destination_share - origin_share. Every mover gets one
+    row per attribute. Rows are first reduced per (doctor, region, attribute), so
+    only those counts meet the one-row-per-doctor origin table in the join.
+    """
+    firsts = movers(initial, order)
+    slots = [F.struct(F.lit(a).alias("attribute"), F.col(f"doc_{a}").alias("d"),
+                      F.col(f"spec_{a}").alias("s")) for a in attributes]
+    per_region = initial.select("doctor", "doc_hrr", F.inline(F.array(*slots))) \
+        .groupBy("doctor", "doc_hrr", "attribute").agg(
+            F.count_if(F.col("d").isNotNull() & F.col("s").isNotNull()).alias("edges"),
+            F.count_if(F.col("d") == F.col("s")).alias("same"))
+    # Every mover has referral rows (movers come from them), so an inner join keeps
+    # one group per (doctor, attribute).
+    joined = firsts.join(per_region, "doctor")
+    sums = []
+    for side in ("origin", "destination"):
+        here = F.coalesce(F.col("doc_hrr") == F.col(side), F.lit(False))
+        sums += [F.sum(F.when(here, F.col("edges")).otherwise(0)).alias(f"{side}_edges"),
+                 F.sum(F.when(here, F.col("same")).otherwise(0)).alias(f"{side}_same")]
+    counts = joined.groupBy("doctor", "attribute", "origin", "destination").agg(*sums)
+    shares = {side: F.try_divide(F.col(f"{side}_same").cast("double"),
+                                 F.col(f"{side}_edges").cast("double"))
+              for side in ("origin", "destination")}
+    return counts.select(
+        "doctor", "attribute", "origin", "destination",
+        "origin_edges", "origin_same", shares["origin"].alias("origin_share"),
+        "destination_edges", "destination_same", shares["destination"].alias("destination_share"),
+        (shares["destination"] - shares["origin"]).alias("change"))
+
+
+MOVER_HOMOPHILY_SHIFT_SQL = """
+WITH f AS (SELECT doctor, arg_min_null(origin, row_id) AS origin,
+                  arg_min_null(destination, row_id) AS destination
+           FROM initial_referrals GROUP BY doctor),
+r AS (SELECT doctor, doc_hrr, 'race' AS attribute, doc_race AS d, spec_race AS s
+      FROM initial_referrals
+      UNION ALL SELECT doctor, doc_hrr, 'sex', doc_sex, spec_sex FROM initial_referrals),
+c AS (SELECT f.doctor, r.attribute, f.origin, f.destination,
+        COUNT(*) FILTER (WHERE r.doc_hrr = f.origin AND r.d IS NOT NULL AND r.s IS NOT NULL)
+          AS origin_edges,
+        COUNT(*) FILTER (WHERE r.doc_hrr = f.origin AND r.d = r.s) AS origin_same,
+        COUNT(*) FILTER (WHERE r.doc_hrr = f.destination AND r.d IS NOT NULL AND r.s IS NOT NULL)
+          AS destination_edges,
+        COUNT(*) FILTER (WHERE r.doc_hrr = f.destination AND r.d = r.s) AS destination_same
+      FROM f JOIN r ON r.doctor = f.doctor
+      GROUP BY f.doctor, r.attribute, f.origin, f.destination)
+SELECT doctor, attribute, origin, destination,
+       origin_edges, origin_same,
+       CAST(origin_same AS DOUBLE) / NULLIF(CAST(origin_edges AS DOUBLE), 0) AS origin_share,
+       destination_edges, destination_same,
+       CAST(destination_same AS DOUBLE) / NULLIF(CAST(destination_edges AS DOUBLE), 0)
+         AS destination_share,
+       CAST(destination_same AS DOUBLE) / NULLIF(CAST(destination_edges AS DOUBLE), 0)
+         - CAST(origin_same AS DOUBLE) / NULLIF(CAST(origin_edges AS DOUBLE), 0) AS change
+FROM c
+"""

@@ -182,6 +182,11 @@ def referral_homophily_by_region(spark: SparkSession, data_dir: str) -> DataFram
     return referrals.referral_homophily_by_region(_initial(spark, data_dir))
 
 
+def mover_homophily_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mover's same-race and same-sex referral shares at origin and destination."""
+    return referrals.mover_homophily_shift(_initial(spark, data_dir))
+
+
 def balance_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance table per Year of the providers' first rows."""
     return cohorts.balance_table(

@@ -134,3 +134,26 @@ def test_homophily_by_region(initial):
     assert referrals.referral_homophily_by_region(initial).columns == [
         "attribute", "hrr", "doctor_value", "edges", "same", "share", "expected_share", "excess"]
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_mover_homophily_shift(spark, initial):
+    # A made-up earlier row of doctor 3 in its origin region 5, same race and sex.
+    extra = spark.createDataFrame(
+        [(6, 3, 11, 2013, 5, 6, 5, 6, 1.0, 85.0, 150.0, 0.5, "F", "hispanic", 1975, 2005, 8.0,
+          "F", "hispanic", 1975, 2003, "ortho")], INITIAL_REFERRALS)
+    got = referrals.mover_homophily_shift(initial.unionByName(extra))
+    assert got.columns == ["doctor", "attribute", "origin", "destination", "origin_edges",
+                           "origin_same", "origin_share", "destination_edges",
+                           "destination_same", "destination_share", "change"]
+    N = None
+    expected = [
+        # Doctor 1's first row names origin 7, where it has no rows.
+        (1, "race", 7, 5, 0, 0, N, 2, 0, 0.0, N),
+        (1, "sex", 7, 5, 0, 0, N, 2, 1, 0.5, N),
+        (2, "race", 3, 5, 0, 0, N, 1, 0, 0.0, N),
+        (2, "sex", 3, 5, 0, 0, N, 1, 0, 0.0, N),
+        # Doctor 3: row 5 has no region and counts nowhere; row 4 lacks the doctor's sex.
+        (3, "race", 5, 6, 1, 1, 1.0, 1, 0, 0.0, -1.0),
+        (3, "sex", 5, 6, 1, 1, 1.0, 0, 0, N, N),
+    ]
+    assert_same_rows([tuple(r) for r in got.collect()], expected)

@@ -35,6 +35,7 @@ CASES = [
     (referral_queries.profile_conflicts, referrals.PROFILE_CONFLICTS_SQL),
     (referral_queries.referral_homophily, referrals.REFERRAL_HOMOPHILY_SQL),
     (referral_queries.referral_homophily_by_region, referrals.REFERRAL_HOMOPHILY_BY_REGION_SQL),
+    (referral_queries.mover_homophily_shift, referrals.MOVER_HOMOPHILY_SHIFT_SQL),
     (referral_queries.cohort_summary, cohorts.COHORT_SUMMARY_SQL),
     (referral_queries.balance_table, cohorts.BALANCE_TABLE_SQL),
     (referral_queries.balance_table_matched_roles, cohorts.BALANCE_TABLE_MATCHED_ROLES_SQL),
