@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import safe_ratio
+from cohortlens.operators.frames import first_row_by
 from cohortlens.session import checkpoint_if_possible
 
 
@@ -90,6 +91,33 @@ LOGIT_FEATURES = ("spec_male", "exp_spec", "spec_qual", "log_spec_patients", "di
                   "same_sex")
 
 
+# The same regressors plus race concordance joined from the providers' first rows.
+RACE_LOGIT_FEATURES = LOGIT_FEATURES + ("same_race", "spec_race_unknown")
+
+
+def with_race_match(choices: DataFrame, initial: DataFrame, order: str = "row_id") -> DataFrame:
+    """Add ``doc_race``, ``spec_race``, ``same_race`` and ``spec_race_unknown``.
+
+    The choice data carries no race, so it comes from the initial referrals: the
+    doctor's ``doc_race`` and the candidate's ``spec_race`` on that provider's first
+    row. ``same_race`` is 1.0 when both are known and equal, else 0.0;
+    ``spec_race_unknown`` is 1.0 for a candidate without a known race. Marking the
+    unknowns instead of dropping them keeps every choice set whole (a set with one
+    unknown candidate would otherwise be lost from the fit). Both lookups have one
+    row per provider and grow with the data, so they are joined by key; adaptive
+    skew handling splits a busy candidate's rows.
+    """
+    doctors = first_row_by(initial, ["doctor"], order, ["doc_race"])
+    specialists = first_row_by(initial, ["specialist"], order, ["spec_race"])
+    out = choices.join(doctors, "doctor", "left").join(specialists, "specialist", "left")
+    doc, spec = F.col("doc_race"), F.col("spec_race")
+    return out.withColumns({
+        "same_race": F.when(doc.isNotNull() & spec.isNotNull() & (doc == spec), F.lit(1.0))
+                      .otherwise(F.lit(0.0)),
+        "spec_race_unknown": F.when(spec.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)),
+    })
+
+
 def logit_design(choices: DataFrame, features: Sequence[str] = LOGIT_FEATURES) -> DataFrame:
     """Choice rows with numeric regressors, restricted to complete, valid choice sets.
 

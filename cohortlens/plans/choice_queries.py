@@ -37,3 +37,11 @@ def choice_share_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 def choice_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditional logit of specialist choice on the prepared choice features."""
     return choices.conditional_logit(choices.logit_design(_choices(spark, data_dir)))
+
+
+def choice_logit_same_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choice logit with a same-race term, race joined from the initial referrals."""
+    features = choices.RACE_LOGIT_FEATURES
+    rows = choices.with_race_match(_choices(spark, data_dir),
+                                   read_table(spark, data_dir, "initial_referrals"))
+    return choices.conditional_logit(choices.logit_design(rows, features), features)

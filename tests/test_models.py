@@ -89,3 +89,49 @@ def test_approximate_degrees_are_close(spark, data_root, folder):
                 assert abs(r.approx - r.exact) <= 1
             else:
                 assert abs(r.approx - r.exact) <= 0.05 * r.exact
+
+
+def _initial_row(spark_row_id, doctor, specialist, doc_race, spec_race):
+    # Made-up referral row; only the ids, the order and the two races matter here.
+    return (spark_row_id, doctor, specialist, 2015, 1, 2, 2, 2, 11.0, 100.0, 200.0, 0.5,
+            "M", doc_race, 1970, 2000, 8.0, "F", spec_race, 1965, 1995, "cardio")
+
+
+def test_race_match_uses_first_rows_and_marks_unknowns(spark):
+    from cohortlens.sources.schemas import INITIAL_REFERRALS, LOGIT_CHOICES
+    initial = spark.createDataFrame([
+        _initial_row(2, 1, 10, "black", "white"),
+        _initial_row(1, 1, 11, "white", "white"),   # doctor 1's first row says white
+        _initial_row(3, 2, 12, None, "asian"),      # doctor 2's race is unknown
+        _initial_row(4, 3, 12, "asian", None),      # a later row of 12 with no race
+    ], INITIAL_REFERRALS)
+    rows = [(d, s, 2016, c, "M", "F", 2000, 0.5, 100.0, 5.0)
+            for d, s, c in [(1, 10, 1), (1, 11, 0), (1, 12, 0), (1, 99, 0),
+                            (2, 12, 1), (2, 10, 0)]]
+    out = choices.with_race_match(spark.createDataFrame(rows, LOGIT_CHOICES), initial)
+    got = {(r.doctor, r.specialist): (r.same_race, r.spec_race_unknown) for r in out.collect()}
+    assert got == {
+        (1, 10): (1.0, 0.0), (1, 11): (1.0, 0.0), (1, 12): (0.0, 0.0),
+        (1, 99): (0.0, 1.0),                     # a candidate never seen as specialist
+        (2, 12): (0.0, 0.0), (2, 10): (0.0, 0.0),
+    }
+    assert out.count() == len(rows)
+
+
+def test_same_race_logit_matches_numpy(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    features = list(choices.RACE_LOGIT_FEATURES)
+    rows = choices.with_race_match(read_table(spark, data_dir, "logit_choices"),
+                                   read_table(spark, data_dir, "initial_referrals"))
+    design = choices.logit_design(rows, features)
+    fit = {r.term: r for r in choices.conditional_logit(design, features).collect()}
+    by_set = {}
+    for r in design.collect():
+        by_set.setdefault((r.doctor, r.Year), []).append(r)
+    sets = []
+    for members in by_set.values():
+        x = np.array([[float(m[f]) for f in features] for m in members])
+        sets.append((x, next(i for i, m in enumerate(members) if m.y == 1.0)))
+    expected = newton_conditional_logit(sets, len(features))
+    assert [fit[f].estimate for f in features] == pytest.approx(expected, rel=1e-6, abs=1e-8)
+    assert fit[features[0]].choice_sets == len(sets)
