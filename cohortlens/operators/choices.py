@@ -158,12 +158,13 @@ def conditional_logit(design: DataFrame, features: Sequence[str] = LOGIT_FEATURE
     """
     k = len(features)
     key = ["doctor", "Year"]
+    # The means and every iteration re-read the design; checkpointing it (to
+    # spark.checkpoint.dir) first computes its joins once and keeps each pass a plain
+    # scan with a short lineage. Centring is then part of each pass's projection.
+    design = checkpoint_if_possible(design.select(*key, "y", *features))
     means = design.agg(*[F.avg(f).alias(f) for f in features]).collect()[0]
     centred = design.select(*key, "y", *[(F.col(f) - F.lit(float(means[f] or 0.0))).alias(f)
                                          for f in features])
-    # Iterations re-read the design; checkpointing it (to spark.checkpoint.dir) once
-    # keeps each pass a plain scan and the lineage short.
-    centred = checkpoint_if_possible(centred)
     beta = np.zeros(k)
     spark = design.sparkSession
     loglik = float("nan")
