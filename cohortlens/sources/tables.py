@@ -65,6 +65,10 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*cols)
 
 
+# Most input files whose per-file offsets (a path and a count each) are broadcast.
+MAX_BROADCAST_FILES = 200_000
+
+
 def with_file_row(df: DataFrame, name: str = "file_row") -> DataFrame:
     """Number rows in file order from 1 over the whole input.
 
@@ -79,6 +83,12 @@ def with_file_row(df: DataFrame, name: str = "file_row") -> DataFrame:
     order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0))
                               .alias("_offset"))
+    # The offsets hold exactly one row per input file, and the file count is known
+    # from the listing. Under the bound they are broadcast, so the rows stay where
+    # they were read; the planner's own estimate of a grouped large scan would
+    # instead shuffle every row by file. Above it the planner chooses the join.
+    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return located.join(offsets, "_file") \
         .withColumn(name, F.col("_offset") + F.col("_row_index") + F.lit(1)) \
         .drop("_file", "_row_index", "_offset")
