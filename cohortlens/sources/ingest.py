@@ -179,3 +179,77 @@ def ingest_logit_choices(spark: SparkSession, raw: DataFrame, out_dir: str) -> I
                        f"{out_dir}/invalid_choice_sets")
     res.side_tables["invalid_choice_sets"] = sets
     return res
+
+
+# DuckDB statements of each ingestion's clean (or, for quads, full) table.
+
+INGEST_FULL_REFERRALS_SQL = """
+SELECT doctor, specialist, "Year", doc_hrr, spec_hrr, num_ref FROM full_referrals
+WHERE doctor IS NOT NULL AND specialist IS NOT NULL AND "Year" IS NOT NULL
+"""
+
+INGEST_INITIAL_REFERRALS_SQL = r"""
+SELECT row_id, doctor, specialist, "Year", origin, destination, doc_hrr, spec_hrr, num_ref,
+       total_pcp_patients, total_spec_patients, spec_qual,
+       NULLIF(regexp_replace(doc_sex, '^\s+|\s+$', '', 'g'), '') AS doc_sex,
+       NULLIF(regexp_replace(doc_race, '^\s+|\s+$', '', 'g'), '') AS doc_race,
+       doc_birth, doc_grad_year, doc_spec,
+       NULLIF(regexp_replace(spec_sex, '^\s+|\s+$', '', 'g'), '') AS spec_sex,
+       NULLIF(regexp_replace(spec_race, '^\s+|\s+$', '', 'g'), '') AS spec_race,
+       spec_birth, spec_grad_year,
+       NULLIF(regexp_replace(spec_spec, '^\s+|\s+$', '', 'g'), '') AS spec_spec
+FROM initial_referrals
+WHERE row_id IS NOT NULL AND doctor IS NOT NULL AND specialist IS NOT NULL AND "Year" IS NOT NULL
+"""
+
+INGEST_RACE_PREDICTIONS_SQL = r"""
+WITH t AS (
+  SELECT npi, rf_pred_model,
+         NULLIF(regexp_replace(true_race, '^\s+|\s+$', '', 'g'), '') AS true_race,
+         NULLIF(regexp_replace(rf_pred_race, '^\s+|\s+$', '', 'g'), '') AS rf_pred_race,
+         NULLIF(regexp_replace(common_pred, '^\s+|\s+$', '', 'g'), '') AS common_pred,
+         NULLIF(regexp_replace(np_mdppas, '^\s+|\s+$', '', 'g'), '') AS np_mdppas,
+         NULLIF(regexp_replace(wru_mdppas, '^\s+|\s+$', '', 'g'), '') AS wru_mdppas,
+         NULLIF(regexp_replace(zocdoc, '^\s+|\s+$', '', 'g'), '') AS zocdoc
+  FROM race_predictions WHERE npi IS NOT NULL)
+SELECT npi, true_race, rf_pred_model, rf_pred_race,
+       lower(CASE WHEN common_pred = 'None' THEN 'other' ELSE common_pred END) AS common_pred,
+       np_mdppas, wru_mdppas, zocdoc
+FROM t
+"""
+
+# Needs the DuckDB variable referral_pairs_path: file positions come from the scan.
+INGEST_REFERRAL_PAIRS_SQL = """
+SELECT file_row, Specialist_ID, PCP_ID, shared_patients, spec_qual, total_spec_patients
+FROM (SELECT *, row_number() OVER (ORDER BY filename, file_row_number) AS file_row
+      FROM read_parquet(getvariable('referral_pairs_path'), file_row_number = true,
+                        filename = true))
+WHERE Specialist_ID IS NOT NULL AND PCP_ID IS NOT NULL
+"""
+
+INGEST_HRR_AREAS_SQL = r"""
+SELECT hrrnum, NULLIF(regexp_replace(hrrcity, '^\s+|\s+$', '', 'g'), '') AS hrrcity, hrrstate,
+       NOT (starts_with(hrrcity, 'AK') OR starts_with(hrrcity, 'HI')) AS mainland
+FROM hrr_areas
+WHERE hrrnum IN (SELECT hrrnum FROM hrr_areas GROUP BY hrrnum HAVING COUNT(*) = 1)
+"""
+
+INGEST_ESTIMATION_QUADS_SQL = """
+SELECT quad_id, doc1, spec1, doc2, spec2, "Year", reason IS NULL AS valid, reason,
+       CASE WHEN first_id < quad_id THEN first_id END AS duplicate_of
+FROM (SELECT *,
+             CASE WHEN doc1 IS NULL OR spec1 IS NULL OR doc2 IS NULL OR spec2 IS NULL
+                    THEN 'missing id'
+                  WHEN doc1 = doc2 THEN 'same doctor'
+                  WHEN spec1 = spec2 THEN 'same specialist' END AS reason,
+             MIN(quad_id) OVER (PARTITION BY doc1, spec1, doc2, spec2, "Year") AS first_id
+      FROM estimation_quads)
+"""
+
+INGEST_LOGIT_CHOICES_SQL = """
+SELECT doctor, specialist, "Year", chosen, doc_sex, spec_sex, spec_grad_year, spec_qual,
+       total_spec_patients, distance_miles, doc_sex = 'M' AS doc_male, spec_sex = 'M' AS spec_male,
+       CAST("Year" - spec_grad_year AS DOUBLE) / 10 AS exp_spec
+FROM logit_choices
+WHERE doctor IS NOT NULL AND specialist IS NOT NULL AND "Year" IS NOT NULL AND chosen IN (0, 1)
+"""

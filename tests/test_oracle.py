@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from cohortlens.operators import choices, cohorts, evaluation, network, referrals
-from cohortlens.plans import (choice_queries, evaluation_queries, referral_queries)
+from cohortlens.plans import (choice_queries, evaluation_queries, ingest_queries,
+                              referral_queries)
+from cohortlens.sources import ingest
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
@@ -61,6 +63,13 @@ CASES = [
     (evaluation_queries.method_agreement, evaluation.METHOD_AGREEMENT_SQL),
     (evaluation_queries.subset_counts, evaluation.SUBSET_COUNTS_SQL),
     (evaluation_queries.accuracy_by_model, evaluation.ACCURACY_BY_MODEL_SQL),
+    (ingest_queries.ingest_full_referrals, ingest.INGEST_FULL_REFERRALS_SQL),
+    (ingest_queries.ingest_initial_referrals, ingest.INGEST_INITIAL_REFERRALS_SQL),
+    (ingest_queries.ingest_race_predictions, ingest.INGEST_RACE_PREDICTIONS_SQL),
+    (ingest_queries.ingest_referral_pairs, ingest.INGEST_REFERRAL_PAIRS_SQL),
+    (ingest_queries.ingest_hrr_areas, ingest.INGEST_HRR_AREAS_SQL),
+    (ingest_queries.ingest_estimation_quads, ingest.INGEST_ESTIMATION_QUADS_SQL),
+    (ingest_queries.ingest_logit_choices, ingest.INGEST_LOGIT_CHOICES_SQL),
 ]
 
 
