@@ -86,3 +86,22 @@ def run_profile_upsert(spark: SparkSession, source: str, table_path: str, checkp
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+# DuckDB statements of the profile tables once every batch has been merged: the
+# first-row profiles over all rows, with the row_id they come from.
+DOCTOR_PROFILES_UPSERT_SQL = """
+SELECT doctor AS npi, row_id AS first_row_id, doc_hrr AS hrr, doc_sex AS sex, doc_race AS race,
+       doc_birth AS birth, doc_grad_year AS grad_year, doc_spec AS spec,
+       total_pcp_patients AS total_patients, "Year", num_ref, spec_qual AS qual
+FROM initial_referrals
+QUALIFY row_number() OVER (PARTITION BY doctor ORDER BY row_id) = 1
+"""
+
+SPECIALIST_PROFILES_UPSERT_SQL = """
+SELECT specialist AS npi, row_id AS first_row_id, spec_hrr AS hrr, spec_qual AS qual,
+       spec_sex AS sex, spec_race AS race, spec_birth AS birth, spec_grad_year AS grad_year,
+       spec_spec AS spec, total_spec_patients AS total_patients, "Year"
+FROM initial_referrals
+QUALIFY row_number() OVER (PARTITION BY specialist ORDER BY row_id) = 1
+"""

@@ -7,8 +7,9 @@ import pytest
 
 from cohortlens.operators import choices, cohorts, evaluation, network, referrals
 from cohortlens.plans import (choice_queries, evaluation_queries, ingest_queries,
-                              referral_queries)
+                              referral_queries, stream_queries)
 from cohortlens.sources import ingest
+from cohortlens.streaming import profile_upsert
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
@@ -70,6 +71,12 @@ CASES = [
     (ingest_queries.ingest_hrr_areas, ingest.INGEST_HRR_AREAS_SQL),
     (ingest_queries.ingest_estimation_quads, ingest.INGEST_ESTIMATION_QUADS_SQL),
     (ingest_queries.ingest_logit_choices, ingest.INGEST_LOGIT_CHOICES_SQL),
+    # Streams, once all input is processed, hold the batch results.
+    (stream_queries.same_region_referrals_stream, referrals.SAME_REGION_REFERRALS_SQL),
+    (stream_queries.out_degree_stream, referrals.OUT_DEGREE_SAME_REGION_SQL),
+    (stream_queries.evaluation_cells_stream, evaluation.EVALUATE_METHODS_SQL),
+    (stream_queries.doctor_profiles_upsert, profile_upsert.DOCTOR_PROFILES_UPSERT_SQL),
+    (stream_queries.specialist_profiles_upsert, profile_upsert.SPECIALIST_PROFILES_UPSERT_SQL),
 ]
 
 
