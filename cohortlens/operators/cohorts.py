@@ -114,7 +114,8 @@ def with_headers(table: DataFrame, headers: CohortHeaders = PLURAL,
     return out.withColumnsRenamed(dict(zip(headers.columns, headers.headers)))
 
 
-def _summary_sql(providers: str, referrals_col: str, keep_infinite: bool) -> str:
+def _summary_sql(providers: str, referrals_col: str, keep_infinite: bool,
+                 by: tuple[str, ...] = ()) -> str:
     """DuckDB statement of ``cohort_summary`` over a providers relation."""
     def clean(expr):
         if keep_infinite:
@@ -141,21 +142,24 @@ def _summary_sql(providers: str, referrals_col: str, keep_infinite: bool) -> str
         ("COUNT(DISTINCT npi) + MAX(CASE WHEN npi IS NULL THEN 1 ELSE 0 END)", "observations"),
     ]
     cols = ",\n       ".join(f"{e} AS {n}" for e, n in stats)
-    return f"SELECT CAST(include AS INTEGER) AS include, role,\n       {cols}\n" \
-           f"FROM ({providers}) GROUP BY include, role"
+    keys = "".join(f'"{b}", ' for b in by)
+    return f"SELECT {keys}CAST(include AS INTEGER) AS include, role,\n       {cols}\n" \
+           f"FROM ({providers}) GROUP BY {keys}include, role"
 
 
-def _balance_sql(summary: str, headers: CohortHeaders) -> str:
+def _balance_sql(summary: str, headers: CohortHeaders, by: tuple[str, ...] = ()) -> str:
     """DuckDB statement of ``balance_table`` over a cohort summary relation."""
+    keys = "".join(f'"{b}", ' for b in by)
     rows = " UNION ALL ".join(
-        f"SELECT {i} AS ordinal, '{label}' AS variable, include, role, "
+        f"SELECT {keys}{i} AS ordinal, '{label}' AS variable, include, role, "
         f"CAST({col} AS DOUBLE) AS value FROM s"
         for i, (label, col) in enumerate(STATISTICS, start=1))
     cols = ", ".join(
         f"MAX(CASE WHEN include = {inc} AND role = '{role}' THEN value END) AS {name}"
         for (inc, role), name in zip(COHORTS, headers.columns))
     return f"WITH s AS ({summary}), l AS ({rows})\n" \
-           f"SELECT variable, {cols} FROM l GROUP BY ordinal, variable ORDER BY ordinal"
+           f"SELECT {keys}variable, {cols} FROM l GROUP BY {keys}ordinal, variable " \
+           f"ORDER BY {keys}ordinal"
 
 
 def _inclusion_sql(degree: str | None, match_role: bool = False,
@@ -184,3 +188,5 @@ BALANCE_TABLE_SAME_REGION_DEGREE_SQL = _balance_sql(
     _summary_sql(_inclusion_sql(_OUT_DEGREE_SAME_REGION), "deg", False), PLURAL)
 BALANCE_TABLE_NUM_REF_SQL = _balance_sql(
     _summary_sql(_inclusion_sql(None, keep_num_ref=True), "num_ref", True), SINGULAR)
+BALANCE_TABLE_BY_YEAR_SQL = _balance_sql(
+    _summary_sql(_inclusion_sql(_OUT_DEGREE), "deg", False, by=("Year",)), PLURAL, by=("Year",))

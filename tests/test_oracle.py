@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens.operators import choices, cohorts, evaluation, network, referrals
-from cohortlens.plans import (choice_queries, evaluation_queries, ingest_queries,
+from cohortlens.plans import (choice_queries, evaluation_queries, ingest_queries, jobs,
                               referral_queries, stream_queries)
 from cohortlens.sources import ingest
 from cohortlens.streaming import profile_upsert
@@ -45,6 +45,8 @@ CASES = [
     (referral_queries.balance_table_same_region_degree,
      cohorts.BALANCE_TABLE_SAME_REGION_DEGREE_SQL),
     (referral_queries.balance_table_num_ref, cohorts.BALANCE_TABLE_NUM_REF_SQL),
+    (referral_queries.balance_table_by_year, cohorts.BALANCE_TABLE_BY_YEAR_SQL),
+    (jobs.referral_preparation, referrals.MOVERS_SQL),
     (choice_queries.choice_features, choices.CHOICE_FEATURES_SQL),
     (choice_queries.choice_set_check, choices.CHOICE_SET_CHECK_SQL),
     (choice_queries.choice_share_by_sex, choices.CHOICE_SHARE_BY_SEX_SQL),
