@@ -661,3 +661,17 @@ SELECT pr.method_a, pr.method_b, COALESCE(t.n, 0) AS n,
 FROM pairs pr LEFT JOIN tot t USING (method_a, method_b) LEFT JOIN pe USING (method_a, method_b)
 ORDER BY pr.ia, pr.ib
 """
+
+# The one-sided binomial tail as a plain sum of its terms, from log-gamma; an
+# independent route to the p-value, which the library takes from the beta function.
+ACCURACY_P_VALUE_SQL = _EVAL_CTE + """
+, terms AS (
+  SELECT method, n, nir, unnest(generate_series(correct, n)) AS k
+  FROM agree WHERE n > 0 AND nir < 1.0)
+SELECT a.method,
+       CASE WHEN a.n = 0 THEN NULL
+            WHEN a.nir >= 1.0 THEN 1.0
+            ELSE (SELECT SUM(exp(lgamma(t.n + 1) - lgamma(t.k + 1) - lgamma(t.n - t.k + 1)
+                                 + t.k * ln(t.nir) + (t.n - t.k) * ln(1.0 - t.nir)))
+                  FROM terms t WHERE t.method = a.method) END AS p_value
+FROM agree a"""

@@ -110,3 +110,14 @@ def test_balance_by_year_equals_balance_of_each_year(spark, data_root):
         one = c.balance_table(c.cohort_summary(providers.where(F.col("Year") == year)))
         got = spark_rows(by_year.where(F.col("Year") == year).drop("Year"))
         assert_same_rows(got, spark_rows(one), ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_accuracy_p_value_matches_term_sum(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    df = evaluation_queries.accuracy_p_value(spark, data_dir)
+    _, expected = duckdb_rows(data_dir, evaluation.ACCURACY_P_VALUE_SQL)
+    got = {r.method: r.p_value for r in df.collect()}
+    assert set(got) == {m for m, _ in expected}
+    for method, p in expected:
+        assert got[method] == pytest.approx(p, rel=1e-8, abs=1e-300), method
