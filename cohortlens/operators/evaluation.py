@@ -675,3 +675,18 @@ SELECT a.method,
                                  + t.k * ln(t.nir) + (t.n - t.k) * ln(1.0 - t.nir)))
                   FROM terms t WHERE t.method = a.method) END AS p_value
 FROM agree a"""
+
+# The chi-squared upper tail for an even df = 2m as its finite Poisson series,
+# exp(-x/2) * sum_{j<m} (x/2)^j / j!; null for odd df, where no such series exists.
+MCNEMAR_TEST_EVEN_DF_SQL = """
+WITH s AS (""" + MCNEMAR_STATISTIC_SQL + """),
+terms AS (
+  SELECT method, statistic, unnest(generate_series(0, df // 2 - 1)) AS j
+  FROM s WHERE statistic > 0 AND df % 2 = 0),
+tail AS (
+  SELECT method, SUM(exp(-statistic / 2 + j * ln(statistic / 2) - lgamma(j + 1))) AS p
+  FROM terms GROUP BY method)
+SELECT s.method, s.statistic, s.df,
+       CASE WHEN s.statistic IS NULL OR s.df % 2 <> 0 THEN NULL
+            WHEN s.statistic = 0 THEN 1.0 ELSE t.p END AS p_value
+FROM s LEFT JOIN tail t ON t.method = s.method"""

@@ -121,3 +121,41 @@ def test_accuracy_p_value_matches_term_sum(spark, data_root, folder):
     assert set(got) == {m for m, _ in expected}
     for method, p in expected:
         assert got[method] == pytest.approx(p, rel=1e-8, abs=1e-300), method
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mcnemar_p_value_matches_series(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {r.method: r for r in evaluation_queries.mcnemar_test(spark, data_dir).collect()}
+    _, expected = duckdb_rows(data_dir, evaluation.MCNEMAR_TEST_EVEN_DF_SQL)
+    assert set(got) == {row[0] for row in expected}
+    checked = 0
+    for method, statistic, df, p in expected:
+        if df % 2 == 0 and statistic is not None:
+            assert got[method].p_value == pytest.approx(p, rel=1e-8, abs=1e-300), method
+            checked += 1
+    assert checked > 0
+
+
+def _binomial_tail(n: int, p: float, ks: range) -> float:
+    """Sum of binomial probabilities over ks, term by term in log space."""
+    import math
+    lg = math.lgamma
+    return sum(math.exp(lg(n + 1) - lg(k + 1) - lg(n - k + 1) + k * math.log(p)
+                        + (n - k) * math.log1p(-p)) for k in ks)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_accuracy_interval_bounds_have_tail_2_5_percent(spark, data_root, folder):
+    # Clopper-Pearson: at the lower bound P(X >= x) = 0.025, at the upper P(X <= x) = 0.025.
+    data_dir = f"{data_root}/{folder}"
+    got = {r.method: r for r in evaluation_queries.accuracy_interval(spark, data_dir).collect()}
+    _, counts = duckdb_rows(data_dir, evaluation.METHOD_ACCURACY_SQL)
+    assert set(got) == {row[0] for row in counts}
+    for method, n, x, _ in counts:
+        lower, upper = got[method].lower, got[method].upper
+        assert 0.0 <= lower <= x / n <= upper <= 1.0
+        if x > 0:
+            assert _binomial_tail(n, lower, range(x, n + 1)) == pytest.approx(0.025, rel=1e-6)
+        if x < n:
+            assert _binomial_tail(n, upper, range(0, x + 1)) == pytest.approx(0.025, rel=1e-6)
