@@ -159,3 +159,32 @@ def test_accuracy_interval_bounds_have_tail_2_5_percent(spark, data_root, folder
             assert _binomial_tail(n, lower, range(x, n + 1)) == pytest.approx(0.025, rel=1e-6)
         if x < n:
             assert _binomial_tail(n, upper, range(0, x + 1)) == pytest.approx(0.025, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_classifier_comparison_matches_each_statistic(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = {r.method: r for r in jobs.classifier_comparison(spark, data_dir).collect()}
+
+    def by_method(sql):
+        return {row[0]: row[1:] for row in duckdb_rows(data_dir, sql)[1]}
+
+    accuracy = by_method(evaluation.METHOD_ACCURACY_SQL)
+    kappa = by_method(evaluation.METHOD_KAPPA_SQL)
+    nir = by_method(evaluation.NO_INFORMATION_RATE_SQL)
+    p_value = by_method(evaluation.ACCURACY_P_VALUE_SQL)
+    mcnemar = by_method(evaluation.MCNEMAR_TEST_EVEN_DF_SQL)
+    assert set(rows) == set(accuracy)
+    order = ["Name and Facial", "Facial", "Name based", "Name Prism", "WRU", "Max"]
+    for method, r in rows.items():
+        assert r.ordinal == order.index(method) + 1
+        n, _, acc = accuracy[method]
+        assert (r.n, r.accuracy) == (n, pytest.approx(acc, rel=1e-12))
+        assert r.kappa == pytest.approx(kappa[method][0], rel=1e-9)
+        assert r.nir == pytest.approx(nir[method][0], rel=1e-12)
+        assert r.accuracy_p_value == pytest.approx(p_value[method][0], rel=1e-8, abs=1e-300)
+        statistic, df, p = mcnemar[method]
+        if statistic is None:
+            assert r.mcnemar_p_value is None
+        elif df % 2 == 0:
+            assert r.mcnemar_p_value == pytest.approx(p, rel=1e-8)
