@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from cohortlens.functions.columns import trim_to_null
 from cohortlens.operators.choices import choice_feature_columns, choice_set_check
@@ -51,9 +52,12 @@ def _write_split(spark: SparkSession, tagged: DataFrame, out_dir: str, name: str
     path = write_table(tagged, f"{out_dir}/{name}", partition_by=["status"])
     clean_path = f"{path}/status={CLEAN}"
     # An all-rejected input leaves no clean folder; an empty frame keeps the schema.
+    # Only a missing folder is handled here; any other read error propagates.
     try:
         clean = spark.read.parquet(clean_path).select(*columns)
-    except Exception:
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
         clean = tagged.where(F.lit(False)).select(*columns)
     return IngestResult(clean, clean_path, path, {})
 

@@ -41,6 +41,15 @@ def test_full_referrals_quarantine_reason(spark, workdir):
     assert reasons == ["missing doctor", "missing specialist"]
 
 
+def test_all_rows_rejected_gives_empty_clean_table(spark, workdir):
+    rows = [(None, 2, 2015, 1, 1, 3.0), (None, None, 2016, 1, 2, 5.0)]
+    result = ingest.ingest_full_referrals(spark, spark.createDataFrame(rows, FULL_REFERRALS),
+                                          workdir)
+    assert result.clean.columns == FULL_REFERRALS.fieldNames()
+    assert result.clean.count() == 0
+    assert result.quarantine(spark).count() == 2
+
+
 def test_text_is_trimmed(spark, data_root, workdir):
     result = ingest.ingest_initial_referrals(spark, raw(spark, data_root, "initial_referrals"),
                                              workdir)
