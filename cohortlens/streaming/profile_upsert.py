@@ -47,7 +47,11 @@ def committed_version(spark: SparkSession, table_path: str, before: int | None =
     """The newest committed version number (below ``before`` if given), or None."""
     try:
         commits = spark.read.parquet(f"{table_path}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        # No commit folder yet means no version; any other error must not be read
+        # as an empty table, or the next batch would drop the earlier profiles.
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
         return None
     if before is not None:
         commits = commits.where(F.col("version") < before)
