@@ -38,3 +38,49 @@ def test_movers_and_degrees_match_python(spark, rows, parts):
     assert got == {d: v[1:] for d, v in first.items()}
     deg = {r.npi: r.deg for r in referrals.out_degree(df).collect()}
     assert deg == {d: len(s) for d, s in specs.items()}
+
+
+# Made-up edges: (doctor, doc_hrr, doc_race, spec_race, origin, destination).
+edge = st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(1, 3)),
+                 st.one_of(st.none(), st.sampled_from(["white", "black"])),
+                 st.one_of(st.none(), st.sampled_from(["white", "black"])),
+                 st.integers(1, 3), st.integers(1, 3))
+
+
+def homophily_table(spark, rows):
+    names = INITIAL_REFERRALS.fieldNames()
+    records = []
+    for i, (doctor, hrr, d, s, origin, dest) in enumerate(rows):
+        rec = dict.fromkeys(names)
+        rec.update(row_id=500 - i * 3, doctor=doctor, specialist=10 + i % 3, Year=2015,
+                   origin=origin, destination=dest, doc_hrr=hrr, doc_race=d, spec_race=s)
+        records.append(tuple(rec[n] for n in names))
+    return spark.createDataFrame(records, INITIAL_REFERRALS)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(edge, min_size=1, max_size=25), parts=st.integers(1, 4))
+def test_mover_homophily_shift_matches_python(spark, rows, parts):
+    df = homophily_table(spark, rows).repartition(parts)
+    first = {}
+    for i, (doctor, _, _, _, origin, dest) in enumerate(rows):
+        row_id = 500 - i * 3
+        if doctor not in first or row_id < first[doctor][0]:
+            first[doctor] = (row_id, origin, dest)
+    expected = {}
+    for doctor, (_, origin, dest) in first.items():
+        counts = {}
+        for side, region in (("origin", origin), ("destination", dest)):
+            here = [(d, s) for doc, hrr, d, s, _, _ in rows if doc == doctor and hrr == region]
+            both = [(d, s) for d, s in here if d is not None and s is not None]
+            counts[side] = (len(both), sum(d == s for d, s in both))
+        expected[doctor] = (origin, dest, *counts["origin"], *counts["destination"])
+    out = referrals.mover_homophily_shift(df, attributes=("race",)).collect()
+    got = {r.doctor: (r.origin, r.destination, r.origin_edges, r.origin_same,
+                      r.destination_edges, r.destination_same) for r in out}
+    assert got == expected
+    for r in out:
+        if r.origin_edges:
+            assert r.origin_share == r.origin_same / r.origin_edges
+        else:
+            assert r.origin_share is None
