@@ -121,3 +121,49 @@ def quad_logit(design: DataFrame, features: Sequence[str] = PAIR_FEATURES,
             loglik, n) for i, f in enumerate(features)]
     return spark.createDataFrame(out, "term string, estimate double, std_error double, "
                                       "z double, log_likelihood double, quads long")
+
+
+# DuckDB statement of ``quad_design`` with the default features.
+QUAD_DESIGN_SQL = """
+WITH q AS (
+  SELECT doc1, spec1, doc2, spec2, "Year", MIN(quad_id) AS quad_id FROM estimation_quads
+  WHERE doc1 IS NOT NULL AND doc2 IS NOT NULL AND spec1 IS NOT NULL AND spec2 IS NOT NULL
+    AND doc1 <> doc2 AND spec1 <> spec2
+  GROUP BY doc1, spec1, doc2, spec2, "Year"),
+docs AS (
+  SELECT doctor AS npi, arg_min_null(doc_sex, row_id) AS sex, arg_min_null(doc_race, row_id) AS race,
+         arg_min_null(doc_birth, row_id) AS birth, arg_min_null(doc_grad_year, row_id) AS grad_year
+  FROM initial_referrals GROUP BY doctor),
+specs AS (
+  SELECT specialist AS npi, arg_min_null(spec_sex, row_id) AS sex,
+         arg_min_null(spec_race, row_id) AS race, arg_min_null(spec_birth, row_id) AS birth,
+         arg_min_null(spec_grad_year, row_id) AS grad_year
+  FROM initial_referrals GROUP BY specialist),
+links AS (SELECT DISTINCT doctor, specialist, "Year" FROM initial_referrals),
+j AS (
+  SELECT q.quad_id,
+         d1.sex AS d1_sex, d1.race AS d1_race, d1.birth AS d1_birth, d1.grad_year AS d1_grad,
+         d2.sex AS d2_sex, d2.race AS d2_race, d2.birth AS d2_birth, d2.grad_year AS d2_grad,
+         s1.sex AS s1_sex, s1.race AS s1_race, s1.birth AS s1_birth, s1.grad_year AS s1_grad,
+         s2.sex AS s2_sex, s2.race AS s2_race, s2.birth AS s2_birth, s2.grad_year AS s2_grad
+  FROM q JOIN docs d1 ON d1.npi = q.doc1 JOIN docs d2 ON d2.npi = q.doc2
+         JOIN specs s1 ON s1.npi = q.spec1 JOIN specs s2 ON s2.npi = q.spec2
+  WHERE NOT EXISTS (SELECT 1 FROM links l
+                    WHERE l.doctor = q.doc1 AND l.specialist = q.spec2 AND l."Year" = q."Year")
+    AND NOT EXISTS (SELECT 1 FROM links l
+                    WHERE l.doctor = q.doc2 AND l.specialist = q.spec1 AND l."Year" = q."Year")),
+z AS (
+  SELECT quad_id,
+    CAST(d1_sex = s1_sex AS DOUBLE) + CAST(d2_sex = s2_sex AS DOUBLE)
+      - CAST(d1_sex = s2_sex AS DOUBLE) - CAST(d2_sex = s1_sex AS DOUBLE) AS z_same_sex,
+    CAST(d1_race = s1_race AS DOUBLE) + CAST(d2_race = s2_race AS DOUBLE)
+      - CAST(d1_race = s2_race AS DOUBLE) - CAST(d2_race = s1_race AS DOUBLE) AS z_same_race,
+    (abs(d1_birth - s1_birth) + abs(d2_birth - s2_birth)
+      - abs(d1_birth - s2_birth) - abs(d2_birth - s1_birth)) / 10.0 AS z_birth_gap,
+    (abs(d1_grad - s1_grad) + abs(d2_grad - s2_grad)
+      - abs(d1_grad - s2_grad) - abs(d2_grad - s1_grad)) / 10.0 AS z_grad_gap
+  FROM j)
+SELECT * FROM z
+WHERE z_same_sex IS NOT NULL AND z_same_race IS NOT NULL AND z_birth_gap IS NOT NULL
+  AND z_grad_gap IS NOT NULL
+"""

@@ -135,3 +135,27 @@ def test_same_race_logit_matches_numpy(spark, data_root):
     expected = newton_conditional_logit(sets, len(features))
     assert [fit[f].estimate for f in features] == pytest.approx(expected, rel=1e-6, abs=1e-8)
     assert fit[features[0]].choice_sets == len(sets)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quad_design_and_fit_match_duckdb_and_numpy(spark, data_root, folder):
+    from tests.helpers import assert_same_rows, duckdb_rows
+    data_dir = f"{data_root}/{folder}"
+    design = quads.quad_design(read_table(spark, data_dir, "estimation_quads"),
+                               read_table(spark, data_dir, "initial_referrals"))
+    names, expected = duckdb_rows(data_dir, quads.QUAD_DESIGN_SQL)
+    assert design.columns == names
+    assert_same_rows([tuple(r) for r in design.collect()], expected)
+    # The fit on that design against a plain numpy Newton solve.
+    z = np.array([row[1:] for row in expected], dtype=float)
+    beta = np.zeros(z.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-z @ beta))
+        step = np.linalg.pinv((z * (p * (1 - p))[:, None]).T @ z) @ (z.T @ (1 - p))
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    fit = {r.term: r for r in quads.quad_logit(design).collect()}
+    assert [fit[f].estimate for f in quads.PAIR_FEATURES] == pytest.approx(beta, rel=1e-6,
+                                                                             abs=1e-9)
+    assert fit[quads.PAIR_FEATURES[0]].quads == len(expected)
