@@ -208,3 +208,28 @@ def conditional_logit(design: DataFrame, features: Sequence[str] = LOGIT_FEATURE
     return spark.createDataFrame(
         out, "term string, estimate double, std_error double, z double, "
              "log_likelihood double, choice_sets long")
+
+
+# DuckDB statement of ``logit_design`` with the default features.
+LOGIT_DESIGN_SQL = """
+WITH r AS (
+  SELECT doctor, "Year", specialist, CAST(chosen AS DOUBLE) AS y,
+         CAST(spec_sex = 'M' AS DOUBLE) AS spec_male,
+         CAST("Year" - spec_grad_year AS DOUBLE) / 10 AS exp_spec,
+         spec_qual,
+         CASE WHEN total_spec_patients > -1 THEN ln(1 + total_spec_patients) END
+           AS log_spec_patients,
+         distance_miles,
+         CAST(doc_sex = spec_sex AS DOUBLE) AS same_sex
+  FROM logit_choices),
+s AS (
+  SELECT doctor, "Year" FROM r GROUP BY doctor, "Year"
+  HAVING SUM(y) = 1 AND COUNT(*) > 1
+     AND bool_and(spec_male IS NOT NULL AND NOT isnan(spec_male)
+                  AND exp_spec IS NOT NULL AND NOT isnan(exp_spec)
+                  AND spec_qual IS NOT NULL AND NOT isnan(spec_qual)
+                  AND log_spec_patients IS NOT NULL AND NOT isnan(log_spec_patients)
+                  AND distance_miles IS NOT NULL AND NOT isnan(distance_miles)
+                  AND same_sex IS NOT NULL AND NOT isnan(same_sex)))
+SELECT r.* FROM r JOIN s ON r.doctor = s.doctor AND r."Year" = s."Year"
+"""

@@ -159,3 +159,26 @@ def test_quad_design_and_fit_match_duckdb_and_numpy(spark, data_root, folder):
     assert [fit[f].estimate for f in quads.PAIR_FEATURES] == pytest.approx(beta, rel=1e-6,
                                                                              abs=1e-9)
     assert fit[quads.PAIR_FEATURES[0]].quads == len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_logit_design_and_fit_match_duckdb_and_numpy(spark, data_root, folder):
+    from tests.helpers import assert_same_rows, duckdb_rows
+    data_dir = f"{data_root}/{folder}"
+    design = choices.logit_design(read_table(spark, data_dir, "logit_choices"))
+    names, expected = duckdb_rows(data_dir, choices.LOGIT_DESIGN_SQL)
+    assert design.columns == names
+    assert_same_rows([tuple(r) for r in design.collect()], expected)
+    # The fit on that design against a plain numpy Newton solve, set by set.
+    by_set = {}
+    for row in expected:
+        by_set.setdefault((row[0], row[1]), []).append(row)
+    sets = []
+    for members in by_set.values():
+        x = np.array([m[4:] for m in members], dtype=float)
+        sets.append((x, next(i for i, m in enumerate(members) if m[3] == 1.0)))
+    beta = newton_conditional_logit(sets, len(choices.LOGIT_FEATURES))
+    fit = {r.term: r for r in choices.conditional_logit(design).collect()}
+    assert [fit[f].estimate for f in choices.LOGIT_FEATURES] == pytest.approx(beta, rel=1e-6,
+                                                                                abs=1e-9)
+    assert fit[choices.LOGIT_FEATURES[0]].choice_sets == len(sets)
