@@ -7,13 +7,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small shuffles and
-# splitting skewed join partitions at run time), UTC timestamps and ANSI SQL.
+# splitting skewed join partitions at run time), UTC timestamps and ANSI SQL. The
+# streaming degree keeps every distinct (doctor, specialist) pair in state, so
+# state lives in RocksDB (on local disk, checkpointed to the shared folder)
+# rather than on the executor heap. A checkpoint keeps the provider it was started
+# with, so this applies to new streaming checkpoints.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
