@@ -53,3 +53,29 @@ def test_no_forced_broadcast_of_provider_tables(spark, sf001):
     df = referral_queries.balance_table(spark, sf001)
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_file_offsets_are_broadcast_whatever_the_estimate(spark, sf001):
+    from cohortlens.sources.tables import table_path, with_file_row
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = spark.read.parquet(table_path(sf001, "referral_pairs"))
+        plan = with_file_row(raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The rows keep their place; only the one-row-per-file offsets move.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_mover_shares_reduce_rows_before_the_join(spark, sf001):
+    plan = referral_queries.mover_homophily_shift(spark, sf001)._jdf.queryExecution() \
+        .executedPlan().toString()
+    join = min(i for i in (plan.find("SortMergeJoin"), plan.find("BroadcastHashJoin"))
+               if i >= 0)
+    below = plan[join:]
+    # The referral rows reach the join only through the per-(doctor, region,
+    # attribute) aggregate, whose partial step runs before its shuffle.
+    assert "partial_count" in below
+    generate = below.index("Generate inline")
+    assert "HashAggregate" in below[:generate]
