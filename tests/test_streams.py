@@ -109,3 +109,39 @@ def test_profile_upsert_any_order(spark, data_root, workdir, role):
     before = spark_rows(got)
     profile_upsert.merge_batch(spark, initial, 99, table, role)
     assert_same_rows(spark_rows(profile_upsert.read_profiles(spark, table)), before)
+
+
+def test_snapshots_bound_what_readers_scan(spark, full, workdir):
+    parts = split_into_files(full, f"{workdir}/staging", 5)
+    source = f"{workdir}/source"
+    os.makedirs(source)
+    stream_in(spark, parts[:3], source)
+    out, ck = f"{workdir}/out", f"{workdir}/ck"
+    # One file per batch and a snapshot every second batch: batches 0-2, then 3-4.
+    referral_streams.run_out_degree_stream(spark, source, out, ck, max_files_per_trigger=1,
+                                           snapshot_every=2).awaitTermination()
+    stream_in(spark, parts[3:], source)
+    referral_streams.run_out_degree_stream(spark, source, out, ck, max_files_per_trigger=1,
+                                           snapshot_every=2).awaitTermination()
+    committed = sorted(r.batch_id for r in spark.read.parquet(f"{out}/snapshot_commits")
+                       .collect())
+    assert committed == [1, 3]
+    got = spark_rows(referral_streams.read_out_degree(spark, out))
+    assert_same_rows(got, spark_rows(referrals.out_degree_same_region(full)))
+    # The newest snapshot with the one update after it already holds the answer.
+    from cohortlens.streaming.updates import read_current
+    assert_same_rows(spark_rows(read_current(spark, out, ["npi"], "deg")
+                                .selectExpr("npi", "CAST(deg AS BIGINT) AS deg")), got)
+
+
+def test_tally_stream_with_snapshots_equals_batch(spark, data_root, workdir):
+    preds = read_table(spark, f"{data_root}/odd", "race_predictions")
+    parts = split_into_files(preds, f"{workdir}/staging", 4)
+    source = f"{workdir}/source"
+    os.makedirs(source)
+    stream_in(spark, parts, source)
+    out, ck = f"{workdir}/out", f"{workdir}/ck"
+    evaluation_stream.run_tally_stream(spark, source, out, ck, max_files_per_trigger=1,
+                                       snapshot_every=3).awaitTermination()
+    got = spark_rows(evaluation_stream.read_cells(spark, out))
+    assert_same_rows(got, spark_rows(ev.evaluate_methods(preds).cells))
