@@ -195,7 +195,9 @@ def evaluate(tallies: DataFrame, groups: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     if materialize:
-        tallies = checkpoint_if_possible(tallies.coalesce(1))
+        # repartition, not coalesce: the tallies' final merge stays spread over the
+        # shuffle partitions, and only its result (a few hundred rows) moves to one.
+        tallies = checkpoint_if_possible(tallies.repartition(1))
     cells = confusion_cells(tallies, keys)
     if materialize:
         cells = checkpoint_if_possible(cells.coalesce(1))
