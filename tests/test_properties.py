@@ -84,3 +84,22 @@ def test_mover_homophily_shift_matches_python(spark, rows, parts):
             assert r.origin_share == r.origin_same / r.origin_edges
         else:
             assert r.origin_share is None
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(edge, min_size=1, max_size=25), parts=st.integers(1, 4))
+def test_homophily_by_region_matches_python(spark, rows, parts):
+    df = homophily_table(spark, rows).repartition(parts)
+    usable = [(hrr, d, s) for _, hrr, d, s, _, _ in rows
+              if hrr is not None and d is not None and s is not None]
+    expected = {}
+    for hrr, d, _ in usable:
+        in_region = [(dd, ss) for h, dd, ss in usable if h == hrr]
+        mine = [(dd, ss) for dd, ss in in_region if dd == d]
+        same = sum(dd == ss for dd, ss in mine)
+        share_spec = sum(ss == d for _, ss in in_region) / len(in_region)
+        expected[(hrr, d)] = (len(mine), same, same / len(mine), share_spec)
+    out = referrals.referral_homophily_by_region(df, attributes=("race",)).collect()
+    got = {(r.hrr, r.doctor_value): (r.edges, r.same, r.share, r.expected_share) for r in out}
+    assert got == expected
+    assert all(r.excess == r.share - r.expected_share for r in out)
