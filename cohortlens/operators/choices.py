@@ -118,6 +118,25 @@ def with_race_match(choices: DataFrame, initial: DataFrame, order: str = "row_id
     })
 
 
+def choice_share_by_race_match(choices: DataFrame, initial: DataFrame,
+                               order: str = "row_id") -> DataFrame:
+    """Share of candidates chosen, by whether the candidate's race matches the doctor's.
+
+    Races come from the providers' first initial referral rows (``with_race_match``).
+    ``race_match`` is ``same`` or ``different`` when both races are known, else
+    ``unknown``. All choice rows count, repeats included: ``rows``, ``chosen`` (the
+    sum of the label) and ``share`` = chosen / rows.
+    """
+    rows = with_race_match(choices, initial, order)
+    doc, spec = F.col("doc_race"), F.col("spec_race")
+    match = F.when(doc.isNull() | spec.isNull(), F.lit("unknown")) \
+        .when(doc == spec, F.lit("same")).otherwise(F.lit("different"))
+    out = rows.groupBy(match.alias("race_match")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("chosen"), F.lit(0)).cast("long").alias("chosen"))
+    return out.withColumn("share", safe_ratio(F.col("chosen"), F.col("rows")))
+
+
 def logit_design(choices: DataFrame, features: Sequence[str] = LOGIT_FEATURES) -> DataFrame:
     """Choice rows with numeric regressors, restricted to complete, valid choice sets.
 
@@ -233,3 +252,19 @@ s AS (
                   AND same_sex IS NOT NULL AND NOT isnan(same_sex)))
 SELECT r.* FROM r JOIN s ON r.doctor = s.doctor AND r."Year" = s."Year"
 """
+
+
+CHOICE_SHARE_BY_RACE_MATCH_SQL = """
+WITH d AS (SELECT doctor, arg_min_null(doc_race, row_id) AS doc_race
+           FROM initial_referrals GROUP BY doctor),
+s AS (SELECT specialist, arg_min_null(spec_race, row_id) AS spec_race
+      FROM initial_referrals GROUP BY specialist),
+c AS (SELECT CASE WHEN d.doc_race IS NULL OR s.spec_race IS NULL THEN 'unknown'
+                  WHEN d.doc_race = s.spec_race THEN 'same' ELSE 'different' END AS race_match,
+             l.chosen
+      FROM logit_choices l LEFT JOIN d ON d.doctor = l.doctor
+      LEFT JOIN s ON s.specialist = l.specialist)
+SELECT race_match, COUNT(*) AS rows, CAST(COALESCE(SUM(chosen), 0) AS BIGINT) AS chosen,
+       CAST(COALESCE(SUM(chosen), 0) AS DOUBLE) / COUNT(*) AS share
+FROM c GROUP BY race_match
+"""

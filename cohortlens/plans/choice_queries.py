@@ -34,6 +34,12 @@ def choice_share_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.choice_share_by_sex(_choices(spark, data_dir))
 
 
+def choice_share_by_race_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of candidates chosen when their race matches the doctor's, or not."""
+    return choices.choice_share_by_race_match(
+        _choices(spark, data_dir), read_table(spark, data_dir, "initial_referrals"))
+
+
 def choice_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditional logit of specialist choice on the prepared choice features."""
     return choices.conditional_logit(choices.logit_design(_choices(spark, data_dir)))

@@ -182,3 +182,20 @@ def test_logit_design_and_fit_match_duckdb_and_numpy(spark, data_root, folder):
     assert [fit[f].estimate for f in choices.LOGIT_FEATURES] == pytest.approx(beta, rel=1e-6,
                                                                                 abs=1e-9)
     assert fit[choices.LOGIT_FEATURES[0]].choice_sets == len(sets)
+
+
+def test_choice_share_by_race_match(spark):
+    from cohortlens.sources.schemas import INITIAL_REFERRALS, LOGIT_CHOICES
+    initial = spark.createDataFrame([
+        _initial_row(2, 1, 10, "black", "white"),
+        _initial_row(1, 1, 11, "white", "white"),
+        _initial_row(3, 2, 12, None, "asian"),
+        _initial_row(4, 3, 12, "asian", None),
+    ], INITIAL_REFERRALS)
+    rows = [(d, s, 2016, c, "M", "F", 2000, 0.5, 100.0, 5.0)
+            for d, s, c in [(1, 10, 1), (1, 11, 0), (1, 12, 0), (1, 99, 0),
+                            (2, 12, 1), (2, 10, 0)]]
+    out = choices.choice_share_by_race_match(spark.createDataFrame(rows, LOGIT_CHOICES), initial)
+    got = {r.race_match: (r.rows, r.chosen, r.share) for r in out.collect()}
+    # Doctor 2's race is unknown and candidate 99 has no referral rows at all.
+    assert got == {"same": (2, 1, 0.5), "different": (1, 0, 0.0), "unknown": (3, 1, 1 / 3)}

@@ -50,6 +50,7 @@ CASES = [
     (choice_queries.choice_features, choices.CHOICE_FEATURES_SQL),
     (choice_queries.choice_set_check, choices.CHOICE_SET_CHECK_SQL),
     (choice_queries.choice_share_by_sex, choices.CHOICE_SHARE_BY_SEX_SQL),
+    (choice_queries.choice_share_by_race_match, choices.CHOICE_SHARE_BY_RACE_MATCH_SQL),
     (evaluation_queries.clean_predictions, evaluation.CLEAN_PREDICTIONS_SQL),
     (evaluation_queries.label_levels, evaluation.LABEL_LEVELS_SQL),
     (evaluation_queries.label_check, evaluation.LABEL_CHECK_SQL),
