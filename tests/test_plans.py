@@ -79,3 +79,16 @@ def test_mover_shares_reduce_rows_before_the_join(spark, sf001):
     assert "partial_count" in below
     generate = below.index("Generate inline")
     assert "HashAggregate" in below[:generate]
+
+
+def test_tallies_merge_in_parallel_before_one_partition(spark, sf001, monkeypatch):
+    from cohortlens.operators import evaluation as ev
+    from cohortlens.sources.tables import read_table
+    seen = []
+    monkeypatch.setattr(ev, "checkpoint_if_possible", lambda df: seen.append(df) or df)
+    ev.evaluate_methods(read_table(spark, sf001, "race_predictions"))
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    single = plan.index("Exchange SinglePartition")
+    hashed = plan.index("Exchange hashpartitioning")
+    # Top-down: the one-partition exchange, then the final merge, then the keyed shuffle.
+    assert single < hashed and "HashAggregate" in plan[single:hashed]
