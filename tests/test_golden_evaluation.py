@@ -68,3 +68,17 @@ def test_distribution_helpers_match_known_values():
     from math import comb
     direct = sum(comb(20, k) * 0.3 ** k * 0.7 ** (20 - k) for k in range(9, 21))
     assert dist.binomial_upper_tail(9, 20, 0.3) == pytest.approx(direct, rel=1e-9)
+
+
+def test_distribution_helpers_handle_large_counts():
+    # Ten million scored rows: the exact bounds approach the normal approximation.
+    import math
+    n, x = 10_000_000, 9_000_000
+    lower, upper = dist.clopper_pearson(x, n)
+    half = 1.959964 * math.sqrt(0.9 * 0.1 / n)
+    assert lower == pytest.approx(0.9 - half, abs=1e-6)
+    assert upper == pytest.approx(0.9 + half, abs=1e-6)
+    sd = math.sqrt(n * 0.8999 * 0.1001)
+    z = (x - 0.5 - n * 0.8999) / sd
+    assert dist.binomial_upper_tail(x, n, 0.8999) == \
+        pytest.approx(0.5 * math.erfc(z / math.sqrt(2)), abs=1e-3)
