@@ -145,3 +145,17 @@ def test_tally_stream_with_snapshots_equals_batch(spark, data_root, workdir):
                                        snapshot_every=3).awaitTermination()
     got = spark_rows(evaluation_stream.read_cells(spark, out))
     assert_same_rows(got, spark_rows(ev.evaluate_methods(preds).cells))
+
+
+def test_snapshot_without_commit_marker_is_ignored(spark, workdir):
+    from cohortlens.streaming.updates import read_current, write_batch
+    out = f"{workdir}/table"
+    for batch_id, rows in enumerate([[(1, 2), (2, 1)], [(1, 3)], [(3, 1)]]):
+        write_batch(spark.createDataFrame(rows, "npi long, deg long"), batch_id, out,
+                    ["npi"], "deg", snapshot_every=2)
+    # Batch 1 wrote a committed snapshot. A later snapshot left half-written by a
+    # crash (made up here: wrong values, no marker) must not be read.
+    spark.createDataFrame([(1, 99)], "npi long, deg long").write.parquet(
+        f"{out}/snapshots/batch_id=2")
+    got = {r.npi: r.deg for r in read_current(spark, out, ["npi"], "deg").collect()}
+    assert got == {1: 3, 2: 1, 3: 1}
