@@ -159,3 +159,18 @@ def test_snapshot_without_commit_marker_is_ignored(spark, workdir):
         f"{out}/snapshots/batch_id=2")
     got = {r.npi: r.deg for r in read_current(spark, out, ["npi"], "deg").collect()}
     assert got == {1: 3, 2: 1, 3: 1}
+
+
+def test_replaying_a_snapshot_batch_changes_nothing(spark, workdir):
+    from cohortlens.streaming.updates import read_current, write_batch
+    out = f"{workdir}/table"
+    batches = [[(1, 2), (2, 1)], [(1, 3)], [(3, 1)], [(2, 4)]]
+    for batch_id, rows in enumerate(batches):
+        write_batch(spark.createDataFrame(rows, "npi long, deg long"), batch_id, out,
+                    ["npi"], "deg", snapshot_every=2)
+    before = {r.npi: r.deg for r in read_current(spark, out, ["npi"], "deg").collect()}
+    # A restart replays batch 3, which also writes the second snapshot.
+    write_batch(spark.createDataFrame(batches[3], "npi long, deg long"), 3, out, ["npi"], "deg",
+                snapshot_every=2)
+    after = {r.npi: r.deg for r in read_current(spark, out, ["npi"], "deg").collect()}
+    assert before == after == {1: 3, 2: 4, 3: 1}
