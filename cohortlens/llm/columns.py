@@ -33,7 +33,7 @@ def unpacked(df: DataFrame, *added: str) -> DataFrame:
     A working column takes the place of an input column of the same name.
     """
     new = {name.lower(): name for name in added}
-    own = [F.col(new.pop(name.lower())).alias(name) if name.lower() in new
+    own = [F.col(new.pop(name.lower())) if name.lower() in new
            else F.col(ROW).getField(name).alias(name)
            for name in df.schema[ROW].dataType.fieldNames()]
     return df.select(*own, *new.values())
@@ -52,3 +52,57 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     A larger one is returned as it is, for the planner to join by shuffling.
     """
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it.
+
+    Inside a lambda an expression is otherwise evaluated anew for every element.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+_RUN = 256
+
+
+def running_totals(numbers: Column) -> Column:
+    """Running totals of an array of numbers, built in runs so that long arrays stay cheap."""
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
+
+    def run(values: Column, number: Column) -> Column:
+        return F.slice(values, number * _RUN + 1, F.lit(_RUN))
+
+    def within(values: Column, before: Column) -> Column:
+        start = F.struct(before.cast("long").alias("total"),
+                         F.array().cast("array<bigint>").alias("totals"))
+        return F.aggregate(values, start, lambda a, x: F.struct(
+            (a["total"] + x).alias("total"),
+            F.concat(a["totals"], F.array(a["total"] + x)).alias("totals")),
+            lambda a: a["totals"])
+
+    def all_runs(values: Column) -> Column:
+        runs = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _RUN).cast("int"))
+        return bound(F.transform(runs, lambda r: total(run(values, r))), lambda totals: F.flatten(
+            F.transform(runs, lambda r: within(run(values, r),
+                                               total(F.slice(totals, F.lit(1), r))))))
+
+    return bound(numbers, lambda values: F.when(F.size(values) > 0, all_runs(values))
+                 .otherwise(F.array().cast("array<bigint>")))
+
+
+def matches(text: Column, pattern: Column, measure=F.char_length) -> Column:
+    """All matches of a pattern: an array of (start, end, match), end exclusive.
+
+    ``measure`` gives the length of a piece of text in the unit of the positions.
+    """
+    # One more piece than matches: the text before each of them, then the rest.
+    found = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                         F.split(text, pattern, -1).alias("before"))
+    found = F.filter(found, lambda m: m["match"].isNotNull())
+    ends = lambda pairs: running_totals(F.transform(
+        pairs, lambda m: (measure(m["before"]) + measure(m["match"])).cast("long")))
+    return bound(found, lambda pairs: F.transform(
+        F.arrays_zip(pairs.alias("pair"), ends(pairs).alias("end")),
+        lambda m: F.struct((m["end"] - measure(m["pair"]["match"])).alias("start"),
+                           m["end"].alias("end"), m["pair"]["match"].alias("match"))))

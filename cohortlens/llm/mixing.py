@@ -22,8 +22,8 @@ BLOCK_WORDS = 128
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
-DOCUMENTS_PER_PART = 50_000
-_DRAWS_PER_CHUNK = 100_000
+DOCUMENTS_PER_PART = 10_000
+_DRAWS_PER_CHUNK = 5_000
 _ROUNDS = 32
 
 
@@ -114,10 +114,12 @@ class Mixture:
 
     def draws(self) -> DataFrame:
         """The source and block that fill each slot of each output shard."""
+        # A stated number keeps the planner from merging these few rows into one task.
+        tasks = int(self.sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         chunks = (self.sources.where("draws > 0")
                   .withColumn("first", F.explode(F.expr(
                       f"sequence(0L, draws - 1, {_DRAWS_PER_CHUNK}L)")))
-                  .repartition("source_no", "first"))
+                  .repartition(tasks, "source_no", "first"))
         draw = chunks.withColumn("draw", F.explode(F.sequence(
             F.col("first"), F.least(F.col("draws"), F.col("first") + _DRAWS_PER_CHUNK) - 1)))
         block = permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), F.lit("block"),
@@ -142,8 +144,9 @@ class Mixture:
 
     def _drawn_pieces(self) -> DataFrame:
         times = self.draws().groupBy("source_no", "block").agg(F.count("*").alias("times"))
+        # The few rows of sources make the planner take the draws for a small table.
         return (self._pieces().select("source_no", "start", "block", "from", "length")
-                .join(times, ["source_no", "block"]))
+                .join(times.hint("merge"), ["source_no", "block"]))
 
     def documents(self) -> DataFrame:
         """Every document with ``size``, ``source_size``, ``target`` and ``taken``.
@@ -166,7 +169,7 @@ class Mixture:
                  .groupBy("source_no", "block")
                  .agg(F.array_join(F.transform(F.sort_array(F.collect_list(
                      F.struct("start", "piece"))), lambda p: p["piece"]), " ").alias("text")))
-        return (self.draws().join(texts, ["source_no", "block"])
+        return (self.draws().join(texts.hint("merge"), ["source_no", "block"])
                 .select("shard", "slot", "source", "block", "text"))
 
     def mixed_documents(self) -> DataFrame:

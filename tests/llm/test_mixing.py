@@ -51,7 +51,7 @@ def test_mix_meets_targets(spark):
     assert len(docs) == 900 and all(d.taken <= 2 * d.size for d in docs)
     for source in ("big", None):
         own = [d for d in docs if d.source == source]
-        assert sum(d.taken for d in own) == pytest.approx(own[0].Target, abs=48)
+        assert sum(d.taken for d in own) == pytest.approx(own[0].target, abs=48)
     blocks = mix.blocks().collect()
     assert sum(len(b.text.split()) for b in blocks) == sum(d.taken for d in docs)
     slots = Counter(b.shard for b in blocks)

@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, Shard string"
 
 def placed(spark, rows, shards):
     found = assign_shards(spark.createDataFrame(rows, SCHEMA), shards)
-    assert found.columns == ["doc_id", "text", "Shard", "slot"]
+    assert found.columns == ["doc_id", "text", "shard", "slot"]
     return [tuple(r) for r in found.collect()]
 
 
