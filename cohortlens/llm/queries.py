@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing, sharding
+from cohortlens.llm import disclosure, licenses, mixing, sharding
 
 SHARDS = 40
 
@@ -26,3 +26,38 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
     return mixing.Mixture(docs).documents().select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases, labels and a score for the whole text of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = licenses.scan_licenses(docs)
+    starts = F.transform("phrases", lambda p: p["start"])
+    base = F.transform("phrases", lambda p: p["label"])
+    every = F.concat(base, F.transform("detections", lambda d: d["label"]))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(every)), ",").alias("labels"),
+        F.col("license_score").alias("score"))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of the personal data in the whole text of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    kinds = disclosure.KINDS
+    is_base = lambda s: s["kind"] < kinds.index("term")
+    names = F.array(*[F.lit(kind) for kind in kinds])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
+
+    return disclosure.find_personal_data(docs).select(
+        "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
+        F.sha2(listed(F.filter("spans", is_base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
