@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import disclosure, licenses, mixing, sharding
+from cohortlens.llm import (decontamination, disclosure, licenses, line_quality, mixing, sharding,
+                            simhash)
 
 SHARDS = 40
 
@@ -61,3 +62,43 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
         "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
         F.sha2(listed(F.filter("spans", is_base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the place of each overlap."""
+    return decontamination.find_contamination(
+        spark.read.parquet(f"{data_dir}/documents.parquet"),
+        spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return simhash.near_duplicates(docs)
+
+
+# Documents whose id falls into this fold are never learnt from.
+FOLDS = 5
+LEAST_QUALITY = 0.3
+
+
+def held_out(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+
+
+def fit_quality_model(spark: SparkSession, data_dir: str) -> line_quality.LineModel:
+    """The line model fitted to the labelled documents outside the held-out fold."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    return line_quality.train(docs.join(labels, "doc_id").where(~held_out(F.col("doc_id")))
+                              .select(F.col("doc_id").alias("id"), "text",
+                                      F.col("quality").alias("label")))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and decision for the whole text of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    model = fit_quality_model(spark, data_dir)
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        line_quality.quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int")))
