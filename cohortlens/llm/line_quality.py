@@ -137,14 +137,17 @@ def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LineMod
     return LineModel(values[:-2], values[-2], values[-1])
 
 
-def train(labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the model to rows of (id, text, label), label 1 being good.
+def train(docs: DataFrame, labels: DataFrame,
+          most_documents: int = TRAINING_DOCUMENTS) -> LineModel:
+    """Fit the model to documents (id, text) with labels (id, label), label 1 being good.
 
-    At most ``most_documents`` rows are used, drawn by a hash of the id. Rows without a
-    label are left out, and without any row every document scores one half.
+    At most ``most_documents`` labels are used, drawn by a hash of the id; only these are
+    sent to the documents, so the texts stay where they are. Null labels are left out, and
+    without any labelled document every document scores one half.
     """
-    sample = (labelled.where("label IS NOT NULL").orderBy(F.xxhash64("id"), F.xxhash64("text"))
-              .limit(most_documents).select("text", "label"))
+    drawn = (labels.where("label IS NOT NULL").select("id", "label")
+             .orderBy(F.xxhash64("id"), "label").limit(most_documents))
+    sample = docs.select("id", "text").join(F.broadcast(drawn), "id").select("text", "label")
 
     def lines(batches):
         for batch in batches:
