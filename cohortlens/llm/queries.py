@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (decontamination, disclosure, licenses, line_quality, mixing, sharding,
-                            simhash)
+from cohortlens.llm import (decontamination, disclosure, licenses, line_quality, mixing, passages,
+                            sharding, simhash)
 
 SHARDS = 40
 
@@ -88,11 +88,11 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_quality_model(spark: SparkSession, data_dir: str) -> line_quality.LineModel:
     """The line model fitted to the labelled documents outside the held-out fold."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    return line_quality.train(docs.join(labels, "doc_id").where(~held_out(F.col("doc_id")))
-                              .select(F.col("doc_id").alias("id"), "text",
-                                      F.col("quality").alias("label")))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
+    return line_quality.train(
+        docs.select(F.col("doc_id").alias("id"), "text"),
+        labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
 
 
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +102,12 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         line_quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int")))
+
+
+def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    kept = F.when(F.col("kept_text") == "", 0).otherwise(F.size(F.split("kept_text", " ")))
+    return passages.remove_repeated_passages(docs).select(
+        "doc_id", F.col("n_words").cast("long"), (F.col("n_words") - kept).cast("long")
+        .alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
