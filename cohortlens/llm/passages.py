@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm.columns import broadcast_if_small, words
 
 PASSAGE_WORDS = 50
-BITS_PER_HASH = 16
-MOST_FILTER_BITS = 1 << 30
+# A passage is compared if any of its 26 windows passes the second filter, so that one
+# must let fewer strangers through.
+INDEX_BITS_PER_HASH, ANCHOR_BITS_PER_HASH = 16, 64
+MOST_FILTER_BITS = 1 << 32
 _BITMAP_BITS = 1 << 15
 _CHUNK_WORDS = 1 << 20
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -62,9 +64,9 @@ def _bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 class BlockFilter:
     """A set of hashes as bits in a broadcast array; it may hold more, never less."""
 
-    def __init__(self, hashes: DataFrame, expected: int) -> None:
+    def __init__(self, hashes: DataFrame, expected: int, bits_per_hash: int) -> None:
         size = _BITMAP_BITS
-        while size < min(expected * BITS_PER_HASH, MOST_FILTER_BITS):
+        while size < min(expected * bits_per_hash, MOST_FILTER_BITS):
             size *= 2
         self.size = size
         # Spark numbers the bits of a bitmap from one.
@@ -135,7 +137,7 @@ def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Dat
     index = _mapped(hashed, "hash long", blocks)
     # A word takes about six bytes; the estimate only sizes the filter.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    indexed = BlockFilter(index, size // (6 * block) + 1)
+    indexed = BlockFilter(index, size // (6 * block) + 1, INDEX_BITS_PER_HASH)
 
     def hits(values, ids, number, place, left):
         windows = window_hashes(values, block)
@@ -146,7 +148,7 @@ def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Dat
 
     shared = (_mapped(hashed, "hash long", hits).groupBy("hash").count()
               .where("count > 1").select("hash").checkpoint())
-    anchors = BlockFilter(shared, shared.count())
+    anchors = BlockFilter(shared, shared.count(), ANCHOR_BITS_PER_HASH)
 
     def around_hits(values, ids, number, place, left):
         windows = window_hashes(values, block)
@@ -160,8 +162,7 @@ def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Dat
                 place[start].astype(np.int32)]
 
     candidates = _mapped(hashed, "hash long, id long, start int", around_hits)
-    earliest = (candidates.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                .where("first < last").select("hash", "first"))
+    earliest = candidates.groupBy("hash").agg(F.min("id").alias("first"))
     return (candidates.join(earliest.hint("merge"), "hash").where("id > first")
             .groupBy("id").agg(F.collect_list("start").alias("starts")))
 
