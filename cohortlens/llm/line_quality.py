@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 TRAINING_DOCUMENTS = 4000
 _STEPS, _RATE, _SHRINK = 400, 0.1, 0.05
 _CHUNK_CHARS = 1 << 20
+_TRAINING_LINES = 200
 
 _LETTER, _UPPER, _DIGIT, _SPACE, _MARK, _BREAK = range(6)
 
@@ -161,7 +162,11 @@ def train(docs: DataFrame, labels: DataFrame,
     if not len(rows):
         return LineModel(np.zeros(width), 0.0, 0.0)
     features = np.frombuffer(b"".join(rows["features"]), dtype=float).reshape(-1, width)
-    return fit(features, rows["lines"].to_numpy(), rows["label"].to_numpy())
+    # Long texts are learnt from in pieces, which bounds the length of the chains.
+    pieces = [(min(_TRAINING_LINES, lines - at), label)
+              for lines, label in zip(rows["lines"], rows["label"])
+              for at in range(0, lines, _TRAINING_LINES)]
+    return fit(features, np.array([n for n, _ in pieces]), np.array([y for _, y in pieces]))
 
 
 def quality_score(text: Column, model: LineModel) -> Column:
