@@ -92,7 +92,8 @@ LOGIT_FEATURES = ("spec_male", "exp_spec", "spec_qual", "log_spec_patients", "di
 
 
 # The same regressors plus race concordance joined from the providers' first rows.
-RACE_LOGIT_FEATURES = LOGIT_FEATURES + ("same_race", "spec_race_unknown")
+NEVER_MISSING = ("same_race", "spec_race_unknown")
+RACE_LOGIT_FEATURES = LOGIT_FEATURES + NEVER_MISSING
 
 
 def with_race_match(choices: DataFrame, initial: DataFrame, order: str = "row_id") -> DataFrame:
@@ -137,61 +138,90 @@ def choice_share_by_race_match(choices: DataFrame, initial: DataFrame,
     return out.withColumn("share", safe_ratio(F.col("chosen"), F.col("rows")))
 
 
-def logit_design(choices: DataFrame, features: Sequence[str] = LOGIT_FEATURES) -> DataFrame:
-    """Choice rows with numeric regressors, restricted to complete, valid choice sets.
+def _logit_rows(choices: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per candidate of each choice set, with numeric regressors.
 
-    A choice set enters only when it has exactly one chosen row and every candidate
-    has all regressors; dropping single rows would change the choice set.
+    A missing regressor counts as 0 and sets its ``<name>_unknown`` to 1, so that no
+    candidate is lost. Repeated rows of a candidate are merged by the largest values.
     """
     feats = with_choice_features(choices).withColumns({
         "spec_male": (F.col("spec_sex") == "M").cast("double"),
         "log_spec_patients": F.log1p(F.col("total_spec_patients")),
         "same_sex": (F.col("doc_sex") == F.col("spec_sex")).cast("double"),
     })
-    x = [F.col(f).cast("double").alias(f) for f in features]
-    rows = feats.select("doctor", "Year", "specialist", F.col("chosen").cast("double")
-                        .alias("y"), *x)
-    complete = F.lit(True)
-    for f in features:
-        complete = complete & F.col(f).isNotNull() & ~F.isnan(F.col(f))
-    sets = rows.groupBy("doctor", "Year").agg(
-        F.sum("y").alias("n_chosen"), F.bool_and(complete).alias("complete"),
-        F.count(F.lit(1)).alias("size"))
-    good = sets.where((F.col("n_chosen") == 1) & F.col("complete") & (F.col("size") > 1)) \
-        .select("doctor", "Year")
-    return rows.join(good, ["doctor", "Year"], "left_semi")
-
-
-def conditional_logit(design: DataFrame, features: Sequence[str] = LOGIT_FEATURES,
-                      max_iter: int = 25, tol: float = 1e-9) -> DataFrame:
+    merged = feats.groupBy("doctor", "Year", "specialist").agg(
+        F.max(F.col("chosen").cast("double")).alias("y"),
+        *[F.max(F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double"))).alias(f)
+          for f in features])
+    return merged.select("doctor", "Year", "specialist", "y",
+                         *[F.coalesce(f, F.lit(0.0)).alias(f) for f in features],
+                         *[F.col(f).isNull().cast("double").alias(f"{f}_unknown")
+                           for f in features if f not in NEVER_MISSING])
+
+
+def with_unknowns(features: Sequence[str]) -> list[str]:
+    """The regressors and their markers of missing values."""
+    return [*features, *[f"{f}_unknown" for f in features if f not in NEVER_MISSING]]
+
+
+def _choice_sets(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """One row per choice set: candidates, chosen ones and the chosen one's regressors."""
+    return rows.groupBy("doctor", "Year").agg(
+        F.sum("y").alias("n_chosen"), F.count(F.lit(1)).alias("size"),
+        *[F.max(F.when(F.col("y") == 1, F.col(t))).alias(f"chosen_{t}") for t in terms])
+
+
+def logit_design(choices: DataFrame, features: Sequence[str] = LOGIT_FEATURES) -> DataFrame:
+    """Candidates of every choice set with one chosen specialist and an alternative.
+
+    Regressors are differences from the chosen candidate. A shift common to a choice set
+    leaves the likelihood unchanged, and with the chosen candidate at 0 the sum of the
+    weights is never below 1.
+    """
+    terms = with_unknowns(features)
+    rows = _logit_rows(choices, features)
+    sets = _choice_sets(rows, terms).where((F.col("n_chosen") == 1) & (F.col("size") > 1))
+    return rows.join(sets, ["doctor", "Year"]).select(
+        "doctor", "Year", "specialist", "y",
+        *[(F.col(t) - F.col(f"chosen_{t}")).alias(t) for t in terms])
+
+
+def choice_set_use(choices: DataFrame) -> DataFrame:
+    """One row: choice sets read, and those left out of the fit by reason."""
+    sets = _choice_sets(_logit_rows(choices, ()), ())
+    chosen = F.coalesce("n_chosen", F.lit(0))
+    return sets.agg(F.count(F.lit(1)).alias("sets_read"),
+                    F.count_if(chosen == 0).alias("sets_without_choice"),
+                    F.count_if(chosen > 1).alias("sets_with_several_choices"),
+                    F.count_if((chosen == 1) & (F.col("size") == 1))
+                    .alias("sets_without_alternative"))
+
+
+def conditional_logit(design: DataFrame, features: Sequence[str] | None = None,
+                      max_iter: int = 50, tol: float = 1e-9) -> DataFrame:
     """McFadden's conditional logit by Newton-Raphson.
 
     Each iteration is one distributed pass: per choice set, Spark sums the weights
     w = exp(x'b), w x and w x x' (a fixed number of columns), forms the set's score
     and information, and a global sum reduces them to one row. Only the k-by-k
-    Newton step is solved on the driver. Features are centred by their overall
-    means first: any shift common to a choice set leaves the likelihood unchanged,
-    and centring keeps exp() in range without grouping rows by choice set.
-    Returns one row per coefficient with its standard error and z statistic, plus
-    the log-likelihood and the number of choice sets.
+    Newton step is solved on the driver. Returns one row per coefficient with its
+    standard error and z statistic, the log-likelihood, the number of choice sets and
+    whether the steps ``converged`` within ``max_iter``.
     """
+    features = with_unknowns(LOGIT_FEATURES) if features is None else features
     k = len(features)
     key = ["doctor", "Year"]
-    # The means and every iteration re-read the design; checkpointing it (to
-    # spark.checkpoint.dir) first computes its joins once and keeps each pass a plain
-    # scan with a short lineage. Centring is then part of each pass's projection.
+    # Checkpointing the design computes its joins once and keeps each pass a plain scan.
     design = checkpoint_if_possible(design.select(*key, "y", *features))
-    means = design.agg(*[F.avg(f).alias(f) for f in features]).collect()[0]
-    centred = design.select(*key, "y", *[(F.col(f) - F.lit(float(means[f] or 0.0))).alias(f)
-                                         for f in features])
     beta = np.zeros(k)
     spark = design.sparkSession
     loglik = float("nan")
-    n_sets = 0
+    n_sets, converged = 0, False
     cov = np.full((k, k), np.nan)
     for _ in range(max_iter):
         eta = sum(F.lit(float(beta[j])) * F.col(f) for j, f in enumerate(features))
-        rows = centred.select(*key, "y", *features, F.exp(eta).alias("w"), eta.alias("eta"))
+        rows = design.select(*key, "y", *features, eta.alias("eta")) \
+            .withColumn("w", F.exp(F.least("eta", F.lit(300.0))))
         sums = [F.sum("w").alias("s0"), F.sum(F.col("y") * F.col("eta")).alias("y_eta")]
         sums += [F.sum(F.col("w") * F.col(f)).alias(f"s1_{i}") for i, f in enumerate(features)]
         sums += [F.sum(F.col("y") * F.col(f)).alias(f"y_{i}") for i, f in enumerate(features)]
@@ -215,42 +245,66 @@ def conditional_logit(design: DataFrame, features: Sequence[str] = LOGIT_FEATURE
         for i in range(k):
             for j in range(i, k):
                 info[i, j] = info[j, i] = row[f"h_{i}_{j}"]
-        cov = np.linalg.pinv(info)
+        cov = np.linalg.pinv(info, hermitian=True)
+        cov[np.diag(info) == 0] = 0.0  # a regressor that never varies has no estimate
         step = cov @ grad
         beta = beta + step
         if np.max(np.abs(step)) < tol:
+            converged = True
             break
     se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     out = [(f, float(beta[i]), float(se[i]),
-            float(beta[i] / se[i]) if se[i] > 0 else None, loglik, n_sets)
-           for i, f in enumerate(features)]
+            float(beta[i] / se[i]) if se[i] > 0 else None, loglik, n_sets,
+            converged) for i, f in enumerate(features)]
     return spark.createDataFrame(
         out, "term string, estimate double, std_error double, z double, "
-             "log_likelihood double, choice_sets long")
+             "log_likelihood double, choice_sets long, converged boolean")
 
 
 # DuckDB statement of ``logit_design`` with the default features.
 LOGIT_DESIGN_SQL = """
 WITH r AS (
-  SELECT doctor, "Year", specialist, CAST(chosen AS DOUBLE) AS y,
-         CAST(spec_sex = 'M' AS DOUBLE) AS spec_male,
-         CAST("Year" - spec_grad_year AS DOUBLE) / 10 AS exp_spec,
-         spec_qual,
-         CASE WHEN total_spec_patients > -1 THEN ln(1 + total_spec_patients) END
-           AS log_spec_patients,
-         distance_miles,
-         CAST(doc_sex = spec_sex AS DOUBLE) AS same_sex
-  FROM logit_choices),
+  SELECT doctor, "Year", specialist, MAX(CAST(chosen AS DOUBLE)) AS y,
+         MAX(CAST(spec_sex = 'M' AS DOUBLE)) AS spec_male,
+         MAX(CAST("Year" - spec_grad_year AS DOUBLE) / 10) AS exp_spec,
+         MAX(spec_qual) FILTER (NOT isnan(spec_qual)) AS spec_qual,
+         MAX(CASE WHEN total_spec_patients > -1 AND NOT isnan(total_spec_patients)
+                  THEN ln(1 + total_spec_patients) END) AS log_spec_patients,
+         MAX(distance_miles) FILTER (NOT isnan(distance_miles)) AS distance_miles,
+         MAX(CAST(doc_sex = spec_sex AS DOUBLE)) AS same_sex
+  FROM logit_choices GROUP BY doctor, "Year", specialist),
+f AS (
+  SELECT doctor, "Year", specialist, y,
+         COALESCE(spec_male, 0) AS spec_male,
+         COALESCE(exp_spec, 0) AS exp_spec,
+         COALESCE(spec_qual, 0) AS spec_qual,
+         COALESCE(log_spec_patients, 0) AS log_spec_patients,
+         COALESCE(distance_miles, 0) AS distance_miles,
+         COALESCE(same_sex, 0) AS same_sex,
+         CAST(spec_male IS NULL AS DOUBLE) AS spec_male_unknown,
+         CAST(exp_spec IS NULL AS DOUBLE) AS exp_spec_unknown,
+         CAST(spec_qual IS NULL AS DOUBLE) AS spec_qual_unknown,
+         CAST(log_spec_patients IS NULL AS DOUBLE) AS log_spec_patients_unknown,
+         CAST(distance_miles IS NULL AS DOUBLE) AS distance_miles_unknown,
+         CAST(same_sex IS NULL AS DOUBLE) AS same_sex_unknown
+  FROM r),
 s AS (
-  SELECT doctor, "Year" FROM r GROUP BY doctor, "Year"
-  HAVING SUM(y) = 1 AND COUNT(*) > 1
-     AND bool_and(spec_male IS NOT NULL AND NOT isnan(spec_male)
-                  AND exp_spec IS NOT NULL AND NOT isnan(exp_spec)
-                  AND spec_qual IS NOT NULL AND NOT isnan(spec_qual)
-                  AND log_spec_patients IS NOT NULL AND NOT isnan(log_spec_patients)
-                  AND distance_miles IS NOT NULL AND NOT isnan(distance_miles)
-                  AND same_sex IS NOT NULL AND NOT isnan(same_sex)))
-SELECT r.* FROM r JOIN s ON r.doctor = s.doctor AND r."Year" = s."Year"
+  SELECT doctor, "Year" FROM f GROUP BY doctor, "Year" HAVING SUM(y) = 1 AND COUNT(*) > 1)
+SELECT f.doctor, f."Year", f.specialist, f.y,
+       f.spec_male - c.spec_male AS spec_male,
+       f.exp_spec - c.exp_spec AS exp_spec,
+       f.spec_qual - c.spec_qual AS spec_qual,
+       f.log_spec_patients - c.log_spec_patients AS log_spec_patients,
+       f.distance_miles - c.distance_miles AS distance_miles,
+       f.same_sex - c.same_sex AS same_sex,
+       f.spec_male_unknown - c.spec_male_unknown AS spec_male_unknown,
+       f.exp_spec_unknown - c.exp_spec_unknown AS exp_spec_unknown,
+       f.spec_qual_unknown - c.spec_qual_unknown AS spec_qual_unknown,
+       f.log_spec_patients_unknown - c.log_spec_patients_unknown AS log_spec_patients_unknown,
+       f.distance_miles_unknown - c.distance_miles_unknown AS distance_miles_unknown,
+       f.same_sex_unknown - c.same_sex_unknown AS same_sex_unknown
+FROM f JOIN s ON s.doctor = f.doctor AND s."Year" = f."Year"
+JOIN f c ON c.doctor = f.doctor AND c."Year" = f."Year" AND c.y = 1
 """
 
 

@@ -40,14 +40,20 @@ def choice_share_by_race_match(spark: SparkSession, data_dir: str) -> DataFrame:
         _choices(spark, data_dir), read_table(spark, data_dir, "initial_referrals"))
 
 
+def _fitted(rows: DataFrame, features) -> DataFrame:
+    """The fit, and on each of its rows how many choice sets it had to leave out and why."""
+    fit = choices.conditional_logit(choices.logit_design(rows, features),
+                                    choices.with_unknowns(features))
+    return fit.crossJoin(F.broadcast(choices.choice_set_use(rows)))
+
+
 def choice_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditional logit of specialist choice on the prepared choice features."""
-    return choices.conditional_logit(choices.logit_design(_choices(spark, data_dir)))
+    return _fitted(_choices(spark, data_dir), choices.LOGIT_FEATURES)
 
 
 def choice_logit_same_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choice logit with a same-race term, race joined from the initial referrals."""
-    features = choices.RACE_LOGIT_FEATURES
     rows = choices.with_race_match(_choices(spark, data_dir),
                                    read_table(spark, data_dir, "initial_referrals"))
-    return choices.conditional_logit(choices.logit_design(rows, features), features)
+    return _fitted(rows, choices.RACE_LOGIT_FEATURES)

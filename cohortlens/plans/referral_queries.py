@@ -191,3 +191,8 @@ def balance_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance table per Year of the providers' first rows."""
     return cohorts.balance_table(
         cohorts.cohort_summary(provider_inclusion(spark, data_dir), by=("Year",)), by=("Year",))
+
+
+def quad_twfe_logit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-way fixed-effects logit on same race and same sex, for each year."""
+    return quads.quad_logit_by_year(_quads(spark, data_dir), _initial(spark, data_dir))

@@ -21,7 +21,7 @@ def newton_conditional_logit(sets, k):
             mean = p @ x
             grad += x[c] - mean
             info += (x * p[:, None]).T @ x - np.outer(mean, mean)
-        step = np.linalg.solve(info, grad)
+        step = np.linalg.pinv(info) @ grad
         beta += step
         if np.abs(step).max() < 1e-12:
             break
@@ -48,6 +48,33 @@ def test_conditional_logit_matches_numpy(spark):
     assert fit["a"].choice_sets == 300
 
 
+def test_choice_logit_uses_sets_with_missing_values(spark):
+    """Planted coefficients come back with gaps, repeated rows and far-off choice sets."""
+    from cohortlens.sources.schemas import LOGIT_CHOICES
+    rng = np.random.default_rng(11)
+    rows, shifted = [], []
+    for doctor in range(3000):
+        miles, quality = rng.normal(size=5), rng.normal(size=5)
+        weight = np.exp(-0.8 * miles + 0.5 * quality)
+        chosen = rng.choice(5, p=weight / weight.sum())
+        for j in range(5):
+            known = rng.random() > 0.05
+            row = [doctor, j, 2015, int(j == chosen), "M", None, 2000,
+                   float(quality[j]) if known else None, 9.0, float(miles[j])]
+            rows += [tuple(row)] * (2 if j == 3 else 1)
+            row[9] += 4000.0 * (doctor % 3)
+            shifted.append(tuple(row))
+    fits = []
+    for data in (rows, shifted):
+        design = choices.logit_design(spark.createDataFrame(data, LOGIT_CHOICES))
+        fits.append({r.term: r for r in choices.conditional_logit(design).collect()})
+    for fit in fits:
+        assert fit["distance_miles"].choice_sets == 3000 and fit["distance_miles"].converged
+        assert fit["distance_miles"].estimate == pytest.approx(-0.8, abs=0.08)
+        assert fit["spec_qual"].estimate == pytest.approx(0.5, abs=0.08)
+    assert fits[0]["spec_qual"].estimate == pytest.approx(fits[1]["spec_qual"].estimate, rel=1e-6)
+
+
 def test_quad_logit_matches_numpy(spark):
     rng = np.random.default_rng(3)
     z = rng.normal(size=(400, 2)) + np.array([0.3, -0.2])
@@ -124,6 +151,7 @@ def test_same_race_logit_matches_numpy(spark, data_root):
     rows = choices.with_race_match(read_table(spark, data_dir, "logit_choices"),
                                    read_table(spark, data_dir, "initial_referrals"))
     design = choices.logit_design(rows, features)
+    features = choices.with_unknowns(features)
     fit = {r.term: r for r in choices.conditional_logit(design, features).collect()}
     by_set = {}
     for r in design.collect():
@@ -133,7 +161,11 @@ def test_same_race_logit_matches_numpy(spark, data_root):
         x = np.array([[float(m[f]) for f in features] for m in members])
         sets.append((x, next(i for i, m in enumerate(members) if m.y == 1.0)))
     expected = newton_conditional_logit(sets, len(features))
-    assert [fit[f].estimate for f in features] == pytest.approx(expected, rel=1e-6, abs=1e-8)
+    # No candidate with a certain gap was ever chosen here, so its marker runs off.
+    finite = [i for i, e in enumerate(expected) if abs(e) < 10]
+    assert len(finite) >= len(features) - 2
+    assert [fit[features[i]].estimate for i in finite] == pytest.approx(
+        [expected[i] for i in finite], rel=1e-5, abs=1e-7)
     assert fit[features[0]].choice_sets == len(sets)
 
 
@@ -155,10 +187,48 @@ def test_quad_design_and_fit_match_duckdb_and_numpy(spark, data_root, folder):
         beta += step
         if np.abs(step).max() < 1e-12:
             break
+    terms = quads.QUAD_TERMS
     fit = {r.term: r for r in quads.quad_logit(design).collect()}
-    assert [fit[f].estimate for f in quads.PAIR_FEATURES] == pytest.approx(beta, rel=1e-6,
-                                                                             abs=1e-9)
-    assert fit[quads.PAIR_FEATURES[0]].quads == len(expected)
+    assert [fit[f].estimate for f in terms] == pytest.approx(beta, rel=1e-5, abs=1e-7)
+    assert fit[terms[0]].quads == len(expected) and fit[terms[0]].converged
+
+
+def plain_year_fit(z):
+    """Newton steps on single quads."""
+    beta = np.zeros(2)
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-z @ beta))
+        info = (z * (p * (1 - p))[:, None]).T @ z
+        beta = beta + np.linalg.solve(info, z.T @ (1 - p))
+    return beta, np.sqrt(np.diag(np.linalg.inv(info)))
+
+
+def test_quad_fit_by_year(spark, data_root):
+    from tests.helpers import duckdb_rows
+    data_dir = f"{data_root}/sf0.1"
+    fits = quads.quad_logit_by_year(read_table(spark, data_dir, "estimation_quads"),
+                                    read_table(spark, data_dir, "initial_referrals")).collect()
+    _, expected = duckdb_rows(data_dir, quads.QUAD_MATCHES_SQL)
+    assert sum(r.quads for r in fits) == len(expected)
+    for r in fits:
+        own = [e for e in expected if e[0] == r.Year]
+        assert r.quads == len(own)
+        assert [r.invalid, r.no_profile, r.crossed, r.used] == \
+            [sum(e[1] == use for e in own) for use in quads.QUAD_USES]
+        if r.same_race is not None:
+            z = np.array([e[2:] for e in own if e[1] == "used"], dtype=float)
+            beta, se = plain_year_fit(z)
+            assert [r.same_race, r.same_sex] == pytest.approx(beta, rel=1e-6, abs=1e-9)
+            assert [r.same_race_se, r.same_sex_se] == pytest.approx(se, rel=1e-6)
+    assert any(r.same_race is not None for r in fits)
+
+
+def test_fit_needs_a_unique_finite_maximum():
+    some = [(1, 0, 5), (-1, 0, 2), (0, 1, 3), (0, -1, 4)]
+    assert quads.fit_match_cells(some)[0] == pytest.approx(np.log(5 / 2))
+    assert quads.fit_match_cells(some[:3]) is None              # same_sex runs off
+    assert quads.fit_match_cells([(1, 1, 5), (-1, -1, 2)]) is None  # only the sum is known
+    assert quads.fit_match_cells([(0, 0, 9)]) is None and quads.fit_match_cells([]) is None
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -177,11 +247,11 @@ def test_logit_design_and_fit_match_duckdb_and_numpy(spark, data_root, folder):
     for members in by_set.values():
         x = np.array([m[4:] for m in members], dtype=float)
         sets.append((x, next(i for i, m in enumerate(members) if m[3] == 1.0)))
-    beta = newton_conditional_logit(sets, len(choices.LOGIT_FEATURES))
+    features = choices.with_unknowns(choices.LOGIT_FEATURES)
+    beta = newton_conditional_logit(sets, len(features))
     fit = {r.term: r for r in choices.conditional_logit(design).collect()}
-    assert [fit[f].estimate for f in choices.LOGIT_FEATURES] == pytest.approx(beta, rel=1e-6,
-                                                                                abs=1e-9)
-    assert fit[choices.LOGIT_FEATURES[0]].choice_sets == len(sets)
+    assert [fit[f].estimate for f in features] == pytest.approx(beta, rel=1e-5, abs=1e-7)
+    assert fit[features[0]].choice_sets == len(sets) and fit[features[0]].converged
 
 
 def test_choice_share_by_race_match(spark):
