@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import safe_ratio
 from cohortlens.operators.frames import first_row_by
-from cohortlens.session import checkpoint_if_possible
+from cohortlens.session import checkpointed
 
 
 def choice_feature_columns() -> dict[str, object]:
@@ -212,7 +212,7 @@ def conditional_logit(design: DataFrame, features: Sequence[str] | None = None,
     k = len(features)
     key = ["doctor", "Year"]
     # Checkpointing the design computes its joins once and keeps each pass a plain scan.
-    design = checkpoint_if_possible(design.select(*key, "y", *features))
+    design = checkpointed(design.select(*key, "y", *features))
     beta = np.zeros(k)
     spark = design.sparkSession
     loglik = float("nan")

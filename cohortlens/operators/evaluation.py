@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
 from cohortlens.functions.columns import safe_ratio
-from cohortlens.session import checkpoint_if_possible
+from cohortlens.session import checkpointed
 
 # Row subsets of the prediction file, by the model that produced rf_pred_race.
 SUBSET_ALL = "combined"
@@ -197,10 +197,10 @@ def evaluate(tallies: DataFrame, groups: DataFrame, keys: Sequence[str],
     if materialize:
         # repartition, not coalesce: the tallies' final merge stays spread over the
         # shuffle partitions, and only its result (a few hundred rows) moves to one.
-        tallies = checkpoint_if_possible(tallies.repartition(1))
+        tallies = checkpointed(tallies.repartition(1))
     cells = confusion_cells(tallies, keys)
     if materialize:
-        cells = checkpoint_if_possible(cells.coalesce(1))
+        cells = checkpointed(cells.coalesce(1))
     return Evaluation(keys, tallies, label_levels(tallies, keys),
                       label_problems(tallies, groups, keys), cells)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.referrals import doctor_profiles, specialist_profiles
-from cohortlens.session import checkpoint_if_possible
+from cohortlens.session import checkpointed
 
 PAIR_FEATURES = ("same_sex", "same_race", "birth_gap", "grad_gap")
 # An unknown match counts as none and an unknown gap as 0, which is marked.
@@ -155,7 +155,7 @@ def quad_logit(design: DataFrame, features: Sequence[str] = QUAD_TERMS,
     spark = design.sparkSession
     k = len(features)
     cols = [f"z_{f}" for f in features]
-    design = checkpoint_if_possible(design.select(*cols))
+    design = checkpointed(design.select(*cols))
     beta = np.zeros(k)
     loglik, n, cov, converged = float("nan"), 0, np.full((k, k), np.nan), False
     for _ in range(max_iter):

@@ -25,9 +25,8 @@ def choice_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
     check = choices.choice_set_check(_choices(spark, data_dir))
     path = write_table(check, f"{scratch_path(spark, 'choice_set_check')}/choice_sets",
                        partition_by=["valid"])
-    # Partition values come back as text; restore the declared types.
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType)
-                                             for f in check.schema.fields])
+    # The stated schema keeps the types of partition values and reads an empty table too.
+    return spark.read.schema(check.schema).parquet(path).select(*check.columns)
 
 
 def choice_share_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

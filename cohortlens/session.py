@@ -51,17 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, so that later reads do not recompute it.
 
-
-def checkpoint_if_possible(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` when the session names a checkpoint folder; else return it as is.
-
-    Results are the same either way; without the folder later reads recompute it.
+    A session without that folder gets an error instead of a silent recomputation.
     """
-    return df.checkpoint(eager=True) if has_checkpoint_dir(df.sparkSession) else df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, job: str) -> str:

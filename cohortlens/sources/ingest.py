@@ -161,8 +161,8 @@ def ingest_estimation_quads(spark: SparkSession, raw: DataFrame,
                         .alias("duplicate_of"))
     tagged = out.withColumn("status", F.coalesce(F.col("reason"), F.lit(CLEAN)))
     res = _write_split(spark, tagged, out_dir, "estimation_quads", out.columns)
-    table = spark.read.parquet(res.table_path).select(*out.columns)
-    res.side_tables["quarantine"] = res.table_path
+    # The stated schema also reads a table without any row.
+    table = spark.read.schema(tagged.schema).parquet(res.table_path).select(*out.columns)
     return IngestResult(table, res.clean_path, res.table_path, res.side_tables)
 
 

@@ -65,10 +65,6 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*cols)
 
 
-# Most input files whose per-file offsets (a path and a count each) are broadcast.
-MAX_BROADCAST_FILES = 200_000
-
-
 def with_file_row(df: DataFrame, name: str = "file_row") -> DataFrame:
     """Number rows in file order from 1 over the whole input.
 
@@ -77,18 +73,20 @@ def with_file_row(df: DataFrame, name: str = "file_row") -> DataFrame:
     per-file offsets are a cumulative sum over one small row per file; the rows
     themselves are never gathered or sorted.
     """
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
+    # Files are known by a hash of their path. One hash and one number per file are
+    # small enough to broadcast for millions of files, so the rows stay where they were
+    # read; the planner's own estimate would shuffle every row by file.
+    path = F.col("_metadata.file_path")
+    located = df.select("*", F.xxhash64(path).alias("_file"), path.alias("_path"),
                         F.col("_metadata.row_index").alias("_row_index"))
-    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0))
+    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"),
+                                            F.min("_path").alias("_path"),
+                                            F.max("_path").alias("_last_path"))
+    order = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(order), F.lit(0))
+    offsets = per_file.select("_file", F.when(F.col("_path") == F.col("_last_path"), before)
+                              .otherwise(F.raise_error(F.lit("two input paths share a hash")))
                               .alias("_offset"))
-    # The offsets hold exactly one row per input file, and the file count is known
-    # from the listing. Under the bound they are broadcast, so the rows stay where
-    # they were read; the planner's own estimate of a grouped large scan would
-    # instead shuffle every row by file. Above it the planner chooses the join.
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return located.join(offsets, "_file") \
+    return located.drop("_path").join(F.broadcast(offsets), "_file") \
         .withColumn(name, F.col("_offset") + F.col("_row_index") + F.lit(1)) \
         .drop("_file", "_row_index", "_offset")

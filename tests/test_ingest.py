@@ -108,3 +108,12 @@ def test_csv_reader(spark, workdir):
     assert df.columns == ["hrrnum", "hrrcity", "hrrstate"]
     assert_same_rows(spark_rows(df), [(1, None, None), (2, "b", None), (3, None, "08")],
                      ordered=False)
+
+
+def test_empty_inputs_give_no_rows(spark, sf0001, workdir):
+    from cohortlens.plans import choice_queries, ingest_queries
+    for name in ("estimation_quads", "logit_choices"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(
+            f"{workdir}/{name}.parquet")
+    assert ingest_queries.ingest_estimation_quads(spark, workdir).collect() == []
+    assert choice_queries.choice_set_check(spark, workdir).collect() == []

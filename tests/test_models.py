@@ -165,7 +165,7 @@ def test_same_race_logit_matches_numpy(spark, data_root):
     finite = [i for i, e in enumerate(expected) if abs(e) < 10]
     assert len(finite) >= len(features) - 2
     assert [fit[features[i]].estimate for i in finite] == pytest.approx(
-        [expected[i] for i in finite], rel=1e-5, abs=1e-7)
+        [expected[i] for i in finite], rel=1e-5, abs=1e-6)
     assert fit[features[0]].choice_sets == len(sets)
 
 

@@ -85,7 +85,7 @@ def test_tallies_merge_in_parallel_before_one_partition(spark, sf001, monkeypatc
     from cohortlens.operators import evaluation as ev
     from cohortlens.sources.tables import read_table
     seen = []
-    monkeypatch.setattr(ev, "checkpoint_if_possible", lambda df: seen.append(df) or df)
+    monkeypatch.setattr(ev, "checkpointed", lambda df: seen.append(df) or df)
     ev.evaluate_methods(read_table(spark, sf001, "race_predictions"))
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     single = plan.index("Exchange SinglePartition")
