@@ -58,10 +58,11 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
     def count(number: int) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
 
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)]
     return disclosure.find_personal_data(docs).select(
-        "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
+        "doc_id", *counts[:-1],
         F.sha2(listed(F.filter("spans", is_base)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"))
+        listed(F.col("spans")).alias("spans"), counts[-1])
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
