@@ -6,9 +6,9 @@ headed CSV files. Every reader binds the declared schema by column name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from cohortlens.functions.columns import trim_to_null
 from cohortlens.sources.schemas import SCHEMAS
@@ -37,30 +37,65 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return bind_schema(spark.read.parquet(table_path(data_dir, name)), schema)
 
 
+def _whole_number(text: Column, kind: DataType) -> Column:
+    """Text such as ``12``, ``12.0`` or ``1e+05`` as an integer; a fraction gives null."""
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact).try_cast(kind)
+
+
+def _with_csv_row(raw: DataFrame, name: str) -> DataFrame:
+    """Number CSV rows in file order from 1; files are taken in name order.
+
+    Rows of one split of a file carry consecutive ids, so a row's number is its distance
+    from the split's first id plus the rows of all earlier splits. One row per split is
+    broadcast; the rows themselves stay where they were read.
+    """
+    located = raw.select("*", F.col("_metadata.file_path").alias("_path"),
+                         F.col("_metadata.file_block_start").alias("_start"),
+                         F.monotonically_increasing_id().alias("_id"))
+    earlier = Window.orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = located.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_rows"),
+                                                    F.min("_id").alias("_first")) \
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    return located.join(F.broadcast(splits.drop("_rows")), ["_path", "_start"]) \
+        .withColumn(name, (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("string")) \
+        .drop("_path", "_start", "_id", "_first", "_before")
+
+
 def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
-                      null_tokens: tuple[str, ...] = ("NA",)) -> DataFrame:
+                      null_tokens: tuple[str, ...] = ("NA",), multi_line: bool = False,
+                      bad_values: str = "fail") -> DataFrame:
     """Read a headed CSV: every field as text, trimmed, ``NA`` and blanks as null,
-    then cast by column name. Text such as ``08`` is kept as written until the cast."""
+    then cast by column name. Text such as ``08`` is kept as written until the cast.
+
+    A declared ``row_id`` that the file lacks is filled with the row's place in file
+    order. Fields with line breaks need ``multi_line``, which reads each file in one task;
+    without it such a file fails. A value that does not fit its declared type fails too,
+    unless ``bad_values`` is ``"null"``.
+    """
     raw = spark.read.option("header", True).option("inferSchema", False) \
-        .option("mode", "PERMISSIVE").csv(path)
-    cleaned = []
-    for c in raw.columns:
-        t = trim_to_null(F.col(f"`{c}`"))
-        cleaned.append(F.when(~t.isin(*null_tokens), t).alias(c))
-    raw = raw.select(*cleaned)
+        .option("mode", "FAILFAST").option("columnPruning", False) \
+        .option("escape", '"').option("multiLine", multi_line).csv(path)
     present = {c.lower(): c for c in raw.columns}
+    if "row_id" in {f.name for f in schema.fields} and "row_id" not in present:
+        raw, present["row_id"] = _with_csv_row(raw, "row_id"), "row_id"
     cols = []
     for field in schema.fields:
         source = present.get(field.name.lower())
         if source is None:
             raise ValueError(f"{path} lacks declared column {field.name!r}")
-        value = F.col(f"`{source}`")
-        if not isinstance(field.dataType, StringType):
-            # Whole numbers stored as "8.0" still parse for integer columns.
-            if field.dataType.typeName() in ("integer", "long"):
-                value = value.try_cast("double").try_cast(field.dataType)
-            else:
-                value = value.try_cast(field.dataType)
+        text = trim_to_null(F.col(f"`{source}`"))
+        text = F.when(~text.isin(*null_tokens), text)
+        if isinstance(field.dataType, StringType):
+            value = text
+        elif isinstance(field.dataType, IntegralType):
+            value = _whole_number(text, field.dataType)
+        else:
+            value = text.try_cast(field.dataType)
+        if bad_values != "null" and not isinstance(field.dataType, StringType):
+            problem = F.concat(F.lit(f"column {field.name} holds "), text)
+            value = F.when(text.isNotNull() & value.isNull(),
+                           F.raise_error(problem).cast(field.dataType)).otherwise(value)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlens.operators import referrals
 from cohortlens.sources import ingest
@@ -117,3 +118,46 @@ def test_empty_inputs_give_no_rows(spark, sf0001, workdir):
             f"{workdir}/{name}.parquet")
     assert ingest_queries.ingest_estimation_quads(spark, workdir).collect() == []
     assert choice_queries.choice_set_check(spark, workdir).collect() == []
+
+
+PAIR = StructType([StructField("row_id", LongType()), StructField("npi", LongType()),
+                   StructField("region", IntegerType()), StructField("note", StringType())])
+
+
+def _csv(workdir, text):
+    with open(f"{workdir}/rows.csv", "w") as out:
+        out.write("npi,region,note\n" + text)
+    return f"{workdir}/rows.csv"
+
+
+def test_csv_values_are_read_exactly(spark, workdir):
+    path = _csv(workdir, '9007199254740993,8.0,"says ""yes"", twice"\n1e+05,NA,\n')
+    assert [tuple(r) for r in read_csv_declared(spark, path, PAIR).collect()] == [
+        (1, 9007199254740993, 8, 'says "yes", twice'), (2, 100000, None, None)]
+
+
+def test_csv_values_that_do_not_fit_are_reported(spark, workdir):
+    path = _csv(workdir, "1,8.7,a\n")
+    with pytest.raises(Exception, match="column region holds 8.7"):
+        read_csv_declared(spark, path, PAIR).collect()
+    assert read_csv_declared(spark, path, PAIR, bad_values="null").first().region is None
+
+
+def test_csv_line_breaks_in_fields(spark, workdir):
+    path = _csv(workdir, '1,8,"two\nlines"\n2,9,b\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv_declared(spark, path, PAIR).collect()
+    rows = read_csv_declared(spark, path, PAIR, multi_line=True).collect()
+    assert [(r.row_id, r.note) for r in rows] == [(1, "two\nlines"), (2, "b")]
+
+
+def test_csv_rows_are_numbered_in_file_order_over_splits(spark, workdir):
+    path = _csv(workdir, "".join(f"{i},{i % 7},n{i}\n" for i in range(1, 5001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_csv_declared(spark, path, PAIR)
+        assert found.rdd.getNumPartitions() > 3
+        assert all(r.row_id == r.npi for r in found.collect()) and found.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
