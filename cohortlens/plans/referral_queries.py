@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import cohorts, network, quads, referrals
+from cohortlens.session import scratch_path
+from cohortlens.sources.sinks import write_table
 from cohortlens.sources.tables import read_table, table_path
 
 
@@ -196,3 +198,28 @@ def balance_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def quad_twfe_logit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-way fixed-effects logit on same race and same sex, for each year."""
     return quads.quad_logit_by_year(_quads(spark, data_dir), _initial(spark, data_dir))
+
+
+def build_estimation_quads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw quads from the initial referrals and write them as an ``estimation_quads`` table."""
+    path = write_table(quads.draw_quads(_initial(spark, data_dir)),
+                       table_path(scratch_path(spark, "quads"), "estimation_quads"))
+    return spark.read.parquet(path)
+
+
+def connected_referral_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of doctors and specialists within which fixed effects can be compared."""
+    return network.connected_referral_sets(_full(spark, data_dir))
+
+
+def mover_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral ties of moving doctors by year since the move."""
+    return network.mover_event_study(_full(spark, data_dir), _initial(spark, data_dir))
+
+
+def referral_race_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly referral flows by race; each provider's race and its source are written too."""
+    races = network.provider_races(read_table(spark, data_dir, "race_roster"),
+                                   read_table(spark, data_dir, "race_predictions"))
+    path = write_table(races, f"{scratch_path(spark, 'race_flows')}/provider_races")
+    return network.referral_race_flows(_full(spark, data_dir), spark.read.parquet(path))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from cohortlens.functions.columns import trim_to_null
 from cohortlens.sources.schemas import SCHEMAS
 
 
@@ -40,7 +39,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def _whole_number(text: Column, kind: DataType) -> Column:
     """Text such as ``12``, ``12.0`` or ``1e+05`` as an integer; a fraction gives null."""
     exact = text.try_cast("decimal(38,10)")
-    return F.when(exact == F.floor(exact), exact).try_cast(kind)
+    # The decimal would round these to a whole number.
+    finer = text.rlike(r"(?i)e-|\.[0-9]{10}[0-9]*[1-9]")
+    return F.when((exact == F.floor(exact)) & ~finer, exact).try_cast(kind)
+
+
+def _fraction(text: Column, kind: DataType) -> Column:
+    """Text as a floating number; type suffixes and numbers out of range give null."""
+    value = text.try_cast(kind)
+    return F.when(~text.rlike("[0-9.][dDfF]$")
+                  & ~(text.rlike("[0-9]") & (F.abs(value) == float("inf"))), value)
 
 
 def _with_csv_row(raw: DataFrame, name: str) -> DataFrame:
@@ -71,7 +79,8 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
     A declared ``row_id`` that the file lacks is filled with the row's place in file
     order. Fields with line breaks need ``multi_line``, which reads each file in one task;
     without it such a file fails. A value that does not fit its declared type fails too,
-    unless ``bad_values`` is ``"null"``.
+    unless ``bad_values`` is ``"null"``, or ``"report"``, which names the row's bad values
+    in a further column ``problems`` (null: none).
     """
     raw = spark.read.option("header", True).option("inferSchema", False) \
         .option("mode", "FAILFAST").option("columnPruning", False) \
@@ -79,24 +88,27 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
     present = {c.lower(): c for c in raw.columns}
     if "row_id" in {f.name for f in schema.fields} and "row_id" not in present:
         raw, present["row_id"] = _with_csv_row(raw, "row_id"), "row_id"
-    cols = []
+    cols, problems = [], []
     for field in schema.fields:
         source = present.get(field.name.lower())
         if source is None:
             raise ValueError(f"{path} lacks declared column {field.name!r}")
-        text = trim_to_null(F.col(f"`{source}`"))
-        text = F.when(~text.isin(*null_tokens), text)
+        text = F.btrim(F.col(f"`{source}`"), F.lit(" \t"))
+        text = F.when(~text.isin("", *null_tokens), text)
         if isinstance(field.dataType, StringType):
-            value = text
-        elif isinstance(field.dataType, IntegralType):
-            value = _whole_number(text, field.dataType)
-        else:
-            value = text.try_cast(field.dataType)
-        if bad_values != "null" and not isinstance(field.dataType, StringType):
-            problem = F.concat(F.lit(f"column {field.name} holds "), text)
-            value = F.when(text.isNotNull() & value.isNull(),
-                           F.raise_error(problem).cast(field.dataType)).otherwise(value)
+            cols.append(text.alias(field.name))
+            continue
+        read = _whole_number if isinstance(field.dataType, IntegralType) else _fraction
+        value = read(text, field.dataType)
+        bad = text.isNotNull() & value.isNull()
+        problem = F.concat(F.lit(f"column {field.name} holds "), text)
+        problems.append(F.when(bad, problem))
+        if bad_values == "fail":
+            value = F.when(bad, F.raise_error(problem).cast(field.dataType)).otherwise(value)
         cols.append(value.alias(field.name))
+    if bad_values == "report":
+        found = F.concat_ws("; ", *problems)
+        cols.append(F.when(found != "", found).alias("problems"))
     return raw.select(*cols)
 
 

@@ -3,13 +3,15 @@ text normalisation, file-order numbering and the CSV reader."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlens.operators import referrals
 from cohortlens.sources import ingest
-from cohortlens.sources.schemas import ESTIMATION_QUADS, FULL_REFERRALS, HRR_AREAS
+from cohortlens.sources.schemas import ESTIMATION_QUADS, FULL_REFERRALS, HRR_AREAS, SCHEMAS
 from cohortlens.sources.tables import read_csv_declared, table_path, with_file_row
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -161,3 +163,35 @@ def test_csv_rows_are_numbered_in_file_order_over_splits(spark, workdir):
         assert all(r.row_id == r.npi for r in found.collect()) and found.count() == 5000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_import_quarantines_values_that_do_not_fit(spark, workdir):
+    # The ids and values are made up for this test.
+    header = "Year,doctor,specialist,doc_hrr,spec_hrr,num_ref\n"
+    path = f"{workdir}/rows.csv"
+    with open(path, "w") as out:
+        out.write(header + "2010,9007199254740993,2, 7\t,NA,0.1\n2011,1,2,8.7,3,1\n"
+                  "2012,1,2,8.00000000001,3,1d\n2013,1,2,1e+02,3,1e999\n2014,1,2,9,3,NaN\n")
+    found = ingest.import_csv(spark, path, "full_referrals", f"{workdir}/out")
+    rows = sorted(found.clean.collect(), key=lambda r: r.Year)
+    assert tuple(rows[0]) == (9007199254740993, 2, 2010, 7, None, 0.1)
+    assert [r.Year for r in rows] == [2010, 2014]
+    assert {r.Year: r.problems for r in found.quarantine(spark).collect()} == {
+        2011: "column doc_hrr holds 8.7",
+        2012: "column doc_hrr holds 8.00000000001; column num_ref holds 1d",
+        2013: "column num_ref holds 1e999"}
+
+
+def test_csv_import_numbers_quarantined_rows_too(spark, workdir):
+    # Odd text in quotes, made up for this test.
+    names = [f.name for f in SCHEMAS["initial_referrals"].fields if f.name != "row_id"]
+    blank = dict.fromkeys(names, "")
+    rows = [{**blank, "doctor": "1", "spec_spec": '" a, ""b""\nc "'},
+            {**blank, "doctor": "x"}, {**blank, "doctor": "3", "spec_spec": "NA"}]
+    os.mkdir(f"{workdir}/in")
+    for number, part in enumerate((rows[:1], rows[1:])):
+        with open(f"{workdir}/in/part-{number}.csv", "w") as out:
+            out.write("\n".join([",".join(names), *[",".join(r.values()) for r in part], ""]))
+    found = ingest.import_csv(spark, f"{workdir}/in", "initial_referrals", f"{workdir}/out").clean
+    assert sorted((r.row_id, r.doctor, r.spec_spec) for r in found.collect()) == [
+        (1, 1, 'a, "b"\nc'), (3, 3, None)]

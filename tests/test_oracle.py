@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.operators import choices, cohorts, evaluation, network, referrals
+from cohortlens.operators import choices, cohorts, evaluation, network, quads, referrals
 from cohortlens.plans import (choice_queries, evaluation_queries, ingest_queries, jobs,
                               referral_queries, stream_queries)
 from cohortlens.sources import ingest
@@ -30,6 +30,8 @@ CASES = [
     (referral_queries.degree_distribution, network.DEGREE_DISTRIBUTION_SQL),
     (referral_queries.region_referral_flows, network.REGION_REFERRAL_FLOWS_SQL),
     (referral_queries.region_retention, network.REGION_RETENTION_SQL),
+    (referral_queries.mover_event_study, network.MOVER_EVENT_STUDY_SQL),
+    (referral_queries.referral_race_flows, network.REFERRAL_RACE_FLOWS_SQL),
     (referral_queries.doctor_profiles, referrals.DOCTOR_PROFILES_SQL),
     (referral_queries.specialist_profiles, referrals.SPECIALIST_PROFILES_SQL),
     (referral_queries.specialist_quality, referrals.SPECIALIST_QUALITY_SQL),
@@ -93,6 +95,38 @@ def test_matches_duckdb(spark, data_root, folder, query, sql):
     assert_same_rows(spark_rows(df), expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drawn_quads_match_duckdb(spark, data_root, folder):
+    found = referral_queries.build_estimation_quads(spark, f"{data_root}/{folder}")
+    assert found.select("quad_id").distinct().count() == found.count()
+    _, expected = duckdb_rows(f"{data_root}/{folder}", quads.DRAWN_QUADS_SQL)
+    assert_same_rows(spark_rows(found.drop("quad_id")), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_connected_sets_match_a_search_from_each_provider(spark, data_root, folder):
+    _, links = duckdb_rows(f"{data_root}/{folder}", referrals.SAME_REGION_REFERRALS_SQL)
+    neighbours = {}
+    for doctor, specialist, *_ in links:
+        neighbours.setdefault(("doctor", doctor), set()).add(("specialist", specialist))
+        neighbours.setdefault(("specialist", specialist), set()).add(("doctor", doctor))
+    expected, seen = [], set()
+    for start in neighbours:
+        if start in seen:
+            continue
+        reached, waiting = {start}, [start]
+        while waiting:
+            new = neighbours[waiting.pop()] - reached
+            reached |= new
+            waiting += new
+        seen |= reached
+        doctors = [npi for role, npi in reached if role == "doctor"]
+        expected += [(*provider, min(doctors), len(doctors), len(reached) - len(doctors))
+                     for provider in reached]
+    found = referral_queries.connected_referral_sets(spark, f"{data_root}/{folder}")
+    assert_same_rows(spark_rows(found), expected)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_mcnemar_statistic_matches_duckdb(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
