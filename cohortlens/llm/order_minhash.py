@@ -38,15 +38,25 @@ def _runs(tokens: Column) -> Column:
 
 def _numbered(runs: Column) -> Column:
     """Runs hashed anew with their occurrence number, in order of the new hash."""
-    def number(hashes: Column, i: Column) -> Column:
-        own = F.get(hashes, i)
-        # Equal runs lie side by side, in the order of the text.
-        return F.when(own == F.get(hashes, i - 1), i + 2 - F.array_position(hashes, own)) \
-            .otherwise(F.lit(1).cast("long"))
-
-    return bound(F.transform(runs, _hash), lambda hashes: F.sort_array(F.transform(
-        runs, lambda run, i: _with_place(
-            F.xxhash64(_hash(run), number(hashes, i)), run.bitwiseAND(F.lit(_PLACES))))))
+    def numbered(run: Column, number: Column) -> Column:
+        return _with_place(F.xxhash64(_hash(run), number.cast("long")),
+                           run.bitwiseAND(F.lit(_PLACES)))
+
+    def is_first(run: Column, i: Column) -> Column:
+        return (i == 0) | (_hash(run) != _hash(F.get(runs, i - 1)))
+
+    def later_ones(repeats: Column) -> Column:
+        # The first of equal runs is no repeat, so neighbouring repeats are equal.
+        starts = F.filter(repeats, lambda r, k: (k == 0) | (F.get(repeats, k - 1) != r - 1))
+        ends = F.filter(repeats, lambda r, k: F.coalesce(F.get(repeats, k + 1) != r + 1, F.lit(True)))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.transform(
+            F.sequence(start, end), lambda i: numbered(F.get(runs, i), i - start + 2))))
+
+    # Equal runs lie side by side, in the order of the text.
+    firsts = F.transform(F.filter(runs, is_first), lambda run: numbered(run, F.lit(1)))
+    repeats = F.filter(F.sequence(F.lit(0), F.size(runs) - 1),
+                       lambda i: ~is_first(F.get(runs, i), i))
+    return F.sort_array(F.concat(firsts, bound(repeats, later_ones)))
 
 
 def _bin(value: Column) -> Column:
