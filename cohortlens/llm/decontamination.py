@@ -2,13 +2,19 @@
 
 Each fixed mask looks at some of ten consecutive words and ignores the others, so that a
 changed word leaves many hashes intact. The masked hashes of the documents are joined with
-those of the items. A hit fixes how document and item align; around it, the best run of
-aligned words is one where matches outweigh changes four to one. The run counts if it is
-long enough.
+those of the items. A hit fixes how document and item align. The overlap counts if most of
+the item's words match, or, for a part of a longer item, if its best run of aligned words is
+long enough; in that run matches outweigh changes four to one.
+
+An item too short for these masks is looked for as a whole, with masks of its own length that
+each ignore another third of it. One changed word is thus always found. In items of fewer
+than six words no word may change.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,12 @@ from cohortlens.llm.licenses import NOT_WORD
 # A one marks a word that counts. The second mask mirrors the first.
 MASKS = ("1101100101", "1010011011")
 SPAN = len(MASKS[0])
+# Items of this many words and more are seen through the masks above.
+LONG_ITEM = SPAN + 1
+LEAST_CHANGEABLE_WORDS = 6
+# The share of an item's words that must match for the whole item to count.
+LEAST_SHARE = 0.7
+# The words of a passage that counts even if it is a small part of its item.
 LEAST_MATCHING_WORDS = 12
 CHANGE_COST = 4
 # A hash with its item and place takes some 40 bytes.
@@ -29,24 +41,36 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
 
 
-def masked_hashes(tokens: Column) -> Column:
-    """Hashes of all windows under the first mask, then of all under the second."""
-    def under(mask: str, number: int, hashes: Column) -> Column:
+def _masks(length: int) -> tuple[str, ...]:
+    """The masks for items of a length; from ``LONG_ITEM`` on they are the same."""
+    if length >= LONG_ITEM:
+        return MASKS
+    if length < LEAST_CHANGEABLE_WORDS:
+        return ("1" * length,)
+    cuts = [length * third // 3 for third in range(4)]
+    return tuple("1" * a + "0" * (b - a) + "1" * (length - b) for a, b in zip(cuts, cuts[1:]))
+
+
+def masked_hashes(tokens: Column, masks: tuple[str, ...] = MASKS) -> Column:
+    """Hashes of all windows under the first mask, then of all under the next."""
+    span = len(masks[0])
+
+    def under(mask: str, hashes: Column) -> Column:
         counted = [i for i, mark in enumerate(mask) if mark == "1"]
-        starts = F.sequence(F.lit(0), F.size(hashes) - SPAN)
+        starts = F.sequence(F.lit(0), F.size(hashes) - span)
         return F.transform(starts, lambda s: F.xxhash64(
-            F.lit(number), *[F.get(hashes, s + i) for i in counted]))
+            F.lit(int(f"1{mask}", 2)), *[F.get(hashes, s + i) for i in counted]))
 
     return bound(F.transform(tokens, lambda t: F.xxhash64(t)), lambda hashes: F.when(
-        F.size(hashes) >= SPAN, F.concat(*[under(m, n, hashes) for n, m in enumerate(MASKS)]))
+        F.size(hashes) >= span, F.concat(*[under(m, hashes) for m in masks]))
         .otherwise(F.array().cast("array<bigint>")))
 
 
-def _hashed(rows: DataFrame, *columns: str) -> DataFrame:
+def _hashed(rows: DataFrame, length: int, *columns: str) -> DataFrame:
     """One row for each masked hash, with the place of its window in the text."""
-    place = F.when(F.col("at") * 2 < F.col("hashes"), F.col("at")) \
-        .otherwise(F.col("at") - F.col("hashes") / 2).cast("int")
-    return (rows.withColumn("all", masked_hashes(F.col("tokens")))
+    masks = _masks(length)
+    place = (F.col("at") % (F.col("hashes") / len(masks)).cast("int")).cast("int")
+    return (rows.withColumn("all", masked_hashes(F.col("tokens"), masks))
             .select(*columns, F.size("all").alias("hashes"), F.posexplode("all").alias("at", "hash"))
             .select(*columns, "hash", place.alias("place")))
 
@@ -78,19 +102,26 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_column: str =
     """Overlaps of different texts with benchmark items: the best one for each pair.
 
     Returns ``text_key`` (see ``text_key``), ``item_id``, the overlap's first word in the
-    text, its number of words and how many of them match. Texts and items with fewer than
-    ten words, null ones included, overlap with nothing.
+    text, its number of words and how many of them match. Texts and items without words,
+    null ones included, overlap with nothing.
     """
     items = benchmark.select(F.col(item_column).alias("item_id"),
                              normal_words(F.col(item_text_column)).alias("item_tokens"))
-    seeds = _hashed(items.withColumnRenamed("item_tokens", "tokens"), "item_id") \
+    length = F.least(F.size("item_tokens"), F.lit(LONG_ITEM))
+    lengths = [row[0] for row in items.select(length).distinct().collect() if row[0] > 0]
+    seeds = reduce(DataFrame.union, [
+        _hashed(items.where(length == n).withColumnRenamed("item_tokens", "tokens"), n, "item_id")
+        .withColumn("unchanged", F.lit(n < LEAST_CHANGEABLE_WORDS))
+        for n in lengths or [LONG_ITEM]]) \
         .withColumnRenamed("place", "item_place").distinct().checkpoint()
     texts = docs.select(text_key(F.col(text_column)).alias("text_key"),
                         normal_words(F.col(text_column)).alias("tokens"))
-    hits = (_hashed(texts, "text_key")
-            .join(broadcast_if_small(seeds, MOST_BROADCAST_HASHES), "hash")
-            .select("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-            .distinct().checkpoint())
+    hashed = reduce(DataFrame.union, [_hashed(texts, n, "text_key") for n in lengths or [LONG_ITEM]])
+    # Where no word may change, all hits are equal and the first one will do.
+    shift = F.col("place") - F.col("item_place")
+    hits = (hashed.join(broadcast_if_small(seeds, MOST_BROADCAST_HASHES), "hash")
+            .groupBy("text_key", "item_id", F.when(~F.col("unchanged"), shift).alias("way"))
+            .agg(F.min(shift).alias("shift")).drop("way").checkpoint())
 
     # Only texts with a hit are aligned, once for each way that they meet an item.
     held = hits.select("text_key").distinct()
@@ -104,13 +135,23 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_column: str =
     length = F.least(F.size("item_tokens") - skipped, F.size("tokens") - first)
     same = F.zip_with(F.slice("tokens", first + 1, length),
                       F.slice("item_tokens", skipped + 1, length), lambda a, b: a == b)
-    return (aligned.select("text_key", "item_id", first.alias("first"), _best_run(same).alias("run"))
-            .where(F.col("run.best_matching") >= LEAST_MATCHING_WORDS)
-            .groupBy("text_key", "item_id")
-            .agg(F.max(F.struct(
-                F.col("run.best_matching").alias("matching_words"),
-                (F.col("run.best_end") - F.col("run.best_first")).alias("n_words"),
-                (F.col("first") + F.col("run.best_first")).alias("first_word"))).alias("found"))
+    aligned = aligned.select("text_key", "item_id", first.alias("first"), same.alias("same"),
+                             F.size("item_tokens").alias("item_words"))
+    matching = F.size(F.filter("same", lambda s: s))
+    start = (F.array_position("same", F.lit(True)) - 1).cast("int")
+    end = (F.size("same") + 1 - F.array_position(F.reverse("same"), F.lit(True))).cast("int")
+
+    def overlap(matching: Column, start: Column, end: Column) -> Column:
+        return F.struct(matching.alias("matching_words"), (end - start).alias("n_words"),
+                        (F.col("first") + start).alias("first_word"))
+
+    run = F.col("run")
+    found = F.when(matching >= F.col("item_words") * LEAST_SHARE, overlap(matching, start, end)) \
+        .when(run["best_matching"] >= LEAST_MATCHING_WORDS,
+              overlap(run["best_matching"], run["best_first"], run["best_end"]))
+    return (aligned.withColumn("run", _best_run(F.col("same")))
+            .select("text_key", "item_id", found.alias("found")).where(F.col("found").isNotNull())
+            .groupBy("text_key", "item_id").agg(F.max("found").alias("found"))
             .select("text_key", "item_id", "found.first_word", "found.n_words",
                     "found.matching_words"))
 

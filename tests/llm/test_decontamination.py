@@ -46,3 +46,17 @@ def test_clean_documents_stay_as_they_are(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 8, 9, 10]
     assert remove_contaminated(docs.limit(0), benchmark).count() == 0
     assert remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_one_changed_word_hides_no_short_item(spark):
+    rng = random.Random(8)
+    items = {n: [f"{rng.choice(VOCABULARY)}of{n}" for _ in range(n)] for n in (1, 3, 6, 9, 10, 11, 15, 16)}
+    docs = [(n, -1, items[n]) for n in items]
+    docs += [(n, at, items[n][:at] + ["changed"] + items[n][at + 1:]) for n in items for at in range(n)]
+    rows = [(n, at, " ".join(["before"] * 12 + words + ["after"] * 12)) for n, at, words in docs]
+    found = find_contamination(
+        spark.createDataFrame(rows, "n int, at int, text string")
+        .selectExpr("struct(n, at) AS doc_id", "text"),
+        spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id int, text string"))
+    pairs = {(r.doc_id.n, r.doc_id.at): (r.item_id, r.matching_words) for r in found.collect()}
+    assert pairs == {(n, at): (n, n - (at >= 0)) for n, at, _ in docs if at < 0 or n >= 6}
