@@ -1,7 +1,7 @@
 """Find license statements in texts with ordered signature rules.
 
-A text is first reduced to its words. Each license family names a keyword, and only the
-rules of families whose keyword occurs in the text are tried. The rules are regular
+A text is first reduced to its words. Each rule names a keyword that all its matches hold,
+and only the rules whose keyword occurs in the text are tried. The rules are regular
 expressions over the words, built from the families' names, versions and short ids in
 four forms of statement, from a machine-readable tag down to a bare mention. Where
 detections overlap, one that lies inside another is dropped; of two that cover the same
@@ -23,7 +23,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # label, keyword, name as a pattern over words, short id as a pattern, versions
 FAMILIES = (
     ("apache", "apache", "apache (?:software )?licen[sc]e", "apache", ("1.0", "1.1", "2.0")),
-    ("mit", "mit", "(?:mit|expat) licen[sc]e", "mit", ()),
+    ("mit", "mit", "mit licen[sc]e", "mit", ()),
+    ("mit", "expat", "expat licen[sc]e", "mit", ()),
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e", "bsd", ()),
     ("bsd-2-clause", "bsd", "(?:bsd 2 clause|simplified bsd)(?: licen[sc]e)?", "bsd 2 clause", ()),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|(?:new|modified) bsd)(?: licen[sc]e)?",
@@ -31,7 +32,8 @@ FAMILIES = (
     ("gpl", "gpl", "(?:gnu )?gpl(?: licen[sc]e)?", "gpl", ("1.0", "2.0", "3.0")),
     ("gpl", "general public", "(?:gnu )?general public licen[sc]e", "gpl", ("1.0", "2.0", "3.0")),
     ("lgpl", "lgpl", "(?:gnu )?lgpl(?: licen[sc]e)?", "lgpl", ("2.0", "2.1", "3.0")),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public licen[sc]e", "lgpl",
+    ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e", "lgpl", ("2.0", "2.1", "3.0")),
+    ("lgpl", "library", "(?:gnu )?library general public licen[sc]e", "lgpl",
      ("2.0", "2.1", "3.0")),
     ("agpl", "agpl", "(?:gnu )?agpl(?: licen[sc]e)?", "agpl", ("1.0", "3.0")),
     ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e", "agpl", ("1.0", "3.0")),
@@ -72,7 +74,8 @@ CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 # Forms of statement: a template for the pattern, its priority and the score it gives.
 GRANT = ("(?:licen[sc]ed|released|distributed|published|available|provided) under "
          "(?:the |an? )?(?:terms of (?:the )?)?(?:gnu )?{name}")
-FORMS = (("spdx licen[sc]e identifier {short}", 4, 1.0), (GRANT, 3, 0.95), ("{name}", 1, 0.6))
+TAG = "identifier "
+FORMS = ((f"spdx licen[sc]e {TAG}{{short}}", 4, 1.0), (GRANT, 3, 0.95), ("{name}", 1, 0.6))
 
 
 def _families() -> list[tuple]:
@@ -88,8 +91,9 @@ def _families() -> list[tuple]:
 def rules() -> list[tuple[str, str, str, int, float]]:
     """Every rule: label, keyword, pattern over the words, priority and score."""
     found = []
-    for label, keyword, name, short, versions in _families():
+    for label, name_keyword, name, short, versions in _families():
         for form, priority, score in FORMS:
+            keyword = TAG + short if "{short}" in form else name_keyword
             pattern = form.format(name=f"(?:{name})", short=short)
             found.append((label, keyword, pattern, priority, score))
             for version in versions:
@@ -99,7 +103,8 @@ def rules() -> list[tuple[str, str, str, int, float]]:
                               f"{pattern}(?: licen[sc]e)?(?: international| generic)?"
                               f"(?: version| v| ver)? v?{number}(?: or later| only)?",
                               priority + 1, min(1.0, score + 0.2)))
-    return found
+    # Families with several names share the rules for their short id.
+    return list(dict.fromkeys(found))
 
 
 def word_line(text: Column) -> Column:
@@ -155,10 +160,13 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     every_rule = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(
         rule, ("label", "keyword", "pattern", "priority", "score"))]) for rule in rules()])
     keywords = sorted({rule[1] for rule in rules()})
+    tags = F.array(*[F.lit(k) for k in keywords if k.startswith(TAG)])
+    names = F.array(*[F.lit(k) for k in keywords if not k.startswith(TAG)])
     rows = packed(docs, line=word_line(F.col(text_column)))
     # Keywords are looked up in plain lower case, which can only admit a rule too many.
     rows = rows.withColumn("keywords", bound(F.lower("line"), lambda line: F.filter(
-        F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(line, k))))
+        F.when(F.contains(line, F.lit(TAG)), F.concat(tags, names)).otherwise(names),
+        lambda k: F.contains(line, k))))
     phrases = [_phrase_places(F.col("line"), phrase, label) for phrase, label in PHRASES.items()]
     gated = F.filter(every_rule.cast(rule_type),
                      lambda r: F.array_contains(F.col("keywords"), r["keyword"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -47,3 +48,24 @@ def test_empty_table(spark):
 
 def test_there_are_hundreds_of_rules():
     assert len(rules()) > 300 and all(re.compile(rule[2]) for rule in rules())
+
+
+def example(pattern, rng):
+    """A text that the pattern matches, with its choices made at random."""
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        chosen = "" if group[2] and rng.random() < 0.5 else rng.choice(group[1].split("|"))
+        pattern = pattern[:group.start()] + chosen + pattern[group.end():]
+    pattern = pattern.replace("[0-9]{2}", "07").replace("[sc]", rng.choice("sc"))
+    return re.sub(r"(.)\?", lambda m: rng.choice(["", m[1]]), pattern)
+
+
+def test_every_rule_finds_its_statements(spark):
+    rng = random.Random(5)
+    texts = []
+    for label, keyword, pattern, *_ in rules():
+        made = [example(pattern, rng) for _ in range(30)]
+        assert all(re.fullmatch(pattern, text) and keyword in text for text in made), pattern
+        texts.append((label, made[0]))
+    found = scan_licenses(spark.createDataFrame(texts, "label string, text string"))
+    missed = found.where(~F.exists("detections", lambda d: d["label"] == F.col("label")))
+    assert [(r.label, r.text, r.detections) for r in missed.collect()] == []
