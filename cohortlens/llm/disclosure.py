@@ -6,7 +6,8 @@ nearly always beside the same entity, reveals that entity even after it has been
 How much it reveals is the pointwise mutual information of term and entity over all
 documents, as a share of the entity's own information content: at 1 the term occurs only
 where the entity does. Terms above the lower threshold are generalised to a placeholder,
-those above the upper one are removed.
+those above the upper one are removed, also in texts that do not hold the entity: there the
+term still points to it.
 """
 
 from __future__ import annotations
@@ -83,10 +84,14 @@ def personal_spans(text: Column) -> Column:
         _spans(text, "phone", PHONE, some & F.contains(text, F.lit("+")), _is_phone)))
 
 
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(F.filter(
+        F.split(text, TERM_SPLIT), lambda t: F.char_length(t) >= SHORTEST_TERM))
+
+
 def _revealing_terms(rows: DataFrame) -> DataFrame:
-    """Terms that reveal an entity: entity, term and the share revealed, one row a pair."""
-    distinct_terms = F.array_distinct(F.filter(
-        F.split(F.col("text"), TERM_SPLIT), lambda t: F.char_length(t) >= SHORTEST_TERM))
+    """Terms that reveal an entity, with the largest share that each reveals of one."""
+    distinct_terms = _distinct_terms(F.col("text"))
     # An entity's own parts are no evidence against it.
     own = F.flatten(F.transform("spans", lambda s: F.split(s["value"], TERM_SPLIT)))
     beside = (rows.where(F.size("spans") > 0)
@@ -114,7 +119,7 @@ def _revealing_terms(rows: DataFrame) -> DataFrame:
                    / (F.col("term_docs") * F.col("entity_docs")))
     return (pairs.join(term_docs, "term").crossJoin(F.broadcast(total))
             .where(F.col("all_docs") > F.col("entity_docs"))
-            .select("entity", "term", (shared / information).alias("revealed"))
+            .groupBy("term").agg(F.max(shared / information).alias("revealed"))
             .where(F.col("revealed") >= GENERALISE_AT))
 
 
@@ -132,16 +137,15 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     rows = rows.withColumn("entities", F.array_sort(F.array_distinct(
         F.transform("spans", lambda s: F.lower(s["value"])))))
     revealing = _revealing_terms(rows).checkpoint()
-    # Rows look up their terms by the set of entities they hold, which keeps each row single.
-    sets = rows.where(F.size("entities") > 0).select("entities").distinct()
-    by_set = (sets.withColumn("entity", F.explode("entities"))
-              .join(broadcast_if_small(revealing), "entity")
-              .groupBy("entities", "term").agg(F.max("revealed").alias("revealed"))
-              .groupBy("entities")
-              .agg(F.map_from_entries(F.collect_list(F.struct("term", "revealed")))
-                   .alias("terms")).checkpoint())
-    joined = (rows.withColumnRenamed("entities", "held")
-              .join(broadcast_if_small(by_set, 10_000), F.col("held") == F.col("entities"), "left"))
+    # Copies share their terms. Only texts that hold a revealing term are listed.
+    by_text = (rows.select(F.xxhash64("text").alias("copy"),
+                           F.explode(_distinct_terms(F.col("text"))).alias("term"))
+               .join(broadcast_if_small(revealing), "term")
+               .groupBy("copy")
+               .agg(F.map_from_entries(F.collect_set(F.struct("term", "revealed")))
+                    .alias("terms")).checkpoint())
+    joined = rows.drop("entities").join(broadcast_if_small(by_text),
+                                        F.xxhash64("text") == F.col("copy"), "left")
 
     terms = F.filter(matches(F.col("text"), F.lit(TERM)), lambda m:
                      F.map_contains_key(F.col("terms"), m["match"])

@@ -58,5 +58,15 @@ def test_terms_beside_one_entity_are_revealing(spark):
     assert result[100].sanitised_text == rows[6][1]
 
 
+def test_revealing_terms_go_from_texts_without_the_entity(spark):
+    rows = [(i, f"note{i} from Elmstead by rose@example.org today") for i in range(6)]
+    rows += [(6, "nobody was in Elmstead today"), (7, "nobody was in Elmstead today")]
+    rows += [(100 + i, f"another{i} note from nobody by the river was in today") for i in range(900)]
+    result = {r.id: r.sanitised_text for r in find_personal_data(
+        spark.createDataFrame(rows, "id int, text string")).collect()}
+    assert len(result) == len(rows) and not any("Elmstead" in text for text in result.values())
+    assert result[6] == result[7] != rows[6][1] and result[100] == rows[8][1]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "id int, text string")).collect() == []
