@@ -28,7 +28,6 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 TERM_SPLIT = r"[^\p{L}\p{N}]+"
 TERM = r"[\p{L}\p{N}]+"
-SHORTEST_TERM = 4
 # Different texts in which a term must stand beside an entity before it can reveal it.
 LEAST_TEXTS = 3
 GENERALISE_AT = 0.8
@@ -85,8 +84,7 @@ def personal_spans(text: Column) -> Column:
 
 
 def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(F.filter(
-        F.split(text, TERM_SPLIT), lambda t: F.char_length(t) >= SHORTEST_TERM))
+    return F.array_distinct(F.array_remove(F.split(text, TERM_SPLIT), ""))
 
 
 def _revealing_terms(rows: DataFrame) -> DataFrame:
@@ -98,8 +96,9 @@ def _revealing_terms(rows: DataFrame) -> DataFrame:
               .select(F.xxhash64("text").alias("copy"), "entities",
                       F.array_except(distinct_terms, own).alias("terms"))
               .withColumn("entity", F.explode("entities")))
-    entities = (beside.groupBy("entity").agg(F.approx_count_distinct("copy", 0.02).alias("texts"),
-                                             F.count("*").alias("entity_docs"))
+    entities = (beside.groupBy("entity", "copy").agg(F.count("*").alias("docs"))
+                .groupBy("entity").agg(F.count("*").alias("texts"),
+                                       F.sum("docs").alias("entity_docs"))
                 .where(F.col("texts") >= LEAST_TEXTS).checkpoint())
     pairs = (beside.join(broadcast_if_small(entities), "entity")
              .withColumn("term", F.explode("terms"))

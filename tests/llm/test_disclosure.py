@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from cohortlens.llm.disclosure import KINDS, find_personal_data
 
 PATTERNS = {
@@ -53,7 +55,7 @@ def test_terms_beside_one_entity_are_revealing(spark):
     result = {r.id: r for r in find_personal_data(
         spark.createDataFrame(rows, "id int, text string")).collect()}
     terms = {s.value for r in result.values() for s in r.spans if s.kind == KINDS.index("term")}
-    assert terms == {"Elmstead"}
+    assert terms == {"Elmstead", "of"}
     assert "Elmstead" not in result[0].sanitised_text and "gardener" in result[0].sanitised_text
     assert result[100].sanitised_text == rows[6][1]
 
@@ -68,5 +70,14 @@ def test_revealing_terms_go_from_texts_without_the_entity(spark):
     assert result[6] == result[7] != rows[6][1] and result[100] == rows[8][1]
 
 
+def test_short_names_in_three_texts_are_revealing(spark):
+    frame = spark.range(12_000).selectExpr(
+        "id", "lpad(hex(id % 4000), 3, '0') AS name",
+        "concat('note', id, ' for ', name, ' at box', id % 4000, '@example.org') AS text")
+    kept = find_personal_data(frame).where(F.col("sanitised_text").contains(
+        F.concat(F.lit(" "), "name", F.lit(" "))))
+    assert kept.count() == 0
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "id int, text string")).collect() == []
