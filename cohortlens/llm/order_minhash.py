@@ -4,7 +4,8 @@ A text is seen as its runs of two words, each numbered by how often it has occur
 far. A hash deals the numbered runs to 64 bins and ranks them. The two smallest of each
 bin are taken in the order in which they stand in the text, and hashed together. Two texts
 agree in a bin if they share both runs, in the same order; the share of such bins falls
-with every insertion, deletion or move.
+with every insertion, deletion or move. A bin that was dealt fewer than two runs, as most
+are in a short text, takes the two smallest of the whole text under a hash of its own.
 """
 
 from __future__ import annotations
@@ -68,32 +69,47 @@ def _smallest_two(runs: Column) -> Column:
     return F.filter(runs, lambda run, i: (i < 2) | (_bin(run) != _bin(F.get(runs, i - 2))))
 
 
-def _tuples(runs: Column) -> Column:
-    """For each bin that has a run: its number and the hash of its runs in text order."""
-    def first_of_bin(run: Column, i: Column) -> Column:
-        return (i == 0) | (_bin(run) != _bin(F.get(runs, i - 1)))
+def _entry(number: Column, run: Column, other: Column) -> Column:
+    """A bin's number and the hash of its runs in text order; ``other`` may be null."""
+    ahead = run.bitwiseAND(F.lit(_PLACES)) < other.bitwiseAND(F.lit(_PLACES))
+    hashed = F.when(other.isNull(), F.xxhash64(_hash(run))) \
+        .when(ahead, F.xxhash64(_hash(run), _hash(other))) \
+        .otherwise(F.xxhash64(_hash(other), _hash(run)))
+    return F.concat(F.lpad(F.hex(number), 2, "0"),
+                    F.substring(F.lpad(F.hex(hashed), 16, "0"), 9, 8))
+
+
+def _from_all(runs: Column, number: Column) -> Column:
+    """The entry of a bin that chooses from all runs."""
+    ranked = F.transform(runs, lambda run: _with_place(
+        F.xxhash64(_hash(run), number), run.bitwiseAND(F.lit(_PLACES))))
+    return bound(ranked, lambda every: bound(F.array_min(every), lambda least: _entry(
+        number, least, F.array_min(F.filter(every, lambda run: run > least)))))
 
-    def entry(run: Column, i: Column) -> Column:
-        other = F.get(runs, i + 1)
-        paired = F.coalesce(_bin(other) == _bin(run), F.lit(False))
-        ahead = run.bitwiseAND(F.lit(_PLACES)) < other.bitwiseAND(F.lit(_PLACES))
-        hashed = F.when(~paired, F.xxhash64(_hash(run))) \
-            .when(ahead, F.xxhash64(_hash(run), _hash(other))) \
-            .otherwise(F.xxhash64(_hash(other), _hash(run)))
-        return F.when(first_of_bin(run, i), F.concat(
-            F.lpad(F.hex(_bin(run)), 2, "0"), F.substring(F.lpad(F.hex(hashed), 16, "0"), 9, 8)))
 
-    return F.filter(F.transform(runs, entry), lambda e: e.isNotNull())
+def _tuples(runs: Column) -> Column:
+    """The entry of every bin, in order of their numbers."""
+    def entries(dealt: Column) -> Column:
+        pairs = F.filter(F.sequence(F.lit(1), F.size(dealt)), lambda i: F.coalesce(
+            _bin(F.get(dealt, i)) == _bin(F.get(dealt, i - 1)), F.lit(False)))
+        full = F.transform(pairs, lambda i: _bin(F.get(dealt, i)))
+        every = F.sequence(F.lit(0).cast("long"), F.lit((1 << BIN_BITS) - 1).cast("long"))
+        return F.array_sort(F.concat(
+            F.transform(pairs, lambda i: _entry(
+                _bin(F.get(dealt, i)), F.get(dealt, i - 1), F.get(dealt, i))),
+            F.transform(F.array_except(every, full), lambda number: _from_all(runs, number))))
+
+    return bound(_smallest_two(runs), entries)
 
 
 def signature(text: Column) -> Column:
-    """The signature of a whole text: an entry of ten hex digits for each filled bin.
+    """The signature of a whole text: an entry of ten hex digits for each bin.
 
     Equal texts have equal signatures. A text without words, or null, has no entries.
     """
     return bound(words(text), lambda tokens: F.when(
         F.size(tokens) > 0, bound(_runs(tokens), lambda runs: bound(
-            _numbered(runs), lambda numbered: bound(_smallest_two(numbered), _tuples))))
+            _numbered(runs), _tuples)))
         .otherwise(F.array().cast("array<string>")))
 
 

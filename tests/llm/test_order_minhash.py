@@ -32,6 +32,17 @@ def test_likeness_falls_with_edits(spark):
     assert same == 1 > near > 0.9 > turned > 0.3 and near > far > none == 0
 
 
+def test_moves_count_in_short_texts(spark):
+    rng = random.Random(9)
+    pairs = []
+    for length in [20] * 20 + [50] * 20:
+        text = [f"w{rng.randrange(5000)}" for _ in range(length)]
+        pairs.append((" ".join(text), " ".join(text[length // 2:] + text[:length // 2])))
+    near = compare(spark, pairs)
+    # About half of all pairs of runs keep their order, less those at the seam.
+    assert 0.3 < sum(near[:20]) / 20 < 0.5 and 0.35 < sum(near[20:]) / 20 < 0.55
+
+
 def test_repeated_words_are_numbered(spark):
     twice, long = compare(spark, [("a b " * 40, "a b " * 80), ("x " * 30_000, "x " * 30_000)])
     assert 0 < twice < 1 and long == 1
