@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (decontamination, disclosure, licenses, line_quality, mixing, passages,
-                            sharding, simhash)
+from cohortlens.llm import (decontamination, disclosure, divergence, licenses, line_quality, mixing,
+                            passages, sharding, simhash, spelling)
 
 SHARDS = 40
 
@@ -112,3 +112,15 @@ def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(docs).select(
         "doc_id", F.col("n_words").cast("long"), (F.col("n_words") - kept).cast("long")
         .alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents with its usual form and root."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return spelling.spelling_variants(docs)
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms typical of each."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("lang", "source", "text")
+    return divergence.source_divergence(docs)
