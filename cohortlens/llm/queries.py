@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (decontamination, disclosure, divergence, licenses, line_quality, mixing,
-                            passages, sharding, simhash, spelling)
+                            passages, sharding, simhash, spelling, toxicity)
 
 SHARDS = 40
 
@@ -83,8 +83,8 @@ FOLDS = 5
 LEAST_QUALITY = 0.3
 
 
-def held_out(doc_id: Column) -> Column:
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+def held_out(doc_id: Column, folds: int = FOLDS, fold: int = 0) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def fit_quality_model(spark: SparkSession, data_dir: str) -> line_quality.LineModel:
@@ -124,3 +124,18 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language diverge, and the terms typical of each."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("lang", "source", "text")
     return divergence.source_divergence(docs)
+
+
+LEAST_TOXICITY = 0.7
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and decision for the whole text of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    unseen = held_out(F.col("doc_id"), 3, 1)
+    model = toxicity.train(docs.select(F.col("doc_id").alias("id"), "text"), labels.where(
+        ~unseen).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")))
+    return (docs.select("doc_id", unseen.alias("held_out"),
+                        toxicity.toxicity_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= LEAST_TOXICITY).cast("int")))
