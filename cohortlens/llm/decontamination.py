@@ -125,11 +125,11 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_column: str =
 
     # Only texts with a hit are aligned, once for each way that they meet an item.
     held = hits.select("text_key").distinct()
+    own = items.withColumnRenamed("item_id", "own_id").checkpoint()
     aligned = (texts.join(broadcast_if_small(held.checkpoint()), "text_key", "left_semi")
                .dropDuplicates(["text_key"]).join(hits, "text_key")
-               .join(broadcast_if_small(items.checkpoint(), 10_000),
-                     hits["item_id"].eqNullSafe(items["item_id"]))
-               .drop(items["item_id"]))
+               .join(broadcast_if_small(own, 10_000),
+                     F.col("item_id").eqNullSafe(F.col("own_id"))))
     skipped = F.greatest(-F.col("shift"), F.lit(0))
     first = F.greatest(F.col("shift"), F.lit(0))
     length = F.least(F.size("item_tokens") - skipped, F.size("tokens") - first)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cohortlens.llm.decontamination import find_contamination, remove_contaminated
+from cohortlens.llm.decontamination import (CHANGE_COST, LEAST_MATCHING_WORDS, LEAST_SHARE,
+                                             contaminated_texts, find_contamination,
+                                             remove_contaminated)
 
 VOCABULARY = [f"word{i}" for i in range(400)]
 
@@ -60,3 +62,54 @@ def test_one_changed_word_hides_no_short_item(spark):
         spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id int, text string"))
     pairs = {(r.doc_id.n, r.doc_id.at): (r.item_id, r.matching_words) for r in found.collect()}
     assert pairs == {(n, at): (n, n - (at >= 0)) for n, at, _ in docs if at < 0 or n >= 6}
+
+
+def plain_overlap(words, item):
+    """The best overlap over all alignments of a document and an item."""
+    best = None
+    for shift in range(1 - len(item), len(words)):
+        same = [words[shift + i] == w for i, w in enumerate(item) if 0 <= shift + i < len(words)]
+        first = max(shift, 0)
+        if sum(same) >= LEAST_SHARE * len(item):
+            start, end = same.index(True), len(same) - same[::-1].index(True)
+            found = sum(same), end - start, first + start
+        else:
+            score, start, top = 0, 0, (0,)
+            for at, match in enumerate(same):
+                if score <= 0:
+                    score, start = 0, at
+                score += 1 if match else -CHANGE_COST
+                if score > top[0]:
+                    top = score, sum(same[start:at + 1]), at + 1 - start, first + start
+            if top[0] == 0 or top[1] < LEAST_MATCHING_WORDS:
+                continue
+            found = top[1:]
+        best = max(best, found) if best else found
+    return best
+
+
+def test_items_with_shared_passages_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    text = lambda n: [rng.choice(VOCABULARY) for _ in range(n)]
+    start, passage = text(11), text(25)
+    items = [start + text(40), start + text(40), text(12) + passage + text(9), passage, text(14)]
+    docs = [text(30) + items[i] + text(30) for i in range(5)]
+    docs += [text(9) + passage[:20] + text(15), start + text(60), items[0][20:45] + items[1][5:30]]
+    for doc in docs[:4]:
+        doc = list(doc)
+        doc[48] = doc[40] = "changed"
+        docs.append(doc)
+    tables = [spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)],
+                                    f"{name} int, text string")
+              for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = find_contamination(*tables).collect()
+    expected = {(d, i): plain_overlap(doc, item) for d, doc in enumerate(docs)
+                for i, item in enumerate(items) if plain_overlap(doc, item)}
+    assert {(r.doc_id, r.item_id): (r.matching_words, r.n_words, r.first_word)
+            for r in found} == expected and len(found) == len(expected)
+
+
+def test_hits_meet_their_own_item_only(spark):
+    docs, benchmark = tables(spark)
+    plan = contaminated_texts(docs, benchmark)._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
