@@ -5,114 +5,93 @@ pure-Python helpers are applied through Arrow-batched pandas UDFs to one row per
 method, after Spark has reduced the predictions to counts. The module is pickled by
 value so that Python workers need no installed copy of the package.
 
-Methods: the regularized incomplete beta function by its continued fraction
-(modified Lentz), the regularized gamma functions by series and continued fraction,
-and quantiles by bisection, which is monotone and exact to double precision.
+A tail probability is the share of a density's area that lies beyond a point. Both parts of
+the area are integrated numerically, each over the stretch where the density matters.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-16
-_TINY = 1e-300
-_MAX_ITER = 200_000
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b) for a, b > 0."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+# Places and weights that integrate a smooth piece exactly up to rounding.
+_PLACES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
+_PIECES = 64
+# A density so many times smaller than at its highest point (as a logarithm) adds nothing.
+_NEGLIGIBLE = 60.0
+
+
+def _reach(log_density: Callable, top: float, end: float) -> float:
+    """How far the area counts on the way from its highest point ``top`` to ``end``."""
+    least = log_density(top) - _NEGLIGIBLE
+    if log_density(end) >= least:
+        return end
+    near, far = top, end
+    for _ in range(60):
+        middle = (near + far) / 2
+        near, far = (middle, far) if log_density(middle) >= least else (near, middle)
+    return far
+
+
+def _log_area(log_density: Callable, start: float, end: float, mode: float) -> float:
+    """The logarithm of the area from ``start`` to ``end`` below a density with one peak."""
+    top = min(max(mode, start), end)
+    area = 0.0
+    for side in (_reach(log_density, top, start), _reach(log_density, top, end)):
+        edges = np.linspace(top, side, _PIECES + 1)
+        half = np.diff(edges)[:, None] / 2
+        heights = np.exp(log_density(edges[:-1, None] + half * (_PLACES + 1)) - log_density(top))
+        area += abs(float(np.sum(half * heights * _WEIGHTS)))
+    return math.log(area) + float(log_density(top)) if area > 0 else -math.inf
+
+
+def beta_below(a: float, b: float, x: float) -> float:
+    """P(X <= x) for X from the beta distribution with a and b of at least 1."""
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+
+    def log_density(t):
+        t = np.clip(t, 1e-300, 1 - 1e-16)
+        return (a - 1) * np.log(t) + (b - 1) * np.log1p(-t)
+
+    mode = (a - 1) / (a + b - 2) if a + b > 2 else 0.5
+    below, above = _log_area(log_density, 0.0, x, mode), _log_area(log_density, x, 1.0, mode)
+    return math.exp(below - np.logaddexp(below, above))
 
 
 def beta_quantile(p: float, a: float, b: float) -> float:
-    """The x with I_x(a, b) = p, by bisection."""
-    lo, hi = 0.0, 1.0
-    for _ in range(2000):
-        mid = 0.5 * (lo + hi)
-        if mid <= lo or mid >= hi:
-            break
-        if betainc(a, b, mid) < p:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
+    """The x below which the share ``p`` of the beta distribution lies, by bisection."""
+    low, high = 0.0, 1.0
+    for _ in range(1100):
+        middle = (low + high) / 2
+        if high - low <= 4e-16 * high:
+            return middle
+        low, high = (middle, high) if beta_below(a, b, middle) < p else (low, middle)
+    raise ArithmeticError(f"no quantile {p} found for the beta distribution of {a} and {b}")
 
 
-def gammaincc(s: float, x: float) -> float:
-    """Regularized upper incomplete gamma function Q(s, x)."""
-    if x <= 0.0:
+def chi2_upper_tail(statistic: float, df: float) -> float:
+    """P(X >= statistic) for X chi-squared with ``df`` degrees of freedom, at least 1."""
+    if statistic <= 0.0:
         return 1.0
-    log_front = s * math.log(x) - x - math.lgamma(s)
-    if x < s + 1.0:
-        term = total = 1.0 / s
-        k = s
-        for _ in range(_MAX_ITER):
-            k += 1.0
-            term *= x / k
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - s
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
 
+    # The density of the square root of X has no pole at 0, whatever the degrees of freedom.
+    def log_density(root):
+        root = np.maximum(root, 1e-300)
+        return (df - 1) * np.log(root) - root * root / 2
 
-def chi2_upper_tail(statistic: float, df: float) -> float:
-    """P(X >= statistic) for X chi-squared with ``df`` degrees of freedom."""
-    return gammaincc(df / 2.0, statistic / 2.0)
+    root, mode = math.sqrt(statistic), math.sqrt(df - 1)
+    end = max(root, mode) + 40.0
+    below = _log_area(log_density, 0.0, root, mode)
+    above = _log_area(log_density, root, end, mode)
+    return math.exp(above - np.logaddexp(below, above))
 
 
 def binomial_upper_tail(x: float, n: float, p: float) -> float:
@@ -121,7 +100,7 @@ def binomial_upper_tail(x: float, n: float, p: float) -> float:
         return 1.0
     if x > n:
         return 0.0
-    return betainc(x, n - x + 1.0, p)
+    return beta_below(x, n - x + 1.0, p)
 
 
 def clopper_pearson(x: float, n: float, level: float = 0.95) -> tuple[float, float]:
