@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import checkpointed
+
 
 def first_row_by(df: DataFrame, keys: Sequence[str], order: Column | str,
                  columns: Sequence[str] | None = None) -> DataFrame:
@@ -77,3 +79,23 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], values: Sequence[str], name:
                  value: str) -> DataFrame:
     """Turn ``values`` columns into (name, value) rows, nulls kept."""
     return df.unpivot(list(ids), list(values), name, value)
+
+
+def numbered_within(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its group from 0, the ``group_size`` and a unique ``row``.
+
+    Rows are sorted in ranges and numbered by the ranges' sizes, so a group of any size
+    spreads over many tasks. Group and order columns together must be unique.
+    """
+    keys = [*group, *order]
+    rows = checkpointed(df.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("row")))
+    # One row for each group, and one more where a range ends within it.
+    every = Window.partitionBy(*group)
+    earlier = every.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__n"),
+                                               F.min("row").alias("__first")) \
+        .select(*group, "__part", F.sum("__n").over(every).alias("group_size"),
+                (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first")).alias("__shift"))
+    return rows.join(F.broadcast(parts), [*group, "__part"]) \
+        .withColumn("place", F.col("row") + F.col("__shift")).drop("__part", "__shift")

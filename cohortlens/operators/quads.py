@@ -19,9 +19,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.frames import numbered_within
 from cohortlens.operators.referrals import doctor_profiles, specialist_profiles
 from cohortlens.session import checkpointed
 
@@ -37,29 +38,19 @@ def draw_quads(initial: DataFrame) -> DataFrame:
     The distinct links of a region are put in order of doctor and specialist, and the
     first half is matched with the second, so that each link is used at most once. A match
     is kept if both doctors and both specialists differ and neither doctor referred to the
-    other one's specialist that year. Links are sorted in ranges and numbered by the
-    ranges' sizes, so a region of any size spreads over many tasks.
+    other one's specialist that year.
     """
-    region, order = ["Year", "spec_hrr"], ["Year", "spec_hrr", "doctor", "specialist"]
-    links = initial.where("spec_hrr IS NOT NULL").select(*order).distinct()
-    links = checkpointed(links.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        *order, F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("link")))
-    # One row for each region and year, and one more where a range ends within it.
-    every = Window.partitionBy(*region)
-    earlier = every.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = links.groupBy(*region, "part").agg(F.count(F.lit(1)).alias("n"),
-                                               F.min("link").alias("first")) \
-        .select(*region, "part", F.floor(F.sum("n").over(every) / 2).alias("half"),
-                (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    region = ["Year", "spec_hrr"]
+    links = initial.where("spec_hrr IS NOT NULL").select(*region, "doctor", "specialist").distinct()
+    placed = numbered_within(links, region, ["doctor", "specialist"]) \
+        .withColumn("half", F.floor(F.col("group_size") / 2)).where("place < 2 * half")
     ahead = F.col("place") < F.col("half")
-    placed = links.join(F.broadcast(parts), [*region, "part"]) \
-        .withColumn("place", F.col("link") + F.col("shift")).where("place < 2 * half")
     quads = placed.groupBy(*region, (F.col("place") % F.col("half")).alias("match")).agg(
         F.min(F.when(ahead, F.col("doctor"))).alias("doc1"),
         F.min(F.when(ahead, F.col("specialist"))).alias("spec1"),
         F.min(F.when(~ahead, F.col("doctor"))).alias("doc2"),
         F.min(F.when(~ahead, F.col("specialist"))).alias("spec2"),
-        F.min("link").alias("quad_id")).where("doc1 != doc2 AND spec1 != spec2")
+        F.min("row").alias("quad_id")).where("doc1 != doc2 AND spec1 != spec2")
     for d, s in (("doc1", "spec2"), ("doc2", "spec1")):
         crossed = initial.select("Year", F.col("doctor").alias(d), F.col("specialist").alias(s))
         quads = quads.join(crossed, ["Year", d, s], "left_anti")

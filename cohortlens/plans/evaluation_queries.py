@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import evaluation as ev
+from cohortlens.operators import votes
 from cohortlens.sources.tables import read_table
 
 
@@ -105,3 +106,13 @@ def classifier_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame
     """The comparison table alone, without writing the report tables."""
     return ev.classifier_comparison(_method_eval(spark, data_dir), _methods(spark))
 
+
+
+def vote_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each method's error rates, estimated from the methods' votes alone."""
+    return votes.vote_reliability(_predictions(spark, data_dir))
+
+
+def method_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in accuracy between the methods, with 95% intervals."""
+    return votes.method_difference_interval(_predictions(spark, data_dir))

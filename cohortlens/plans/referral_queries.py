@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import cohorts, network, quads, referrals
+from cohortlens.operators import cohorts, effects, history, network, quads, referrals
 from cohortlens.session import scratch_path
 from cohortlens.sources.sinks import write_table
 from cohortlens.sources.tables import read_table, table_path
@@ -223,3 +223,28 @@ def referral_race_flows(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "race_predictions"))
     path = write_table(races, f"{scratch_path(spark, 'race_flows')}/provider_races")
     return network.referral_race_flows(_full(spark, data_dir), spark.read.parquet(path))
+
+
+def referrals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every referral with both providers' attributes as known in its year."""
+    return history.referrals_as_of(_full(spark, data_dir), _initial(spark, data_dir))
+
+
+def build_initial_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the doctors who moved and write their referrals since as ``initial_referrals``."""
+    rows = history.moved_referrals(_full(spark, data_dir), read_table(spark, data_dir, "race_roster"),
+                                   specialist_quality(spark, data_dir))
+    path = write_table(rows, table_path(scratch_path(spark, "movers"), "initial_referrals"))
+    return spark.read.parquet(path)
+
+
+def build_choice_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the choice sets of the moving doctors' referrals as ``logit_choices``."""
+    path = write_table(history.choice_sets(_initial(spark, data_dir)),
+                       table_path(scratch_path(spark, "choices"), "logit_choices"))
+    return spark.read.parquet(path)
+
+
+def provider_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each doctor and specialist contributes to the number of shared patients."""
+    return effects.provider_effects(_full(spark, data_dir))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import scratch_path
 from cohortlens.sources.tables import table_path
-from cohortlens.streaming import evaluation_stream, profile_upsert, referral_streams
+from cohortlens.streaming import (evaluation_stream, profile_upsert, referral_streams,
+                                  referral_windows)
 
 
 def same_region_referrals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +53,12 @@ def doctor_profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialist_profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, data_dir, "specialist")
+
+
+def referral_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each moving doctor's referrals, cumulated up to each year."""
+    work = scratch_path(spark, "referral_windows_stream")
+    query = referral_windows.run_referral_windows(
+        spark, table_path(data_dir, "initial_referrals"), f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return referral_windows.read_windows(spark, f"{work}/table")

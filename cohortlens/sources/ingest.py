@@ -22,7 +22,8 @@ from cohortlens.operators.choices import choice_feature_columns, choice_set_chec
 from cohortlens.operators.evaluation import clean_vote
 from cohortlens.sources import schemas
 from cohortlens.sources.sinks import write_table
-from cohortlens.sources.tables import bind_schema, read_csv_declared, with_file_row
+from cohortlens.sources.tables import (bind_schema, has_quoted_line_breaks, read_csv_declared,
+                                       with_file_row)
 
 CLEAN = "clean"
 
@@ -190,13 +191,12 @@ def import_csv(spark: SparkSession, path: str, name: str, out_dir: str) -> Inges
 
     Clean rows have values that all fit their types. The others are quarantined, with the
     values that don't fit written out in ``problems``. A declared ``row_id`` missing from
-    the files is the row's place in file order, quarantined rows counted. Tables with text
-    may hold line breaks in quotes, so each of their files is read whole, in one task;
-    large ones should come as several files.
+    the files is the row's place in file order, quarantined rows counted. Many tasks share
+    a large file, unless fields hold line breaks: then each file is read in one task.
     """
     schema = schemas.SCHEMAS[name]
-    has_text = any(isinstance(f.dataType, StringType) for f in schema.fields)
-    rows = read_csv_declared(spark, path, schema, multi_line=has_text, bad_values="report")
+    rows = read_csv_declared(spark, path, schema, bad_values="report",
+                             multi_line=has_quoted_line_breaks(spark, path))
     status = F.when(F.col("problems").isNull(), CLEAN).otherwise("bad values")
     return _write_split(spark, rows.withColumn("status", status), out_dir, name, schema.names)
 

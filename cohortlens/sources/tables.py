@@ -70,6 +70,16 @@ def _with_csv_row(raw: DataFrame, name: str) -> DataFrame:
         .drop("_path", "_start", "_id", "_first", "_before")
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of some CSV file goes on in the next line.
+
+    Quotes come in pairs, doubled ones included, so a line with an odd number of them
+    leaves a field open. Any number of tasks can read a file for this.
+    """
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
                       null_tokens: tuple[str, ...] = ("NA",), multi_line: bool = False,
                       bad_values: str = "fail") -> DataFrame:

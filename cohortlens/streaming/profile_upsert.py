@@ -4,24 +4,24 @@ A profile holds the values of the provider's row with the smallest ``row_id``.
 Merging is a minimum by ``row_id``, so it is idempotent and order-free: merging a
 batch twice or out of order gives the same table.
 
-Storage: each micro-batch writes a full new version of the table under
-``version=<batch id>`` and then a one-row commit marker under ``_commits``. A
-version without a marker is ignored, so a crash mid-write leaves the previous
-version current, and the replayed batch rewrites the same version.
+Each micro-batch writes the first rows of its own providers only. Now and then a
+snapshot takes in all of them (``cohortlens.streaming.updates``), so a batch costs as
+much as its own rows, and reading costs one table and the batches since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from cohortlens.operators.frames import first_row_with_order
 from cohortlens.operators.referrals import doctor_profiles, specialist_profiles
 from cohortlens.sources.schemas import INITIAL_REFERRALS
 from cohortlens.streaming.sources import parquet_stream
+from cohortlens.streaming.updates import SNAPSHOT_EVERY, read_current, write_batch
 
 ORDER = "first_row_id"
+# The order column comes first in a stored profile, so the smallest profile is the first row's.
+FIRST = {"profile": F.min}
 
 
 def profile_candidates(rows: DataFrame, role: str) -> DataFrame:
@@ -33,49 +33,18 @@ def profile_candidates(rows: DataFrame, role: str) -> DataFrame:
     raise ValueError(f"unknown role {role!r}")
 
 
-def merge_profiles(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Per npi, the profile with the smallest ``first_row_id`` of both inputs."""
-    if current is None:
-        return candidates
-    both = current.unionByName(candidates)
-    columns = [c for c in candidates.columns if c not in ("npi", ORDER)]
-    return first_row_with_order(both, ["npi"], ORDER, ORDER, columns) \
-        .select(*candidates.columns)
-
-
-def committed_version(spark: SparkSession, table_path: str, before: int | None = None):
-    """The newest committed version number (below ``before`` if given), or None."""
-    try:
-        commits = spark.read.parquet(f"{table_path}/_commits")
-    except AnalysisException as error:
-        # No commit folder yet means no version; any other error must not be read
-        # as an empty table, or the next batch would drop the earlier profiles.
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    row = commits.agg(F.max("version").alias("v")).collect()[0]
-    return row["v"]
-
-
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    version = committed_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(f"no committed profile version under {table_path}")
-    return spark.read.parquet(f"{table_path}/version={version}")
+    """Per npi, the profile with the smallest ``first_row_id`` written so far."""
+    return read_current(spark, table_path, ["npi"], FIRST).select("npi", "profile.*")
 
 
 def merge_batch(spark: SparkSession, rows: DataFrame, batch_id: int, table_path: str,
-                role: str) -> None:
+                role: str, snapshot_every: int | None = SNAPSHOT_EVERY) -> None:
     """Merge one batch of initial referral rows into the stored profile table."""
-    previous = committed_version(spark, table_path, before=batch_id)
-    current = None if previous is None else \
-        spark.read.parquet(f"{table_path}/version={previous}")
-    merged = merge_profiles(current, profile_candidates(rows, role))
-    merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{table_path}/_commits/batch={batch_id}")
+    found = profile_candidates(rows, role)
+    values = [c for c in found.columns if c not in ("npi", ORDER)]
+    write_batch(found.select("npi", F.struct(ORDER, *values).alias("profile")), batch_id,
+                table_path, ["npi"], FIRST, snapshot_every)
 
 
 def run_profile_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str,

@@ -5,6 +5,7 @@
     python -m cohortlens.streaming.run evaluation-cells --source DIR --out DIR --checkpoint DIR
     python -m cohortlens.streaming.run doctor-profiles --source DIR --out DIR --checkpoint DIR
     python -m cohortlens.streaming.run specialist-profiles --source DIR --out DIR --checkpoint DIR
+    python -m cohortlens.streaming.run referral-windows --source DIR --out DIR --checkpoint DIR
 
 ``--source`` is a folder (or glob) where Parquet files arrive. By default the job
 keeps running and starts a micro-batch whenever new files are found;
@@ -17,7 +18,8 @@ from __future__ import annotations
 import argparse
 
 from cohortlens.session import build_session
-from cohortlens.streaming import evaluation_stream, profile_upsert, referral_streams
+from cohortlens.streaming import (evaluation_stream, profile_upsert, referral_streams,
+                                  referral_windows)
 
 STARTERS = {
     "same-region": lambda s, a, now, m: referral_streams.run_same_region_stream(
@@ -30,6 +32,8 @@ STARTERS = {
         s, a.source, a.out, a.checkpoint, "doctor", now, m),
     "specialist-profiles": lambda s, a, now, m: profile_upsert.run_profile_upsert(
         s, a.source, a.out, a.checkpoint, "specialist", now, m),
+    "referral-windows": lambda s, a, now, m: referral_windows.run_referral_windows(
+        s, a.source, a.out, a.checkpoint, now, m),
 }
 
 

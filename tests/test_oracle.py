@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.operators import choices, cohorts, evaluation, network, quads, referrals
+from cohortlens.operators import (choices, cohorts, evaluation, history, network, quads,
+                                  referrals)
 from cohortlens.plans import (choice_queries, evaluation_queries, ingest_queries, jobs,
                               referral_queries, stream_queries)
 from cohortlens.sources import ingest
-from cohortlens.streaming import profile_upsert
+from cohortlens.streaming import profile_upsert, referral_windows
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
@@ -32,6 +33,9 @@ CASES = [
     (referral_queries.region_retention, network.REGION_RETENTION_SQL),
     (referral_queries.mover_event_study, network.MOVER_EVENT_STUDY_SQL),
     (referral_queries.referral_race_flows, network.REFERRAL_RACE_FLOWS_SQL),
+    (referral_queries.referrals_as_of, history.REFERRALS_AS_OF_SQL),
+    (referral_queries.build_choice_sets, history.CHOICE_SETS_SQL),
+    (stream_queries.referral_windows_stream, referral_windows.REFERRAL_WINDOWS_SQL),
     (referral_queries.doctor_profiles, referrals.DOCTOR_PROFILES_SQL),
     (referral_queries.specialist_profiles, referrals.SPECIALIST_PROFILES_SQL),
     (referral_queries.specialist_quality, referrals.SPECIALIST_QUALITY_SQL),
