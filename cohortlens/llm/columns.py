@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SPACES = r"[ \x09-\x0D]+"
 ROW = "__row"
+# Rows written as text, which is longer than what they take in a broadcast table.
+MOST_BROADCAST_BYTES = 64 << 20
 
 
 def words(text: Column) -> Column:
@@ -46,12 +48,15 @@ def unit_interval(*parts: Column | str) -> Column:
     return bits / F.lit(float(1 << 53))
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """Mark a materialised table of small rows for broadcast if it has few of them.
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000,
+                       most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """Mark a materialised table for broadcast if it has few rows and few bytes.
 
     A larger one is returned as it is, for the planner to join by shuffling.
     """
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+    row = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    rows, size = df.limit(most_rows + 1).agg(F.count("*"), F.sum(row)).first()
+    return F.broadcast(df) if rows <= most_rows and (size or 0) <= most_bytes else df
 
 
 def bound(value: Column, use) -> Column:

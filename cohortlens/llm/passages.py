@@ -119,15 +119,20 @@ def _mapped(docs: DataFrame, schema: str, columns: Callable) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
 def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Where passages start that also start in a document with a smaller id.
 
-    Takes rows of (id, text) and returns (id, starts), a row for each document that has
-    any; starts are counted in words from 0.
+    Takes rows of (id, text) and returns (id, passages), a row for each id that has any.
+    Each passage has its start, counted in words from 0, and its hash, which tells texts
+    with equal ids apart.
     """
     block = passage_words // 2
     hashed = docs.where("id IS NOT NULL").select(
-        "id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+        "id", _word_hashes(F.col("text")).alias("words"))
 
     def blocks(values, ids, number, place, left):
         windows = window_hashes(values, block)
@@ -164,23 +169,26 @@ def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Dat
     candidates = _mapped(hashed, "hash long, id long, start int", around_hits)
     earliest = candidates.groupBy("hash").agg(F.min("id").alias("first"))
     return (candidates.join(earliest.hint("merge"), "hash").where("id > first")
-            .groupBy("id").agg(F.collect_list("start").alias("starts")))
+            .groupBy("id").agg(F.collect_list(F.struct("start", "hash")).alias("passages")))
 
 
-def _kept_text(text: Column, starts: Column, passage_words: int) -> Column:
+def _kept_text(text: Column, passages: Column, passage_words: int) -> Column:
     @F.pandas_udf("string")
-    def kept(texts: pd.Series, passages: pd.Series) -> pd.Series:
+    def kept(texts: pd.Series, hashes: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         found = []
-        for text, begun in zip(texts, passages):
+        for text, words, begun, expected in zip(texts, hashes, starts, ends):
             own = text.encode().split()
+            windows = window_hashes(np.asarray(words, dtype=np.int64).view(np.uint64), passage_words)
+            here = begun < len(windows)
+            begun, expected = begun[here], expected[here].view(np.uint64)
+            begun = np.unique(begun[windows[begun] == expected])
             edges = np.zeros(len(own) + 1, dtype=np.int64)
-            begun = np.unique(begun)
             edges[begun] += 1
             edges[begun + passage_words] -= 1
             found.append(b" ".join(w for w, c in zip(own, np.cumsum(edges)) if not c).decode())
         return pd.Series(found, dtype=object)
 
-    return kept(text, starts)
+    return kept(text, _word_hashes(text), passages["start"], passages["hash"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -201,5 +209,5 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         F.array_join(words(F.col("text")), " ").alias("kept_text"))
     cut = (marked.where("touched IS NOT NULL").drop("touched").join(repeated, "id")
            .select("id", F.size(words(F.col("text"))).alias("n_words"),
-                   _kept_text(F.col("text"), F.col("starts"), passage_words).alias("kept_text")))
+                   _kept_text(F.col("text"), F.col("passages"), passage_words).alias("kept_text")))
     return whole.unionByName(cut).select(F.col("id").alias(id_column), "n_words", "kept_text")

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import broadcast_if_small
+from cohortlens.llm.columns import broadcast_if_small, packed, unpacked
 from cohortlens.operators.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -211,13 +211,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents with only one of each near-duplicate group, that with the smallest id."""
-    marked = docs.withColumn("__fingerprint", fingerprint(F.col(text_column), shingle_words))
-    slim = marked.select(F.col(id_column).alias("id"),
-                         F.col("__fingerprint").alias("fingerprint")).checkpoint()
-    groups = fingerprint_groups(slim, radius).select(
-        F.col("fingerprint").alias("__fingerprint"), F.col("group").alias("__group"),
-        F.col("component_id").alias("__component"))
-    return (marked.join(groups, "__fingerprint")
-            .where(F.col(id_column).eqNullSafe(F.col("__component")))
-            .dropDuplicates(["__group"]).select(*docs.columns))
+    """The documents with only one of each near-duplicate group, that with the smallest id.
+
+    Of rows with equal ids one stays, and a missing id comes last. Texts without words, null
+    ones included, are one group. An empty table gives no rows.
+    """
+    copy = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
+    marked = docs.select(F.col(id_column).alias("id"), copy.alias("copy"),
+                         fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
+    marked = marked.groupBy("id", "copy").agg(F.first("fingerprint").alias("fingerprint"),
+                                              F.count("*").alias("rows")).checkpoint()
+    groups = fingerprint_groups(marked, radius).select("fingerprint", "group")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "copy"))
+    kept = marked.join(groups, "fingerprint").groupBy("group").agg(first.alias("kept")) \
+        .select("kept.id", "kept.copy").checkpoint()
+
+    def same(rows: DataFrame) -> Column:
+        own = F.xxhash64(F.coalesce(docs[text_column], F.lit("")))
+        return docs[id_column].eqNullSafe(rows["id"]) & (own == rows["copy"])
+
+    # Only ids and hashes decide. The texts stay where they are unless the lists are large.
+    matched = marked["id"].eqNullSafe(kept["id"]) & (marked["copy"] == kept["copy"])
+    several = marked.join(kept, matched, "left_semi").where("rows > 1").select("id", "copy").checkpoint()
+    gone = marked.join(kept, matched, "left_anti").select("id", "copy").unionByName(several).checkpoint()
+    found = docs.join(broadcast_if_small(gone, 1_000_000), same(gone), "left_anti")
+    if several.isEmpty():
+        return found
+    repeated = packed(docs.join(broadcast_if_small(several), same(several), "left_semi"),
+                      id=F.col(id_column), copy=copy).dropDuplicates(["id", "copy"])
+    return found.unionByName(unpacked(repeated))

@@ -55,3 +55,14 @@ def test_equal_to_plain_search(spark):
     found = remove_repeated_passages(frame).collect()
     assert sorted((tuple(r) for r in found), key=str) == plain(docs, 50)
     assert remove_repeated_passages(frame.limit(0)).agg(F.count("*")).first()[0] == 0
+
+
+def test_texts_with_equal_ids_lose_only_their_own_repeats(spark):
+    rng = random.Random(3)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    shared = text(80)
+    docs = [(1, text(20) + shared), (2, text(400) + shared + text(9)), (2, text(500)), (2, text(30)),
+            (2, shared + text(450))]
+    docs = [(i, " ".join(own)) for i, own in docs]
+    found = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == plain(docs, 50)

@@ -97,3 +97,14 @@ def test_documents(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 2, 3, 7]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_equal_ids_and_clashing_names(spark):
+    """Of equal rows one stays; a text whose id another text shares is judged by itself."""
+    first, second = (" ".join(f"{w}{i}" for i in range(200)) for w in "ab")
+    rows = [(1, first, 1, 1), (2, first + " end", 2, 2), (2, second, 3, 3), (2, second, 4, 3),
+            (3, second + " end", 5, 5)]
+    docs = spark.createDataFrame(rows, "id long, text string, copy int, __fingerprint int")
+    kept = drop_near_duplicates(docs, id_column="id")
+    assert kept.columns == docs.columns
+    assert sorted((r.id, r.text) for r in kept.collect()) == [(1, first), (2, second)]
