@@ -2,8 +2,9 @@
 
 A text is first reduced to its words. Each rule names a keyword that all its matches hold,
 and only the rules whose keyword occurs in the text are tried. The rules are regular
-expressions over the words, built from the families' names, versions and short ids in
-four forms of statement, from a machine-readable tag down to a bare mention. Where
+expressions over the words. Some know the wording of a license text or notice; others are
+built from the families' names, versions and short ids in three forms of statement, from a
+machine-readable tag down to a bare mention. Where
 detections overlap, one that lies inside another is dropped; of two that cover the same
 words, the rule with the higher priority stays.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import bound, matches, packed, unpacked
+from cohortlens.llm.license_wordings import WORDINGS
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -71,6 +73,8 @@ CREATIVE_COMMONS = {
 }
 CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+# The priority and score of a license's own wording.
+WORDING = (6, 1.0)
 # Forms of statement: a template for the pattern, its priority and the score it gives.
 GRANT = ("(?:licen[sc]ed|released|distributed|published|available|provided) under "
          "(?:the |an? )?(?:terms of (?:the )?)?(?:gnu )?{name}")
@@ -90,7 +94,7 @@ def _families() -> list[tuple]:
 
 def rules() -> list[tuple[str, str, str, int, float]]:
     """Every rule: label, keyword, pattern over the words, priority and score."""
-    found = []
+    found = [(label, keyword, pattern, *WORDING) for label, keyword, pattern in WORDINGS]
     for label, name_keyword, name, short, versions in _families():
         for form, priority, score in FORMS:
             keyword = TAG + short if "{short}" in form else name_keyword
