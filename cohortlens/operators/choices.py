@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import safe_ratio
@@ -202,9 +202,9 @@ def conditional_logit(design: DataFrame, features: Sequence[str] | None = None,
     """McFadden's conditional logit by Newton-Raphson.
 
     Each iteration is one distributed pass: per choice set, Spark sums the weights
-    w = exp(x'b), w x and w x x' (a fixed number of columns), forms the set's score
-    and information, and a global sum reduces them to one row. Only the k-by-k
-    Newton step is solved on the driver. Returns one row per coefficient with its
+    w = exp(x'b), taken relative to the set's largest, w x and w x x' (a fixed number of
+    columns), forms the set's score and information, and a global sum reduces them to one
+    row. Only the k-by-k Newton step is solved on the driver. Returns one row per coefficient with its
     standard error and z statistic, the log-likelihood, the number of choice sets and
     whether the steps ``converged`` within ``max_iter``.
     """
@@ -220,9 +220,12 @@ def conditional_logit(design: DataFrame, features: Sequence[str] | None = None,
     cov = np.full((k, k), np.nan)
     for _ in range(max_iter):
         eta = sum(F.lit(float(beta[j])) * F.col(f) for j, f in enumerate(features))
+        # Weights relative to the set's best candidate never overflow.
         rows = design.select(*key, "y", *features, eta.alias("eta")) \
-            .withColumn("w", F.exp(F.least("eta", F.lit(300.0))))
-        sums = [F.sum("w").alias("s0"), F.sum(F.col("y") * F.col("eta")).alias("y_eta")]
+            .withColumn("top", F.max("eta").over(Window.partitionBy(*key))) \
+            .withColumn("w", F.exp(F.col("eta") - F.col("top")))
+        sums = [F.sum("w").alias("s0"),
+                (F.sum(F.col("y") * F.col("eta")) - F.max("top")).alias("y_eta")]
         sums += [F.sum(F.col("w") * F.col(f)).alias(f"s1_{i}") for i, f in enumerate(features)]
         sums += [F.sum(F.col("y") * F.col(f)).alias(f"y_{i}") for i, f in enumerate(features)]
         sums += [F.sum(F.col("w") * F.col(a) * F.col(b)).alias(f"s2_{i}_{j}")

@@ -46,6 +46,11 @@ def test_conditional_logit_matches_numpy(spark):
     expected = newton_conditional_logit(sets, 2)
     assert [fit["a"].estimate, fit["b"].estimate] == pytest.approx(expected, abs=1e-6)
     assert fit["a"].choice_sets == 300
+    # What all candidates of a set share changes nothing, however large it is.
+    far = design.withColumn("a", F.col("a") + F.col("doctor") % 3 * 4096.0)
+    moved = {r.term: r for r in choices.conditional_logit(far, ["a", "b"]).collect()}
+    assert [moved["a"].estimate, moved["b"].estimate] == pytest.approx(expected, abs=1e-6)
+    assert moved["a"].log_likelihood == pytest.approx(fit["a"].log_likelihood)
 
 
 def test_choice_logit_uses_sets_with_missing_values(spark):
