@@ -1,9 +1,10 @@
 """Turn chat records of different layouts into one training format.
 
-Records arrive as JSON in whatever layout their source uses. The nested field names of a
-record, without the types, are hashed to a fingerprint. The fingerprint selects a
-declarative mapping that says where the turns, roles and texts lie. The canonical turns
-are then written as one text per record, with the spans of the assistant's words, which
+Records arrive as JSON in whatever layout their source uses. The paths of a record's nested
+fields are hashed to a fingerprint for each known layout, over the paths that the layout
+needs; further fields, such as an id or a sender's name, make no difference. The fingerprint
+selects a declarative mapping that says where the turns, roles and texts lie. The canonical
+turns are then written as one text per record, with the spans of the assistant's words, which
 are the ones a model should learn from.
 
 Control strings inside roles and texts are escaped, so that no text can open or close a
@@ -28,20 +29,35 @@ _CONTROL = r"([<\[])(\\*)(\||/?s>|/?INST\])"
 _ESCAPED = r"([<\[])\\(\\*)(\||/?s>|/?INST\])"
 _TURN = r"(?s)<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n"
 _TURNS = "array<struct<role:string,text:string>>"
+# The fields of a JSON object; nested ones stay JSON.
+_FIELDS = "map<string,string>"
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
 class MessageList:
     """Turns listed under ``path``, each with a role and a text field."""
 
-    fields: str
     path: str
     role: str
     text: str
     roles: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return tuple(f"{self.path}[].{name}" for name in (self.role, self.text))
+
+    def messages(self, record: Column) -> Column:
+        *outer, last = self.path.split(".")
+        for name in outer:
+            record = F.from_json(record[name], _FIELDS, _ANY_LENGTH)
+        return F.from_json(record[last], f"array<{_FIELDS}>", _ANY_LENGTH)
+
+    def field_paths(self, record: Column) -> Column:
+        names = F.array_distinct(F.flatten(F.transform(self.messages(record), lambda m: F.map_keys(m))))
+        return F.transform(names, lambda name: F.concat(F.lit(f"{self.path}[]."), name))
+
     def turns(self, record: Column) -> Column:
-        kind = f"array<struct<`{self.role}`:string,`{self.text}`:string>>"
         names = F.create_map(*[F.lit(x) for pair in self.roles.items() for x in pair]) \
             if self.roles else None
 
@@ -51,45 +67,48 @@ class MessageList:
                 role = F.coalesce(F.element_at(names, role), role)
             return F.struct(role.alias("role"), message[self.text].alias("text"))
 
-        return F.transform(F.variant_get(record, f"$.{self.path}", kind), turn)
+        return F.transform(self.messages(record), turn)
 
 
 @dataclass(frozen=True)
 class NamedTexts:
     """One field for each turn; the texts of fields with one role in a row are joined."""
 
-    fields: str
+    fields: tuple[str, ...]
     turn_fields: tuple[tuple[str, tuple[str, ...]], ...]
 
     def turns(self, record: Column) -> Column:
         def text(names: tuple[str, ...]) -> Column:
-            parts = F.array(*[F.variant_get(record, f"$.{n}", "string") for n in names])
+            parts = F.array(*[record[name] for name in names])
             return F.array_join(F.filter(parts, lambda p: p != ""), "\n\n")
 
         return F.array(*[F.struct(F.lit(role).alias("role"), text(names).alias("text"))
                          for role, names in self.turn_fields])
 
 
-# The nested fields of each known layout, in the order of their names.
+# A record that fits several layouts takes the first.
 LAYOUTS = {
-    "messages": MessageList("OBJECT<messages: ARRAY<OBJECT<content, role>>>",
-                            "messages", "role", "content"),
-    "conversations": MessageList("OBJECT<conversations: ARRAY<OBJECT<from, value>>>",
-                                 "conversations", "from", "value",
+    "messages": MessageList("messages", "role", "content"),
+    "conversations": MessageList("conversations", "from", "value",
                                  {"human": "user", "gpt": "assistant"}),
-    "dialogue": MessageList("OBJECT<dialogue: OBJECT<turns: ARRAY<OBJECT<speaker, text>>>>",
-                            "dialogue.turns", "speaker", "text"),
-    "completion": NamedTexts("OBJECT<completion, prompt>",
+    "dialogue": MessageList("dialogue.turns", "speaker", "text"),
+    "completion": NamedTexts(("prompt", "completion"),
                              (("user", ("prompt",)), ("assistant", ("completion",)))),
-    "instruction": NamedTexts("OBJECT<input, instruction, output>",
+    "instruction": NamedTexts(("instruction", "output"),
                               (("user", ("instruction", "input")), ("assistant", ("output",)))),
 }
 
 
-def nested_fields(record: Column) -> Column:
-    """The names of a record's fields as they are nested, without their types."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT|ARRAY)[A-Z_]+(\([0-9,]+\))?",
-                            "")
+def field_paths(record: Column) -> Column:
+    """The paths of a record's own fields and of those in its lists of messages."""
+    found = [F.map_keys(record)] + [layout.field_paths(record) for layout in LAYOUTS.values()
+                                    if isinstance(layout, MessageList)]
+    return F.concat(*[F.coalesce(paths, F.array().cast("array<string>")) for paths in found])
+
+
+def _fingerprint(paths: Column, fields: tuple[str, ...]) -> Column:
+    """The hash of those paths that are among ``fields``, whatever else a record holds."""
+    return F.xxhash64(F.array_sort(F.array_intersect(paths, F.array(*[F.lit(f) for f in fields]))))
 
 
 def escaped(text: Column) -> Column:
@@ -108,11 +127,11 @@ def format_records(records: DataFrame, record_column: str = "record") -> DataFra
     JSON or has an unknown layout keeps its row, with null in all three columns. Repeated
     rows give equal results and existing columns of these names are replaced.
     """
-    rows = packed(records, record=F.try_parse_json(F.col(record_column)))
-    fingerprint = F.xxhash64(nested_fields(F.col("record")))
+    rows = packed(records, record=F.from_json(F.col(record_column), _FIELDS, _ANY_LENGTH))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
-    for name, mapping in LAYOUTS.items():
-        chosen = F.col("fingerprint") == F.xxhash64(F.lit(mapping.fields))
+    for name, mapping in reversed(LAYOUTS.items()):
+        needed = F.array(*[F.lit(f) for f in sorted(mapping.fields)])
+        chosen = _fingerprint(F.col("paths"), mapping.fields) == F.xxhash64(needed)
         layout = F.when(chosen, F.lit(name)).otherwise(layout)
         turns = F.when(chosen, mapping.turns(F.col("record")).cast(_TURNS)).otherwise(turns)
     written = F.transform("turns", lambda t: F.struct(
@@ -122,7 +141,7 @@ def format_records(records: DataFrame, record_column: str = "record") -> DataFra
     ends = running_totals(F.transform("written", lambda t: (
         F.char_length(t["head"]) + F.char_length(t["text"]) + len(CLOSE)).cast("long")))
     placed = F.filter(F.arrays_zip("written", ends.alias("end")), lambda t: t["written"]["learnt"])
-    rows = (rows.withColumn("fingerprint", fingerprint)
+    rows = (rows.withColumn("paths", field_paths(F.col("record")))
             .select("*", layout.alias("layout"), turns.alias("turns"))
             .withColumn("written", written)
             .withColumn("formatted", F.array_join(F.transform("written", lambda t: F.concat(

@@ -51,3 +51,17 @@ def test_odd_records(spark):
     assert len(found[3].learnt) == 30 * 100_000 and found[3][1:] == found[4][1:]
     assert [tuple(t) for t in found[5].turns] == [("", ""), ("a", "b")]
     assert run(spark, []) == {}
+
+
+def test_further_fields_make_no_difference(spark):
+    found = run(spark, [
+        {"id": 7, "messages": [{"role": "user", "name": "Ann", "content": NASTY, "parts": [{"a": 1}]},
+                               {"role": "assistant", "content": "y"}], "meta": {"text": "x", "tags": [1]}},
+        {"instruction": "i", "output": "o", "source": None},
+        {"prompt": "p", "completion": "c", "messages": "none"},
+        {"prompt": "p", "completion": "c", "messages": [{"role": "user", "content": "m"}]},
+        {"messages": [{"role": "user"}]}, {"messages": []}, ["prompt", "completion"]])
+    assert [found[i].layout for i in range(7)] == [
+        "messages", "instruction", "completion", "messages", None, None, None]
+    assert [tuple(t) for t in found[0].turns] == [("user", NASTY), ("assistant", "y")]
+    assert [tuple(t) for t in found[1].turns] == [("user", "i"), ("assistant", "o")]
