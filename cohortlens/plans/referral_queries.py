@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import cohorts, effects, history, network, quads, referrals
+from cohortlens.operators import cohorts, communities, effects, history, network, quads, referrals
 from cohortlens.session import scratch_path
 from cohortlens.sources.sinks import write_table
 from cohortlens.sources.tables import read_table, table_path
@@ -248,3 +248,8 @@ def build_choice_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each doctor and specialist contributes to the number of shared patients."""
     return effects.provider_effects(_full(spark, data_dir))
+
+
+def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of providers that refer mostly among themselves, beside their usual regions."""
+    return communities.referral_communities(read_table(spark, data_dir, "full_referrals"))

@@ -63,3 +63,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, run-unique folder for one job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/cohortlens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table of its own below the checkpoint root and read again.
+
+    For long loops: a checkpoint keeps what the planner derived from the plan before it,
+    which grows with every pass until planning takes longer than the work.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
