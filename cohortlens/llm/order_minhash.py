@@ -17,9 +17,8 @@ from cohortlens.llm.columns import bound, words
 
 RUN_WORDS = 2
 BIN_BITS = 6
-# A number holds a hash above and a place in the text below. A string of at most two
-# gigabytes has no more than 2^30 words.
-_PLACE_BITS = 30
+# A number holds a hash above and a place in the text below, up to 16 million words.
+_PLACE_BITS = 24
 _PLACES = (1 << _PLACE_BITS) - 1
 
 
