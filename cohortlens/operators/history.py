@@ -33,6 +33,8 @@ def referrals_as_of(full: DataFrame, initial: DataFrame) -> DataFrame:
 
     They come from the provider's latest row in that role up to the referral's year, the
     first in order within a year; nulls in it stay. Referrals without one keep nulls.
+    The attributes are looked up in hash tables, so the referrals of a very busy provider
+    pass through a task one by one instead of being sorted in its memory.
     """
     found = full.select("doctor", "specialist", "Year", "doc_hrr", "spec_hrr", "num_ref")
     for role, as_of, facts in (("doctor", "doc_as_of", DOCTOR_FACTS),
@@ -40,7 +42,7 @@ def referrals_as_of(full: DataFrame, initial: DataFrame) -> DataFrame:
         known = _known_from(initial, role, as_of, facts)
         current = (F.col(role) == F.col("__id")) & (F.col("Year") >= F.col(as_of)) \
             & (F.col("__until").isNull() | (F.col("Year") < F.col("__until")))
-        found = found.join(known, current, "left").drop("__id", "__until")
+        found = found.join(known.hint("shuffle_hash"), current, "left").drop("__id", "__until")
     return found
 
 

@@ -42,3 +42,11 @@ def test_windows_take_late_rows_and_restarts(spark, data_root, workdir):
     last = spark.createDataFrame(rows[len(rows) * 3 // 4:], SCHEMAS["initial_referrals"])
     referral_windows.merge_rows(last, 3, out, snapshot_every=2)
     assert_same_rows(spark_rows(referral_windows.read_windows(spark, out)), expected)
+
+
+def test_busy_providers_are_not_sorted_in_memory(spark, data_root, capsys):
+    """Attributes are looked up in hash tables of their own partition, none is broadcast."""
+    referral_queries.referrals_as_of(spark, f"{data_root}/odd").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
