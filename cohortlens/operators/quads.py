@@ -53,7 +53,7 @@ def draw_quads(initial: DataFrame) -> DataFrame:
         F.min("row").alias("quad_id")).where("doc1 != doc2 AND spec1 != spec2")
     for d, s in (("doc1", "spec2"), ("doc2", "spec1")):
         crossed = initial.select("Year", F.col("doctor").alias(d), F.col("specialist").alias(s))
-        quads = quads.join(crossed, ["Year", d, s], "left_anti")
+        quads = quads.join(crossed.hint("merge"), ["Year", d, s], "left_anti")
     return quads.select("Year", F.col("spec_hrr").alias("region"), "doc1", "spec1", "doc2", "spec2",
                         "quad_id")
 
@@ -98,7 +98,8 @@ def quad_matches(quads: DataFrame, initial: DataFrame,
     ``use`` is the first that applies: ``invalid`` (a null id, or a repeated doctor or
     specialist), ``no_profile`` (a provider never seen in its role), ``crossed`` (a
     crossed referral in the quad's year) or ``used``. Profiles and links are joined by
-    key; none of these tables is broadcast, since all grow with the data.
+    key. Three short columns of a packed file look small enough to broadcast when they are
+    not, so a sorted join is asked for where links are looked up.
     """
     attrs = ["sex", "race", "birth", "grad_year"]
     docs = doctor_profiles(initial, with_num_ref=False).select("npi", *attrs)
@@ -113,7 +114,7 @@ def quad_matches(quads: DataFrame, initial: DataFrame,
     for name, d, s in (("y12", "doc1", "spec2"), ("y21", "doc2", "spec1")):
         hit = links.select(F.col("doctor").alias(d), F.col("specialist").alias(s), "Year",
                            F.lit(1).alias(name))
-        q = q.join(hit, [d, s, "Year"], "left")
+        q = q.join(hit.hint("merge"), [d, s, "Year"], "left")
     valid = F.coalesce((F.col("doc1") != F.col("doc2")) & (F.col("spec1") != F.col("spec2")),
                        F.lit(False))
     use = (F.when(~valid, "invalid").when(~known, "no_profile")

@@ -274,3 +274,14 @@ def test_choice_share_by_race_match(spark):
     got = {r.race_match: (r.rows, r.chosen, r.share) for r in out.collect()}
     # Doctor 2's race is unknown and candidate 99 has no referral rows at all.
     assert got == {"same": (2, 1, 0.5), "different": (1, 0, 0.0), "unknown": (3, 1, 1 / 3)}
+
+
+def test_links_are_not_broadcast_to_the_quads(spark, data_root, capsys):
+    """The lookup of crossed referrals takes all links, however small their columns look."""
+    path = f"{data_root}/odd"
+    quads.quad_matches(read_table(spark, path, "estimation_quads"),
+                       read_table(spark, path, "initial_referrals")).explain()
+    quads.draw_quads(read_table(spark, path, "initial_referrals")).explain()
+    lookups = [line for line in capsys.readouterr().out.splitlines()
+               if "Join" in line and "doc" in line and "Year" in line]
+    assert len(lookups) == 4 and all("SortMergeJoin" in line for line in lookups)
