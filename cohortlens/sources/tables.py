@@ -41,14 +41,16 @@ def _whole_number(text: Column, kind: DataType) -> Column:
     exact = text.try_cast("decimal(38,10)")
     # The decimal would round these to a whole number.
     finer = text.rlike(r"(?i)e-|\.[0-9]{10}[0-9]*[1-9]")
-    return F.when((exact == F.floor(exact)) & ~finer, exact).try_cast(kind)
+    # Plain digits are by far the most frequent and need none of these checks.
+    return F.coalesce(text.try_cast(kind),
+                      F.when((exact == F.floor(exact)) & ~finer, exact).try_cast(kind))
 
 
 def _fraction(text: Column, kind: DataType) -> Column:
     """Text as a floating number; type suffixes and numbers out of range give null."""
     value = text.try_cast(kind)
-    return F.when(~text.rlike("[0-9.][dDfF]$")
-                  & ~(text.rlike("[0-9]") & (F.abs(value) == float("inf"))), value)
+    return F.when(~(F.lower(F.right(text, F.lit(1))).isin("d", "f") & text.rlike("[0-9.][dDfF]$"))
+                  & ~((F.abs(value) == float("inf")) & text.rlike("[0-9]")), value)
 
 
 def _with_csv_row(raw: DataFrame, name: str) -> DataFrame:
@@ -76,7 +78,7 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     Quotes come in pairs, doubled ones included, so a line with an odd number of them
     leaves a field open. Any number of tasks can read a file for this.
     """
-    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 

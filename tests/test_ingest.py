@@ -195,3 +195,12 @@ def test_csv_import_numbers_quarantined_rows_too(spark, workdir):
     found = ingest.import_csv(spark, f"{workdir}/in", "initial_referrals", f"{workdir}/out").clean
     assert sorted((r.row_id, r.doctor, r.spec_spec) for r in found.collect()) == [
         (1, 1, 'a, "b"\nc'), (3, 3, None)]
+
+
+def test_csv_plain_numbers_are_cast_first(spark, workdir, capsys):
+    """Exact decimals and patterns are slow; only numbers that no plain cast reads need them."""
+    path = _csv(workdir, "12,+7,a\n12.0,-7,b\n1.2e1,7.,c\n12.5,2147483648,d\n")
+    found = read_csv_declared(spark, path, PAIR, bad_values="null")
+    assert [(r.npi, r.region) for r in found.collect()] == [(12, 7), (12, -7), (12, 7), (None, None)]
+    found.select("region").explain()
+    assert "Project [coalesce(" in capsys.readouterr().out
